@@ -132,12 +132,11 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def scalar_subquery_filter(df: DataFrame, col: str, agg: str = "min") -> DataFrame:
     """Rows whose ``col`` equals the table's ``min`` or ``max`` of it.
 
-    The uncorrelated scalar is a one-row aggregate joined on the value, so it
-    is computed once and never collected to the driver.
+    The uncorrelated scalar is a subquery of the plan: Spark computes it once
+    before the filter, and the value is pushed into the scan as a filter.
     """
     fn = {"min": F.min, "max": F.max}[agg]
-    scalar = df.agg(fn(col).alias("__target"))
-    return df.join(F.broadcast(scalar), F.col(col) == F.col("__target"), "left_semi")
+    return df.where(F.col(col) == df.select(fn(col)).scalar())
 
 
 def effective_dated_lookup(events: DataFrame, versions: DataFrame, key: str, at: str,

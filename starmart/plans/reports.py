@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key, month_start
 from starmart.functions.draws import seeded_draw
 from starmart.functions.money import line_amount_exact
+from starmart.operators.history import scd6_with_current
 from starmart.operators.joins import scalar_subquery_filter
 from starmart.operators.measures import (average_at_grain, closing_balance, drill_across,
                                          sum_at_grain, top_k_per_group, weighted_average)
 from starmart.plans.warehouse import Warehouse
+from starmart.sources.tables import read_source
+
+AGG_MONEY = "decimal(28,2)"
+#: Last month of the shop's reporting window for cohort and spend series.
+REPORT_END_MONTH = date(2024, 12, 1)
 
 
 def _month_from_key(col: str):
@@ -60,3 +66,377 @@ WHERE o.order_date BETWEEN DATE '2023-01-01' AND DATE '2025-04-01'
 GROUP BY ALL
 ORDER BY year, month_name, category
 """
+
+
+def monthly_revenue_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue straight from raw orders and lines, exact and never rounded per line.
+
+    Lines without an order and orders without lines drop out; lines with a
+    NULL discount are ignored.  It can differ by cents from the fact-based
+    figure, which rounds every line.
+    """
+    orders = read_source(spark, source_dir, "shop_orders").select("order_id", "order_date")
+    lines = read_source(spark, source_dir, "order_lines").where(F.col("discount_pct").isNotNull())
+    joined = lines.join(orders, "order_id", "inner")
+    return (joined.groupBy(month_start("order_date").alias("month"))
+            .agg(F.sum(line_amount_exact("quantity", "unit_price", "discount_pct"))
+                 .cast("decimal(38,6)").alias("revenue")))
+
+
+MONTHLY_REVENUE_SOURCE_SQL = """
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+       CAST(sum(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * (100 - l.discount_pct) * 0.01)
+            AS DECIMAL(38,6)) AS revenue
+FROM order_lines l JOIN shop_orders o ON l.order_id = o.order_id
+WHERE l.discount_pct IS NOT NULL
+GROUP BY 1
+"""
+
+
+def monthly_revenue_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue from the fact joined to the calendar (lines outside it drop out)."""
+    wh = Warehouse(spark, source_dir)
+    fact = wh.fact_orders(customers=False, employees=False, payments=False)
+    cal = F.broadcast(wh.dim_date.select("date_key", F.trunc("date_day", "MM").alias("month")))
+    joined = fact.join(cal, fact["order_date_key"] == cal["date_key"], "inner")
+    return joined.groupBy("month").agg(F.sum("net_amount").cast(AGG_MONEY).alias("revenue"))
+
+
+def top_orders_by_lines(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` orders with the most fact lines; ties go to the smaller order id."""
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False, payments=False)
+    counts = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_items"))
+    return counts.orderBy(F.col("line_items").desc(), "order_id").limit(k)
+
+
+def amount_paid_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total paid per channel, each order's ``amount_paid`` counted once, not once per line."""
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False)
+    out = sum_at_grain(fact, ["order_id"], "amount_paid", ["channel"], "amount_paid_total", "orders")
+    return out.select("channel", "orders", F.col("amount_paid_total").cast(AGG_MONEY).alias("amount_paid_total"))
+
+
+def order_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line counts per order with its status and channel, ordered by order id."""
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False, payments=False)
+    return (fact.groupBy("order_id", "order_status", "channel")
+            .agg(F.count(F.lit(1)).alias("line_items")).orderBy("order_id"))
+
+
+def orders_with_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with the current customer's full name and city; unknown customers drop out."""
+    wh = Warehouse(spark, source_dir)
+    orders = wh.source("shop_orders").select("order_id", "order_date", "customer_id")
+    cust = wh.stg_customers.select("customer_id", "full_name", "city")
+    return orders.join(cust, "customer_id", "inner").select(
+        "order_id", "order_date", "customer_id", "full_name", "city")
+
+
+def avg_days_to_ship(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days to ship per channel, each order counted once however many lines it has."""
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False, payments=False)
+    return average_at_grain(fact, ["order_id"], "days_to_ship", ["channel"],
+                            "avg_days_to_ship", "shipped_orders")
+
+
+def weighted_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discount per category weighted by each line's gross amount (quantity x price)."""
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False,
+                                                    payments=False, product_attrs=("category",))
+    lines = fact.where(F.col("product_key").isNotNull())
+    gross = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
+    out = weighted_average(lines, F.col("discount_pct"), gross, ["category"], "avg_discount_pct", "gross")
+    return out.select("category", F.col("gross").cast(AGG_MONEY).alias("gross"), "avg_discount_pct")
+
+
+def closing_stock_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end closing stock per warehouse: last count per product and month, summed over products.
+
+    The latest ``counted_on`` of the month wins, a same-day recount (later
+    ``counted_at``) replaces the first count, and nothing is carried into
+    months without a count.
+    """
+    counts = read_source(spark, source_dir, "stock_counts")
+    out = closing_balance(counts, ["product_id", "warehouse"], month_start("counted_on"),
+                          ["counted_on", "counted_at"], "on_hand", ["warehouse"],
+                          "closing_on_hand", "products_counted")
+    return out.select("warehouse", F.col("__period").alias("month"), "closing_on_hand", "products_counted")
+
+
+CLOSING_STOCK_BALANCE_SQL = """
+WITH closing AS (
+  SELECT warehouse, CAST(date_trunc('month', counted_on) AS DATE) AS month, product_id,
+         arg_max(on_hand, (counted_on, counted_at)) AS on_hand
+  FROM stock_counts GROUP BY ALL
+)
+SELECT warehouse, month, CAST(sum(on_hand) AS BIGINT) AS closing_on_hand,
+       count(*) AS products_counted
+FROM closing GROUP BY ALL
+"""
+
+
+def employee_region_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and distinct orders by the employee's region and the channel.
+
+    Lines without an employee fall under ``Unassigned``.  Lines are first
+    rolled up per order (partial aggregation), then counted per region.
+    """
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, payments=False,
+                                                    employee_attrs=("region",))
+    region = F.when(F.col("employee_key").isNull(), F.lit("Unassigned")).otherwise(F.col("employee_region"))
+    per_order = (fact.groupBy(region.alias("region"), "channel", "order_id")
+                 .agg(F.sum("net_amount").alias("net")))
+    return (per_order.groupBy("region", "channel")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("net").cast(AGG_MONEY).alias("revenue")))
+
+
+def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly payment count and amount per method, with the method's share of the month."""
+    pay = read_source(spark, source_dir, "payments")
+    per = (pay.groupBy(month_start("paid_at").alias("month"), "payment_method")
+           .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(AGG_MONEY).alias("amount")))
+    total = F.sum("amount").over(Window.partitionBy("month"))
+    share = F.when(total != 0, F.col("amount").cast("double") / total.cast("double"))
+    return per.select("month", "payment_method", "payments", "amount", share.alias("share"))
+
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH per AS (
+  SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, payment_method,
+         count(*) AS payments, CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+  FROM payments GROUP BY ALL
+)
+SELECT month, payment_method, payments, amount,
+       CASE WHEN sum(amount) OVER (PARTITION BY month) <> 0
+            THEN CAST(amount AS DOUBLE) / CAST(sum(amount) OVER (PARTITION BY month) AS DOUBLE) END AS share
+FROM per
+"""
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str,
+                              end_month: date = REPORT_END_MONTH) -> DataFrame:
+    """Share of each first-order cohort active in each later month up to ``end_month``.
+
+    Every order status counts.  The grid of (cohort, offset) is generated per
+    cohort, so months without activity appear with ``active`` 0.  Customers
+    are reduced to their distinct active months before any join.
+    """
+    orders = read_source(spark, source_dir, "shop_orders")
+    active_months = orders.select("customer_id", month_start("order_date").alias("month")).distinct()
+    cohorts = active_months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    offset = F.months_between("month", "cohort_month").cast("int")
+    active = (active_months.join(cohorts, "customer_id")
+              .groupBy("cohort_month", offset.alias("month_offset"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    last = F.months_between(F.lit(end_month), F.col("cohort_month")).cast("int")
+    grid = sizes.select("cohort_month", "cohort_size",
+                        F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("month_offset"))
+    out = grid.join(active, ["cohort_month", "month_offset"], "left")
+    return out.select("cohort_month", "month_offset", "cohort_size",
+                      F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
+                      (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).cast("double").alias("retention"))
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of customers with two or more non-cancelled orders, by year of first order."""
+    orders = read_source(spark, source_dir, "shop_orders").where(F.col("order_status") != "cancelled")
+    per_customer = orders.groupBy("customer_id").agg(
+        F.year(F.min("order_date")).alias("first_year"), F.count(F.lit(1)).alias("n"))
+    out = per_customer.groupBy("first_year").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("n") >= 2).alias("repeat_customers"))
+    return out.select(F.col("first_year").cast("int").alias("first_year"), "customers", "repeat_customers",
+                      (F.col("repeat_customers") / F.col("customers")).cast("double").alias("repeat_rate"))
+
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH c AS (
+  SELECT customer_id, year(min(order_date)) AS first_year, count(*) AS n
+  FROM shop_orders WHERE order_status <> 'cancelled' GROUP BY customer_id
+)
+SELECT CAST(first_year AS INTEGER) AS first_year, count(*) AS customers,
+       count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM c GROUP BY first_year
+"""
+
+
+def views_vs_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views, viewing sessions, units sold and orders per product, each side aggregated alone.
+
+    The click stream and the order fact are rolled up to ``product_id``
+    separately and then combined (drill across), so neither side multiplies
+    the other; a missing side counts 0.
+    """
+    views = (read_source(spark, source_dir, "page_views").where(F.col("product_id").isNotNull())
+             .groupBy("product_id")
+             .agg(F.count_distinct("view_id").alias("views"),
+                  F.count_distinct("session_id").alias("sessions")))
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False, payments=False,
+                                                    extra_cols=("product_id",))
+    per_order = (fact.where(F.col("product_key").isNotNull())
+                 .groupBy("product_id", "order_id").agg(F.sum("quantity").alias("q")))
+    sales = per_order.groupBy("product_id").agg(F.sum("q").cast("bigint").alias("units_sold"),
+                                                F.count(F.lit(1)).alias("orders"))
+    zero = F.lit(0).cast("bigint")
+    out = drill_across(views, sales, ["product_id"],
+                       {"views": zero, "sessions": zero, "units_sold": zero, "orders": zero})
+    return out.select("product_id", "views", "sessions", "units_sold", "orders")
+
+
+def approx_distinct_viewers_by_day(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Daily views (exact distinct) and estimated distinct signed-in viewers and sessions.
+
+    The estimates are HyperLogLog++ sketches merged across partitions
+    (relative standard deviation ``rsd``), so a day's state stays a few
+    kilobytes however many events it has.
+    """
+    pv = read_source(spark, source_dir, "page_views")
+    return (pv.groupBy(F.to_date("viewed_at").alias("view_date"))
+            .agg(F.count_distinct("view_id").alias("views"),
+                 F.approx_count_distinct("customer_id", rsd).cast("double").alias("viewers"),
+                 F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions")))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Exact order count and approximate median and 90th percentile of order value per channel.
+
+    Order value is the sum of the order's line amounts (orders whose amounts
+    are all NULL drop out).  Quantiles come from mergeable sketches with rank
+    error about ``1 / accuracy``.
+    """
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False, payments=False)
+    per_order = (fact.groupBy("order_id").agg(F.first("channel").alias("channel"),
+                                              F.sum("net_amount").alias("value"))
+                 .where(F.col("value").isNotNull()))
+    v = F.col("value").cast("double")
+    return per_order.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.percentile_approx(v, 0.5, accuracy).alias("p50"),
+        F.percentile_approx(v, 0.9, accuracy).alias("p90"))
+
+
+def revenue_as_was_vs_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by customer segment at order time beside the customer's segment today.
+
+    Each version key is mapped once to its own segment and to the open
+    version's segment (a window per customer), then fact lines are summed
+    under both in one pass.
+    """
+    wh = Warehouse(spark, source_dir)
+    fact = wh.fact_orders(employees=False, payments=False)
+    versions = scd6_with_current(wh.dim_customers.select("customer_key", "customer_id", "segment",
+                                                         "valid_from", "valid_to"),
+                                 "customer_id", ["segment"])
+    mapping = versions.select("customer_key", F.col("segment").alias("was"),
+                              F.col("current_segment").alias("now"))
+    lines = (fact.where(F.col("customer_key").isNotNull() & F.col("net_amount").isNotNull())
+             .groupBy("customer_key").agg(F.sum("net_amount").alias("net")))
+    joined = lines.join(mapping, "customer_key", "inner")
+    sides = joined.select(F.explode(F.array(
+        F.struct(F.col("was").alias("segment"), F.col("net").alias("as_was"), F.lit(None).cast("decimal(28,2)").alias("as_is")),
+        F.struct(F.col("now").alias("segment"), F.lit(None).cast("decimal(28,2)").alias("as_was"), F.col("net").alias("as_is")),
+    )).alias("s")).select("s.*")
+    zero = F.lit(0).cast(AGG_MONEY)
+    return sides.groupBy("segment").agg(
+        F.coalesce(F.sum("as_was"), zero).cast(AGG_MONEY).alias("revenue_as_was"),
+        F.coalesce(F.sum("as_is"), zero).cast(AGG_MONEY).alias("revenue_as_is"))
+
+
+def drill_across_sales_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly net sales from the fact beside monthly payments received, by calendar month."""
+    wh = Warehouse(spark, source_dir)
+    fact = wh.fact_orders(customers=False, employees=False, payments=False)
+    sales = (fact.groupBy(_month_from_key("order_date_key").alias("month"))
+             .agg(F.sum("net_amount").cast(AGG_MONEY).alias("net_revenue")))
+    pays = (read_source(spark, source_dir, "payments")
+            .groupBy(month_start("paid_at").alias("month"))
+            .agg(F.sum("amount").cast(AGG_MONEY).alias("payments_received")))
+    zero = F.lit(0).cast(AGG_MONEY)
+    return drill_across(sales, pays, ["month"], {"net_revenue": zero, "payments_received": zero}).select(
+        "month", "net_revenue", "payments_received")
+
+
+def top_products_by_margin(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` products with the greatest total margin in each category."""
+    fact = Warehouse(spark, source_dir).fact_orders(
+        customers=False, employees=False, payments=False,
+        product_attrs=("category", "product_name"), extra_cols=("product_id",))
+    per = (fact.where(F.col("product_key").isNotNull())
+           .groupBy("category", "product_id", "product_name")
+           .agg(F.sum("margin_amount").cast(AGG_MONEY).alias("margin_total")))
+    ranked = top_k_per_group(per, ["category"],
+                             [F.col("margin_total").desc_nulls_last(), F.col("product_id")], k)
+    return ranked.select("category", F.col("rank").cast("int").alias("rank"), "product_id",
+                         "product_name", "margin_total")
+
+
+def returns_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each category's net revenue that came from returned orders."""
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False, payments=False,
+                                                    product_attrs=("category",))
+    per = (fact.where(F.col("product_key").isNotNull()).groupBy("category")
+           .agg(F.sum("net_amount").cast(AGG_MONEY).alias("net_total"),
+                F.coalesce(F.sum(F.when(F.col("order_status") == "returned", F.col("net_amount"))),
+                           F.lit(0)).cast(AGG_MONEY).alias("returned_net")))
+    rate = F.when(F.col("net_total") != 0,
+                  F.col("returned_net").cast("double") / F.col("net_total").cast("double"))
+    return per.select("category", "net_total", "returned_net", rate.alias("return_rate"))
+
+
+def distinct_order_channels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (channel, status) pairs of the orders table with their order counts."""
+    orders = read_source(spark, source_dir, "shop_orders")
+    return orders.groupBy("channel", "order_status").agg(F.count(F.lit(1)).alias("orders"))
+
+
+DISTINCT_ORDER_CHANNELS_SQL = """
+SELECT channel, order_status, count(*) AS orders FROM shop_orders GROUP BY ALL
+"""
+
+
+def preview_fact_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Any ``n`` fact rows for a quick look (no order implied)."""
+    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False, payments=False)
+    return fact.select("order_item_id", "order_id", "net_amount").limit(n)
+
+
+def order_point_lookup(spark: SparkSession, source_dir: str, order_id: int = 42) -> DataFrame:
+    """One order by key; the filter is pushed into the Parquet scan."""
+    orders = read_source(spark, source_dir, "shop_orders")
+    return orders.where(F.col("order_id") == F.lit(order_id).cast("bigint"))
+
+
+ORDER_POINT_LOOKUP_SQL = "SELECT * FROM shop_orders WHERE order_id = 42"
+
+
+def first_customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Address history rows of the customer with the smallest id, in ``valid_from`` order."""
+    hist = read_source(spark, source_dir, "address_history")
+    return scalar_subquery_filter(hist, "customer_id", "min").orderBy("valid_from", "history_id")
+
+
+FIRST_CUSTOMER_ADDRESS_HISTORY_SQL = """
+SELECT * FROM address_history
+WHERE customer_id = (SELECT min(customer_id) FROM address_history)
+ORDER BY valid_from
+"""
+
+
+def random_order_sample(spark: SparkSession, source_dir: str, n: int = 100, seed: int = 42) -> DataFrame:
+    """A reproducible sample of ``n`` orders: the smallest seeded draws of the order id.
+
+    The draw depends only on the seed and the key, so the sample is the same
+    on any partitioning; ``orderBy().limit()`` runs as a per-partition top-n.
+    """
+    orders = read_source(spark, source_dir, "shop_orders").select("order_id", "order_date")
+    drawn = orders.withColumn("draw", seeded_draw(seed, "order_id", "order_id"))
+    return drawn.orderBy("draw", "order_id").limit(n).select("order_id", "draw", "order_date")
+
+
+RANDOM_ORDER_SAMPLE_SQL = """
+SELECT order_id,
+       CAST(('0x' || substr(md5('42|order_id|' || CAST(order_id AS VARCHAR)), 1, 8))::UBIGINT AS BIGINT) AS draw,
+       order_date
+FROM shop_orders ORDER BY draw, order_id LIMIT 100
+"""

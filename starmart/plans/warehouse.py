@@ -227,7 +227,8 @@ def resolve_customer_versions(df: DataFrame, customers: DataFrame, at: str,
 
 def fact_orders(items: DataFrame, enriched: DataFrame, customers: DataFrame | None,
                 products: DataFrame, employees: DataFrame | None,
-                product_attrs: tuple[str, ...] = ()) -> DataFrame:
+                product_attrs: tuple[str, ...] = (), employee_attrs: tuple[str, ...] = (),
+                extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Line-grain order fact.
 
     ``items`` is ``stg_order_items``, ``enriched`` is ``orders_enriched``, and
@@ -237,7 +238,9 @@ def fact_orders(items: DataFrame, enriched: DataFrame, customers: DataFrame | No
     the lines are joined.  ``customers`` or ``employees`` may be ``None`` when
     a caller does not need that key (it is then NULL), and ``product_attrs``
     carries extra product columns (for example ``category``) from the same
-    product join.
+    product join, ``employee_attrs`` likewise from the employee join, and
+    ``extra_cols`` keeps source columns such as ``product_id``,
+    ``customer_id`` or ``order_date`` beside the fact columns.
     """
     orders = enriched.select("order_id", "customer_id", "employee_id", "order_status", "channel",
                              "order_date", "days_to_ship", "amount_paid")
@@ -246,11 +249,14 @@ def fact_orders(items: DataFrame, enriched: DataFrame, customers: DataFrame | No
     else:
         orders = orders.withColumn("customer_key", F.lit(None).cast("string"))
     if employees is not None:
-        orders = orders.join(employees.select("employee_id", "employee_key"), "employee_id", "left")
+        emp = employees.select("employee_id", "employee_key",
+                               *[F.col(a).alias(f"employee_{a}") for a in employee_attrs])
+        orders = orders.join(emp, "employee_id", "left")
     else:
         orders = orders.withColumn("employee_key", F.lit(None).cast("string"))
-    prod = products.select("product_id", "product_key", "unit_cost", *product_attrs)
-    lines = items.join(orders.drop("customer_id", "employee_id"), "order_id", "inner")
+    prod = products.select("product_id", "product_key", "unit_cost",
+                           *[a for a in product_attrs if a != "product_id"])
+    lines = items.join(orders, "order_id", "inner")
     lines = lines.join(prod, "product_id", "left")
     cost = times_cost("quantity", "unit_cost")
     return lines.select(
@@ -259,7 +265,9 @@ def fact_orders(items: DataFrame, enriched: DataFrame, customers: DataFrame | No
         "employee_key", "quantity", "unit_price", "discount_pct", "net_amount",
         round_cents(cost).alias("cost_amount"),
         round_cents(F.col("net_amount") - cost).alias("margin_amount"),
-        "days_to_ship", "amount_paid", *product_attrs)
+        "days_to_ship", "amount_paid",
+        *[a for a in product_attrs if a != "product_id"],
+        *[f"employee_{a}" for a in employee_attrs], *extra_cols)
 
 
 # ---------------------------------------------------------------------------
@@ -347,10 +355,11 @@ class Warehouse:
     # fact
     def fact_orders(self, customers: bool = True, employees: bool = True,
                     payments: bool = True, product_attrs: tuple[str, ...] = (),
+                    employee_attrs: tuple[str, ...] = (), extra_cols: tuple[str, ...] = (),
                     dim_customers: DataFrame | None = None) -> DataFrame:
         """The order fact; flags leave out keys or measures a query does not use."""
         enriched = self.orders_enriched(with_region=False, with_payments=payments)
         cust = (dim_customers if dim_customers is not None else self.dim_customers) if customers else None
         emp = self.dim_employees if employees else None
         return fact_orders(self.stg_order_items, enriched, cust, self.dim_products, emp,
-                           product_attrs)
+                           product_attrs, employee_attrs, extra_cols)
