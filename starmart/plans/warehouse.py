@@ -363,3 +363,86 @@ class Warehouse:
         emp = self.dim_employees if employees else None
         return fact_orders(self.stg_order_items, enriched, cust, self.dim_products, emp,
                            product_attrs, employee_attrs, extra_cols)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the source tables) for tests of the models
+# ---------------------------------------------------------------------------
+
+#: Type 2 customer history from all extract runs: a version opens whenever the
+#: tracked values differ from the customer's previous present row.
+CUSTOMER_HISTORY_SQL = """
+SELECT customer_id, first_name, last_name, email, city, country, segment, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to
+FROM (
+  SELECT customer_id, first_name, last_name, email, city, country, segment,
+         extracted_at AS valid_from
+  FROM (
+    SELECT *,
+           lag(extracted_at) OVER w AS p_run, lag(email) OVER w AS p_email, lag(city) OVER w AS p_city,
+           lag(country) OVER w AS p_country, lag(segment) OVER w AS p_segment
+    FROM (SELECT DISTINCT * FROM customer_extracts)
+    WINDOW w AS (PARTITION BY customer_id ORDER BY extracted_at)
+  )
+  WHERE p_run IS NULL OR p_email IS DISTINCT FROM email OR p_city IS DISTINCT FROM city
+     OR p_country IS DISTINCT FROM country OR p_segment IS DISTINCT FROM segment
+)
+"""
+
+#: The Type 2 customer dimension over :data:`CUSTOMER_HISTORY_SQL`.
+DIM_CUSTOMERS_SQL = f"""
+SELECT md5(CAST(h.customer_id AS VARCHAR) || '|' || strftime(h.valid_from, '%Y-%m-%d %H:%M:%S')) AS customer_key,
+       h.customer_id, h.first_name, h.last_name, h.first_name || ' ' || h.last_name AS full_name,
+       h.email, h.city, h.country, coalesce(r.region, 'Unknown') AS region, h.segment,
+       h.valid_from, h.valid_to, h.valid_to IS NULL AS is_current
+FROM ({CUSTOMER_HISTORY_SQL}) h LEFT JOIN country_regions r ON r.country = h.country
+"""
+
+#: The line-grain order fact.  The customer version is chosen the plain way:
+#: among the customer's versions, those in range on the order date first,
+#: then the earliest start.
+FACT_ORDERS_SQL = f"""
+WITH dim AS ({DIM_CUSTOMERS_SQL}),
+ord AS (
+  SELECT o.*, CAST(o.ship_date - o.order_date AS INTEGER) AS days_to_ship,
+         CAST(coalesce((SELECT sum(p.amount) FROM payments p WHERE p.order_id = o.order_id), 0)
+              AS DECIMAL(18,2)) AS amount_paid
+  FROM shop_orders o
+),
+version AS (
+  SELECT o.order_id,
+         arg_min(d.customer_key,
+                 (NOT (CAST(d.valid_from AS DATE) <= o.order_date
+                       AND (d.valid_to IS NULL OR o.order_date < CAST(d.valid_to AS DATE))),
+                  d.valid_from)) AS customer_key
+  FROM ord o JOIN dim d ON d.customer_id = o.customer_id
+  GROUP BY o.order_id
+)
+SELECT l.order_item_id, l.order_id, o.order_status, o.channel,
+       CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS order_date_key,
+       v.customer_key,
+       CASE WHEN p.product_id IS NOT NULL THEN md5(CAST(p.product_id AS VARCHAR)) END AS product_key,
+       CASE WHEN e.employee_id IS NOT NULL THEN md5(CAST(e.employee_id AS VARCHAR)) END AS employee_key,
+       l.quantity, l.unit_price, l.discount_pct,
+       CAST(round(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * (100 - l.discount_pct) * 0.01, 2)
+            AS DECIMAL(18,2)) AS net_amount,
+       CAST(round(CAST(l.quantity AS DECIMAL(10,0)) * p.unit_cost, 2) AS DECIMAL(18,2)) AS cost_amount,
+       CAST(round(round(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * (100 - l.discount_pct) * 0.01, 2)
+                  - CAST(l.quantity AS DECIMAL(10,0)) * p.unit_cost, 2) AS DECIMAL(18,2)) AS margin_amount,
+       o.days_to_ship, o.amount_paid
+FROM order_lines l
+JOIN ord o ON o.order_id = l.order_id
+LEFT JOIN version v ON v.order_id = l.order_id
+LEFT JOIN products p ON p.product_id = l.product_id
+LEFT JOIN employees e ON e.employee_id = o.employee_id
+"""
+
+#: The calendar from 2023-01-01 to 2025-04-01.
+DIM_DATE_SQL = """
+SELECT CAST(d AS DATE) AS date_day, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
+       CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       CAST(weekofyear(d) AS INTEGER) AS iso_week, CAST(isodow(d) AS INTEGER) AS day_of_week,
+       dayname(d) AS day_name, isodow(d) >= 6 AS is_weekend
+FROM range(DATE '2023-01-01', DATE '2025-04-02', INTERVAL 1 DAY) t(d)
+"""
