@@ -25,7 +25,7 @@ def hub_rows(batch: DataFrame, existing: DataFrame | None, key: str, load_col: s
     rows = first.select(surrogate_key(key).alias(hub_key), key, F.col("__f.t").alias("load_date"),
                         F.col("__f.s").alias("record_source"))
     if existing is not None:
-        rows = rows.join(existing.select(key), key, "left_anti")
+        rows = rows.join(existing.select(key), key, "left_anti").select(*rows.columns)
     return rows
 
 
@@ -46,7 +46,7 @@ def link_rows(batch: DataFrame, existing: DataFrame | None, keys: Sequence[str],
                         *[surrogate_key(k).alias(h) for k, h in zip(keys, hub_keys)],
                         F.col("__f.t").alias("load_date"), F.col("__f.s").alias("record_source"))
     if existing is not None:
-        rows = rows.join(existing.select(*keys), list(keys), "left_anti")
+        rows = rows.join(existing.select(*keys), list(keys), "left_anti").select(*rows.columns)
     return rows
 
 
