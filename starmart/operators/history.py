@@ -152,8 +152,9 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
             continue
         if until is not None and run > until:
             break
+        # Every stored valid_from is at or before the last applied run.
         nxt = scd2_snapshot(history, extracts.where(F.col(run_col) == ntz_literal(run)), key,
-                            check_cols, run, carry_cols)
+                            check_cols, run, carry_cols, latest_valid_from=latest)
         version += 1
         path = f"{state_dir}/v{version}"
         nxt.write.mode("overwrite").parquet(path)

@@ -215,56 +215,64 @@ def custom_check(name: str, model: str, fn: Callable[[Mapping[str, DataFrame]],
 ROW_KINDS = {"not_null", "accepted_values", "not_negative", "row"}
 
 
-def check_suite(spark: SparkSession, models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def check_suite(spark: SparkSession, models: Mapping[str, DataFrame], checks: Sequence[Check],
+                count_rows_of: str | None = None) -> DataFrame:
     """Failure count per check: ``check_name``, ``failures`` (0 when it passes).
 
     Uniqueness failures count distinct repeated values; all other kinds count
-    violating rows.
+    violating rows.  Uniqueness and relationship checks share a single
+    aggregation over (check, value): child values, parent values and
+    candidate keys are tagged and counted together, so a value held by many
+    rows is combined on the map side before the shuffle and no anti join is
+    needed.  With ``count_rows_of`` the result also holds a ``__rows__`` row
+    with that model's row count, computed in the same job.
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
     for c in checks:
         if c.kind in ROW_KINDS:
             by_model.setdefault(c.model, []).append(c)
+    if count_rows_of is not None:
+        by_model.setdefault(count_rows_of, [])
     for model, cs in by_model.items():
-        counts = models[model].agg(*[F.count_if(c.violation()).alias(f"c{i}") for i, c in enumerate(cs)])
+        aggs = [F.count_if(c.violation()).alias(f"c{i}") for i, c in enumerate(cs)]
+        names = [c.name for c in cs]
+        if model == count_rows_of:
+            aggs.append(F.count(F.lit(1)).alias(f"c{len(cs)}"))
+            names.append("__rows__")
+        counts = models[model].agg(*aggs)
         parts.append(counts.select(F.explode(F.array(*[
-            F.struct(F.lit(c.name).alias("check_name"), F.col(f"c{i}").alias("failures"))
-            for i, c in enumerate(cs)])).alias("r")).select("r.*"))
-
-    uniques = [c for c in checks if c.kind == "unique"]
-    if uniques:
-        values = reduce(DataFrame.unionByName, [
-            models[c.model].select(F.lit(c.name).alias("check_name"), F.col(c.column).cast("string").alias("v"))
-            for c in uniques]).where(F.col("v").isNotNull())
-        repeated = (values.groupBy("check_name", "v").agg(F.count(F.lit(1)).alias("n"))
-                    .where("n > 1").groupBy("check_name").agg(F.count(F.lit(1)).alias("failures")))
-        parts.append(repeated)
-
-    rels = [c for c in checks if c.kind == "relationships"]
-    if rels:
-        child = reduce(DataFrame.unionByName, [
-            models[c.model].select(F.lit(c.name).alias("check_name"), F.col(c.column).cast("string").alias("v"))
-            for c in rels]).where(F.col("v").isNotNull())
-        parent = reduce(DataFrame.unionByName, [
-            models[c.parent[0]].select(F.lit(c.name).alias("check_name"),
-                                       F.col(c.parent[1]).cast("string").alias("v"))
-            for c in rels]).where(F.col("v").isNotNull()).distinct()
-        orphans = (child.join(parent, ["check_name", "v"], "left_anti")
-                   .groupBy("check_name").agg(F.count(F.lit(1)).alias("failures")))
-        parts.append(orphans)
+            F.struct(F.lit(n).alias("check_name"), F.col(f"c{i}").alias("failures"))
+            for i, n in enumerate(names)])).alias("r")).select("r.*"))
+
+    def tagged(df: DataFrame, name: str, col: str, role: str) -> DataFrame:
+        return df.select(F.lit(name).alias("check_name"), F.col(col).cast("string").alias("v"),
+                         F.lit(role).alias("role")).where(F.col("v").isNotNull())
+
+    keyed = []
+    for c in checks:
+        if c.kind == "unique":
+            keyed.append(tagged(models[c.model], c.name, c.column, "u"))
+        elif c.kind == "relationships":
+            keyed.append(tagged(models[c.model], c.name, c.column, "c"))
+            keyed.append(tagged(models[c.parent[0]], c.name, c.parent[1], "p"))
+    if keyed:
+        per_value = (reduce(DataFrame.unionByName, keyed).groupBy("check_name", "v")
+                     .agg(F.count_if(F.col("role") == "u").alias("u"),
+                          F.count_if(F.col("role") == "c").alias("c"),
+                          F.count_if(F.col("role") == "p").alias("p")))
+        bad = F.when(F.col("u") > 1, F.lit(1)).when((F.col("c") > 0) & (F.col("p") == 0), F.col("c")).otherwise(0)
+        parts.append(per_value.groupBy("check_name").agg(F.sum(bad).alias("failures")))
 
     for c in checks:
         if c.kind == "custom":
-            bad = c.fn(models)
-            parts.append(bad.agg(F.count(F.lit(1)).alias("failures"))
+            parts.append(c.fn(models).agg(F.count(F.lit(1)).alias("failures"))
                          .select(F.lit(c.name).alias("check_name"), "failures"))
 
-    names = spark.createDataFrame([(c.name, i) for i, c in enumerate(checks)], "check_name string, pos int")
-    found = reduce(DataFrame.unionByName, parts) if parts else None
-    if found is None:
-        return names.select("check_name", F.lit(0).cast("bigint").alias("failures"))
-    totals = found.groupBy("check_name").agg(F.sum("failures").alias("failures"))
-    return (names.join(totals, "check_name", "left")
-            .select("check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"), "pos")
-            .orderBy("pos").drop("pos"))
+    names_df = spark.createDataFrame([(c.name,) for c in checks] +
+                                     ([("__rows__",)] if count_rows_of is not None else []), "check_name string")
+    if not parts:
+        return names_df.select("check_name", F.lit(0).cast("bigint").alias("failures"))
+    totals = reduce(DataFrame.unionByName, parts).groupBy("check_name").agg(F.sum("failures").alias("failures"))
+    return (names_df.join(totals, "check_name", "left")
+            .select("check_name", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))

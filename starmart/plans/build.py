@@ -97,11 +97,12 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
         if prior is None:
             prior = wm.customer_history(extracts.where(F.col("extracted_at") < ntz_literal(latest)))
         prior = prior.select(*SNAPSHOT_COLUMNS)
-        if prior.where(F.col("valid_from") >= ntz_literal(latest)).limit(1).count():
+        newest = prior.agg(F.max("valid_from")).first()[0]
+        if newest is not None and newest >= latest:
             return prior
         run = extracts.where(F.col("extracted_at") == ntz_literal(latest))
         return scd2_snapshot(prior, run, "customer_id", CUSTOMER_TRACKED, latest,
-                             CUSTOMER_CARRIED).select(*SNAPSHOT_COLUMNS)
+                             CUSTOMER_CARRIED, latest_valid_from=newest).select(*SNAPSHOT_COLUMNS)
 
     checks = warehouse_checks()
     built: dict[str, DataFrame] = {}
@@ -117,16 +118,17 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
         model.build(built).write.mode("overwrite").parquet(path)
         built[model.name] = spark.read.parquet(path)
         mine = [c for c in checks if c.model == model.name]
-        failed = 0
-        if mine:
-            inputs = dict(built)
-            inputs.setdefault("payments", wh.source("payments"))
-            inputs.setdefault("shop_orders", wh.source("shop_orders"))
-            result = check_suite(spark, inputs, mine).collect()
-            failed = sum(1 for r in result if r["failures"] > 0)
+        inputs = dict(built)
+        inputs.setdefault("payments", wh.source("payments"))
+        inputs.setdefault("shop_orders", wh.source("shop_orders"))
+        # The checks and the row count run as one job over the stored candidate.
+        result = {r["check_name"]: r["failures"]
+                  for r in check_suite(spark, inputs, mine, count_rows_of=model.name).collect()}
+        row_count = result.pop("__rows__")
+        failed = sum(1 for v in result.values() if v > 0)
         state = "published" if failed == 0 else "failed"
         status[model.name] = state
-        rows.append((model.name, state, built[model.name].count(), failed))
+        rows.append((model.name, state, row_count, failed))
         if state == "published":
             log_rows.append((model.name, path))
     if log_rows:
