@@ -19,7 +19,7 @@ from starmart.functions.money import MONEY
 from starmart.operators.quality import (Check, check_dependency, check_freshness, check_history,
                                         check_not_negative, check_suite, custom_check, mask_pii,
                                         schema_contract_report)
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import FACT_ORDERS_SQL, STG_CUSTOMERS_SQL, Warehouse
 from starmart.session import run_dir
 from starmart.sources.schemas import (CUSTOMER_SEGMENTS, DATABASE_TABLES, NOT_NULL, ORDER_CHANNELS,
                                       ORDER_STATUSES, PAYMENT_METHODS, SCHEMAS)
@@ -342,3 +342,85 @@ def quarantine_source_rows(spark: SparkSession, source_dir: str, out_dir: str |
         parts.append(stored.select(F.lit(table).alias("table_name"),
                                    F.col(SCHEMAS[table].fields[0].name).alias("row_id"), "failed_rules"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the source tables) for tests of the checks
+# ---------------------------------------------------------------------------
+
+NOT_NEGATIVE_CHECK_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL}),
+items AS (SELECT order_item_id, quantity,
+                 round(CAST(quantity AS DECIMAL(10,0)) * unit_price * (100 - discount_pct) * 0.01, 2) AS net_amount
+          FROM order_lines)
+SELECT 'stg_products' AS model, 'unit_cost' AS column_name, product_id AS row_id,
+       CAST(unit_cost AS DECIMAL(18,2)) AS value FROM products WHERE unit_cost < 0
+UNION ALL SELECT 'stg_products', 'unit_price', product_id, unit_price FROM products WHERE unit_price < 0
+UNION ALL SELECT 'stg_order_items', 'quantity', order_item_id, quantity FROM items WHERE quantity < 0
+UNION ALL SELECT 'stg_order_items', 'net_amount', order_item_id, net_amount FROM items WHERE net_amount < 0
+UNION ALL SELECT 'stg_payments', 'amount', payment_id, amount FROM payments WHERE amount < 0
+UNION ALL SELECT 'fact_orders', 'net_amount', order_item_id, net_amount FROM f WHERE net_amount < 0
+UNION ALL SELECT 'fact_orders', 'quantity', order_item_id, quantity FROM f WHERE quantity < 0
+"""
+
+CHECK_CUSTOMER_HISTORY_SQL = """
+WITH m AS (
+  SELECT history_id, customer_id, valid_from, valid_to,
+         max(valid_to) OVER w AS e,
+         coalesce(sum(CASE WHEN valid_to IS NULL THEN 1 ELSE 0 END) OVER w, 0) AS eo,
+         count(*) OVER w AS n,
+         sum(CASE WHEN valid_to IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id) AS opens
+  FROM address_history
+  WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from, history_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT history_id, customer_id, 'overlap' AS issue FROM m WHERE n > 0 AND (eo > 0 OR valid_from < e)
+UNION ALL SELECT history_id, customer_id, 'gap' FROM m WHERE n > 0 AND eo = 0 AND valid_from > e
+UNION ALL SELECT history_id, customer_id, 'multiple_open' FROM m WHERE valid_to IS NULL AND opens >= 2
+UNION ALL SELECT history_id, customer_id, 'inverted' FROM m WHERE valid_to <= valid_from
+"""
+
+SOURCE_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, max({c}) AS newest_at,
+       (epoch_us(TIMESTAMP '2025-02-01 00:00:00') - epoch_us(max({c}))) / 3600000000.0 AS age_hours,
+       CASE WHEN (epoch_us(TIMESTAMP '2025-02-01 00:00:00') - epoch_us(max({c}))) / 3600000000.0 > 48 THEN 'error'
+            WHEN (epoch_us(TIMESTAMP '2025-02-01 00:00:00') - epoch_us(max({c}))) / 3600000000.0 > 12 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM {t}""" for t, c in FRESHNESS_FEEDS)
+
+MASK_CUSTOMER_PII_SQL = f"""
+SELECT customer_id,
+       sha256('pii-salt:' || lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))) AS email_hash,
+       city, country, segment
+FROM ({STG_CUSTOMERS_SQL})
+"""
+
+_RULES_SQL = "list_sort(list_distinct(list_filter([{}], lambda x: x IS NOT NULL)))"
+
+QUARANTINE_SOURCE_ROWS_SQL = f"""
+WITH o AS (
+  SELECT 'shop_orders' AS table_name, o.order_id AS row_id, {_RULES_SQL.format(", ".join([
+      "CASE WHEN o.customer_id NOT IN (SELECT customer_id FROM customer_extracts) THEN 'fk_customer' END",
+      "CASE WHEN o.employee_id IS NOT NULL AND o.employee_id NOT IN (SELECT employee_id FROM employees) THEN 'fk_employee' END",
+      "CASE WHEN o.order_status NOT IN ('delivered', 'shipped', 'pending', 'cancelled', 'returned') THEN 'check_status' END",
+      "CASE WHEN o.channel NOT IN ('web', 'mobile', 'store', 'phone') THEN 'check_channel' END",
+      "CASE WHEN o.ship_date < o.order_date THEN 'check_ship' END"]))} AS failed_rules
+  FROM shop_orders o
+), l AS (
+  SELECT 'order_lines', l.order_item_id, {_RULES_SQL.format(", ".join([
+      "CASE WHEN l.order_id NOT IN (SELECT order_id FROM shop_orders) THEN 'fk_order' END",
+      "CASE WHEN l.product_id NOT IN (SELECT product_id FROM products) THEN 'fk_product' END",
+      "CASE WHEN l.quantity <= 0 THEN 'check_quantity' END",
+      "CASE WHEN l.unit_price < 0 THEN 'check_price' END",
+      "CASE WHEN l.discount_pct IS NULL THEN 'not_null_discount' END",
+      "CASE WHEN l.discount_pct < 0 OR l.discount_pct > 100 THEN 'check_discount' END"]))}
+  FROM order_lines l
+), p AS (
+  SELECT 'payments', p.payment_id, {_RULES_SQL.format(", ".join([
+      "CASE WHEN p.order_id NOT IN (SELECT order_id FROM shop_orders) THEN 'fk_order' END",
+      "CASE WHEN p.payment_method NOT IN ('credit_card', 'paypal', 'gift_card', 'bank_transfer') THEN 'check_method' END",
+      "CASE WHEN p.amount < 0 THEN 'check_amount' END"]))}
+  FROM payments p
+)
+SELECT * FROM (SELECT * FROM o UNION ALL SELECT * FROM l UNION ALL SELECT * FROM p) WHERE len(failed_rules) > 0
+"""

@@ -18,9 +18,10 @@ from starmart.operators.history import (as_of, run_snapshots, scd0_first_seen, s
                                         scd3_previous, scd4_split, scd6_with_current, timeline,
                                         version_changes)
 from starmart.operators.loading import changed_keys, rekey_facts
-from starmart.plans.warehouse import (CUSTOMER_CARRIED, CUSTOMER_TRACKED, FACT_COLUMNS,
-                                      SNAPSHOT_COLUMNS, Warehouse, dim_customers,
-                                      resolve_customer_versions)
+from starmart.plans.warehouse import (CUSTOMER_CARRIED, CUSTOMER_HISTORY_SQL, CUSTOMER_TRACKED,
+                                      DIM_CUSTOMERS_SQL, FACT_COLUMNS, FACT_ORDERS_SQL,
+                                      SNAPSHOT_COLUMNS, Warehouse, customer_history_sql,
+                                      dim_customers, resolve_customer_versions)
 from starmart.session import run_dir
 from starmart.sources.tables import full_refresh, read_source
 
@@ -164,3 +165,99 @@ def rekey_fact_after_snapshot(spark: SparkSession, source_dir: str, out_dir: str
 def stored_fact(spark: SparkSession, path: str) -> DataFrame:
     """A fact stored partitioned by month, with the fact columns only."""
     return spark.read.parquet(path).select(*FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the source tables) for tests of the history jobs
+# ---------------------------------------------------------------------------
+
+CUSTOMERS_AS_OF_SQL = f"""
+SELECT * FROM ({DIM_CUSTOMERS_SQL})
+WHERE valid_from <= TIMESTAMP '2024-03-15 00:00:00'
+  AND (valid_to IS NULL OR TIMESTAMP '2024-03-15 00:00:00' < valid_to)
+"""
+
+CUSTOMER_TIMELINE_SQL = f"SELECT * FROM ({DIM_CUSTOMERS_SQL}) WHERE customer_id = 3 ORDER BY valid_from"
+
+CUSTOMER_CURRENT_AND_HISTORY_SQL = f"SELECT * FROM ({DIM_CUSTOMERS_SQL}) WHERE valid_to IS NULL"
+
+SCD2_FROM_ADDRESS_HISTORY_SQL = """
+WITH l AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, valid_from ORDER BY history_id DESC) AS rn
+                 FROM address_history) WHERE rn = 1
+), m AS (
+  SELECT *, lag(history_id) OVER w AS ph, lag(city) OVER w AS pc, lag(country) OVER w AS pco,
+         lag(segment) OVER w AS ps
+  FROM l WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+), k AS (
+  SELECT * FROM m WHERE ph IS NULL OR pc IS DISTINCT FROM city OR pco IS DISTINCT FROM country
+                        OR ps IS DISTINCT FROM segment
+)
+SELECT customer_id, city, country, segment, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to
+FROM k
+"""
+
+CUSTOMER_PREVIOUS_CITY_SQL = f"""
+WITH d AS ({DIM_CUSTOMERS_SQL}),
+m AS (SELECT customer_id, city, valid_from, lag(city) OVER w AS pc, row_number() OVER w AS rn
+      FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)),
+ch AS (SELECT customer_id, pc AS previous_city, valid_from AS city_changed_at,
+              row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC) AS r
+       FROM m WHERE rn > 1 AND pc IS DISTINCT FROM city)
+SELECT c.customer_id, c.city AS current_city, ch.previous_city, ch.city_changed_at
+FROM d c LEFT JOIN ch ON ch.customer_id = c.customer_id AND ch.r = 1
+WHERE c.valid_to IS NULL
+"""
+
+CUSTOMER_VERSIONS_WITH_CURRENT_SQL = f"""
+WITH d AS ({DIM_CUSTOMERS_SQL})
+SELECT v.customer_key, v.customer_id, v.city, v.country, v.segment, v.valid_from, v.valid_to,
+       c.city AS current_city, c.country AS current_country, c.segment AS current_segment
+FROM d v JOIN d c ON c.customer_id = v.customer_id AND c.valid_to IS NULL
+"""
+
+CUSTOMER_MOVES_SQL = f"""
+WITH m AS (
+  SELECT customer_id, city, country, valid_from, lag(city) OVER w AS pc, lag(country) OVER w AS pco,
+         row_number() OVER w AS rn
+  FROM ({DIM_CUSTOMERS_SQL}) WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from)
+)
+SELECT customer_id, valid_from AS moved_at, pc AS from_city, city AS to_city, pco AS from_country,
+       country AS to_country
+FROM m WHERE rn > 1 AND (pc IS DISTINCT FROM city OR pco IS DISTINCT FROM country)
+"""
+
+FACT_ORDERS_DUAL_KEYS_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL}), d AS ({DIM_CUSTOMERS_SQL})
+SELECT f.order_item_id, o.customer_id, f.customer_key, c.customer_key AS current_customer_key, f.net_amount
+FROM f JOIN shop_orders o ON o.order_id = f.order_id
+LEFT JOIN d c ON c.customer_id = o.customer_id AND c.valid_to IS NULL
+"""
+
+_OLD_DIM = DIM_CUSTOMERS_SQL.replace(
+    CUSTOMER_HISTORY_SQL,
+    customer_history_sql("extracted_at < (SELECT max(extracted_at) FROM customer_extracts)"))
+
+
+def _order_versions_sql(dim: str) -> str:
+    return f"""
+SELECT o.order_id,
+       arg_min(d.customer_key,
+               (NOT (CAST(d.valid_from AS DATE) <= o.order_date
+                     AND (d.valid_to IS NULL OR o.order_date < CAST(d.valid_to AS DATE))),
+                d.valid_from)) AS customer_key
+FROM shop_orders o JOIN ({dim}) d ON d.customer_id = o.customer_id
+GROUP BY o.order_id
+"""
+
+
+REKEY_FACT_AFTER_SNAPSHOT_SQL = f"""
+WITH old AS ({_order_versions_sql(_OLD_DIM)}), new AS ({_order_versions_sql(DIM_CUSTOMERS_SQL)}),
+ch AS (SELECT coalesce(n.order_id, o.order_id) AS order_id, o.customer_key AS old_customer_key,
+              n.customer_key AS new_customer_key
+       FROM old o FULL OUTER JOIN new n ON n.order_id = o.order_id
+       WHERE o.customer_key IS DISTINCT FROM n.customer_key)
+SELECT l.order_item_id, l.order_id, ch.old_customer_key, ch.new_customer_key
+FROM order_lines l JOIN ch ON ch.order_id = l.order_id
+"""

@@ -20,7 +20,8 @@ from starmart.functions.money import MONEY
 from starmart.operators.facts import (accumulating_snapshot, factless_fact, periodic_snapshot,
                                       snowflake_dimension)
 from starmart.operators.joins import join_aggregated
-from starmart.plans.warehouse import Warehouse, resolve_customer_versions
+from starmart.plans.warehouse import (FACT_ORDERS_SQL, Warehouse, resolve_customer_versions,
+                                      version_lookup_sql)
 from starmart.session import run_dir
 from starmart.sources.tables import full_refresh, read_source
 
@@ -118,3 +119,33 @@ SELECT md5(category || '|' || coalesce(subcategory, 'Uncategorized')) AS categor
        coalesce(subcategory, 'Uncategorized') AS subcategory, count(*) AS products
 FROM products GROUP BY ALL
 """
+
+MONTHLY_CUSTOMER_SPEND_SNAPSHOT_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL}),
+lines AS (SELECT o.customer_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month, f.net_amount
+          FROM f JOIN shop_orders o ON o.order_id = f.order_id),
+monthly AS (SELECT customer_id, month, sum(net_amount) AS net FROM lines GROUP BY ALL),
+firsts AS (SELECT customer_id, min(month) AS first_month FROM monthly GROUP BY customer_id),
+grid AS (SELECT customer_id, CAST(m AS DATE) AS month FROM firsts,
+         generate_series(first_month, DATE '2024-12-01', INTERVAL 1 MONTH) t(m))
+SELECT g.customer_id, g.month, CAST(coalesce(m.net, 0) AS DECIMAL(28,2)) AS month_net,
+       CAST(sum(coalesce(m.net, 0)) OVER (PARTITION BY g.customer_id ORDER BY g.month) AS DECIMAL(28,2)) AS running_net
+FROM grid g LEFT JOIN monthly m USING (customer_id, month)
+"""
+
+FACT_PAYMENTS_SQL = f"""
+WITH p AS (SELECT p.*, o.customer_id FROM payments p JOIN shop_orders o ON o.order_id = p.order_id),
+v AS ({version_lookup_sql("SELECT * FROM p", "payment_id", "CAST(e.paid_at AS DATE)")})
+SELECT p.payment_id, p.order_id, v.customer_key, CAST(strftime(p.paid_at, '%Y%m%d') AS INTEGER) AS payment_date_key,
+       p.payment_method, p.amount
+FROM p LEFT JOIN v ON v.payment_id = p.payment_id
+"""
+
+PAGE_VIEW_FACTLESS_SQL = f"""
+WITH pv AS (SELECT DISTINCT * FROM page_views),
+v AS ({version_lookup_sql("SELECT * FROM pv", "view_id", "CAST(e.viewed_at AS DATE)")})
+SELECT pv.view_id, CAST(strftime(pv.viewed_at, '%Y%m%d') AS INTEGER) AS view_date_key, v.customer_key,
+       CASE WHEN pr.product_id IS NOT NULL THEN md5(CAST(pr.product_id AS VARCHAR)) END AS product_key,
+       pv.session_id, pv.channel
+FROM pv LEFT JOIN v ON v.view_id = pv.view_id LEFT JOIN products pr ON pr.product_id = pv.product_id
+"""

@@ -440,3 +440,124 @@ SELECT order_id,
        order_date
 FROM shop_orders ORDER BY draw, order_id LIMIT 100
 """
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the source tables) for tests of the reports
+# ---------------------------------------------------------------------------
+
+def _with_fact(select: str, ctes: str = "") -> str:
+    """``select`` over the reference fact (``fact``), calendar (``cal``) and ``ctes``."""
+    from starmart.plans.warehouse import DIM_CUSTOMERS_SQL, DIM_DATE_SQL, FACT_ORDERS_SQL
+    extra = f", {ctes}" if ctes else ""
+    return (f"WITH fact AS ({FACT_ORDERS_SQL}), cal AS ({DIM_DATE_SQL}), "
+            f"dim AS ({DIM_CUSTOMERS_SQL}){extra}\n{select}")
+
+
+MONTHLY_REVENUE_MART_SQL = _with_fact("""
+SELECT CAST(date_trunc('month', c.date_day) AS DATE) AS month, CAST(sum(f.net_amount) AS DECIMAL(28,2)) AS revenue
+FROM fact f JOIN cal c ON c.date_key = f.order_date_key GROUP BY 1
+""")
+
+TOP_ORDERS_BY_LINES_SQL = _with_fact("""
+SELECT order_id, count(*) AS line_items FROM fact GROUP BY order_id ORDER BY line_items DESC, order_id LIMIT 5
+""")
+
+AMOUNT_PAID_BY_CHANNEL_SQL = _with_fact("""
+SELECT channel, count(*) AS orders, CAST(sum(amount_paid) AS DECIMAL(28,2)) AS amount_paid_total
+FROM (SELECT DISTINCT order_id, channel, amount_paid FROM fact) GROUP BY channel
+""")
+
+ORDER_DRILLDOWN_SQL = _with_fact("""
+SELECT order_id, order_status, channel, count(*) AS line_items FROM fact GROUP BY ALL
+""")
+
+ORDERS_WITH_CUSTOMER_SQL = """
+WITH cur AS (SELECT DISTINCT * FROM customer_extracts
+             WHERE extracted_at = (SELECT max(extracted_at) FROM customer_extracts))
+SELECT o.order_id, o.order_date, o.customer_id, c.first_name || ' ' || c.last_name AS full_name, c.city
+FROM shop_orders o JOIN cur c ON c.customer_id = o.customer_id
+"""
+
+AVG_DAYS_TO_SHIP_SQL = _with_fact("""
+SELECT channel, count(days_to_ship) AS shipped_orders, avg(days_to_ship) AS avg_days_to_ship
+FROM (SELECT DISTINCT order_id, channel, days_to_ship FROM fact) GROUP BY channel
+""")
+
+WEIGHTED_DISCOUNT_SQL = _with_fact("""
+SELECT p.category,
+       CAST(sum(CASE WHEN f.discount_pct IS NOT NULL THEN f.quantity * f.unit_price END) AS DECIMAL(28,2)) AS gross,
+       CASE WHEN sum(CASE WHEN f.discount_pct IS NOT NULL THEN f.quantity * f.unit_price END) <> 0
+            THEN CAST(sum(f.discount_pct * f.quantity * f.unit_price) AS DOUBLE)
+                 / CAST(sum(CASE WHEN f.discount_pct IS NOT NULL THEN f.quantity * f.unit_price END) AS DOUBLE)
+       END AS avg_discount_pct
+FROM fact f JOIN products p ON md5(CAST(p.product_id AS VARCHAR)) = f.product_key GROUP BY p.category
+""")
+
+EMPLOYEE_REGION_SALES_SQL = _with_fact("""
+SELECT coalesce(e.region, 'Unassigned') AS region, f.channel, count(DISTINCT f.order_id) AS orders,
+       CAST(sum(f.net_amount) AS DECIMAL(28,2)) AS revenue
+FROM fact f LEFT JOIN employees e ON md5(CAST(e.employee_id AS VARCHAR)) = f.employee_key
+GROUP BY ALL
+""")
+
+RETURNS_RATE_BY_CATEGORY_SQL = _with_fact("""
+SELECT p.category, CAST(sum(f.net_amount) AS DECIMAL(28,2)) AS net_total,
+       CAST(coalesce(sum(f.net_amount) FILTER (WHERE f.order_status = 'returned'), 0) AS DECIMAL(28,2)) AS returned_net,
+       CASE WHEN sum(f.net_amount) <> 0 THEN
+            CAST(coalesce(sum(f.net_amount) FILTER (WHERE f.order_status = 'returned'), 0) AS DOUBLE)
+            / CAST(sum(f.net_amount) AS DOUBLE) END AS return_rate
+FROM fact f JOIN products p ON md5(CAST(p.product_id AS VARCHAR)) = f.product_key GROUP BY p.category
+""")
+
+TOP_PRODUCTS_BY_MARGIN_SQL = _with_fact("""
+SELECT category, CAST(rank AS INTEGER) AS rank, product_id, product_name, margin_total FROM (
+  SELECT p.category, p.product_id, p.product_name, CAST(sum(f.margin_amount) AS DECIMAL(28,2)) AS margin_total,
+         row_number() OVER (PARTITION BY p.category ORDER BY sum(f.margin_amount) DESC NULLS LAST, p.product_id) AS rank
+  FROM fact f JOIN products p ON md5(CAST(p.product_id AS VARCHAR)) = f.product_key
+  GROUP BY p.category, p.product_id, p.product_name
+) WHERE rank <= 3
+""")
+
+DRILL_ACROSS_SALES_PAYMENTS_SQL = _with_fact("""
+SELECT coalesce(s.month, p.month) AS month, CAST(coalesce(s.net, 0) AS DECIMAL(28,2)) AS net_revenue,
+       CAST(coalesce(p.amt, 0) AS DECIMAL(28,2)) AS payments_received
+FROM sales s FULL OUTER JOIN pays p ON s.month = p.month
+""", """sales AS (SELECT make_date(order_date_key // 10000, (order_date_key // 100) % 100, 1) AS month,
+                  sum(net_amount) AS net FROM fact GROUP BY 1),
+pays AS (SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month, sum(amount) AS amt FROM payments GROUP BY 1)""")
+
+REVENUE_AS_WAS_VS_AS_IS_SQL = _with_fact("""
+SELECT segment, CAST(coalesce(sum(a), 0) AS DECIMAL(28,2)) AS revenue_as_was,
+       CAST(coalesce(sum(b), 0) AS DECIMAL(28,2)) AS revenue_as_is
+FROM (SELECT was AS segment, net_amount AS a, NULL AS b FROM lines
+      UNION ALL SELECT now AS segment, NULL AS a, net_amount AS b FROM lines)
+GROUP BY segment
+""", """m AS (SELECT d.customer_key, d.segment AS was, c.segment AS now
+         FROM dim d JOIN dim c ON c.customer_id = d.customer_id AND c.valid_to IS NULL),
+lines AS (SELECT m.was, m.now, f.net_amount FROM fact f JOIN m ON m.customer_key = f.customer_key
+          WHERE f.net_amount IS NOT NULL)""")
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH am AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM shop_orders),
+co AS (SELECT customer_id, min(month) AS cohort_month FROM am GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM co GROUP BY cohort_month),
+act AS (SELECT co.cohort_month, CAST(datediff('month', co.cohort_month, am.month) AS INTEGER) AS month_offset,
+               count(*) AS active
+        FROM am JOIN co USING (customer_id) GROUP BY ALL),
+grid AS (SELECT cohort_month, cohort_size, CAST(g AS INTEGER) AS month_offset
+         FROM sizes, generate_series(0, datediff('month', cohort_month, DATE '2024-12-01')) t(g))
+SELECT g.cohort_month, g.month_offset, g.cohort_size, coalesce(a.active, 0) AS active,
+       CAST(coalesce(a.active, 0) AS DOUBLE) / g.cohort_size AS retention
+FROM grid g LEFT JOIN act a USING (cohort_month, month_offset)
+"""
+
+VIEWS_VS_SALES_BY_PRODUCT_SQL = _with_fact("""
+SELECT coalesce(v.product_id, s.product_id) AS product_id, coalesce(v.views, 0) AS views,
+       coalesce(v.sessions, 0) AS sessions, CAST(coalesce(s.units_sold, 0) AS BIGINT) AS units_sold,
+       coalesce(s.orders, 0) AS orders
+FROM v FULL OUTER JOIN s ON v.product_id = s.product_id
+""", """v AS (SELECT product_id, count(DISTINCT view_id) AS views, count(DISTINCT session_id) AS sessions
+         FROM page_views WHERE product_id IS NOT NULL GROUP BY product_id),
+s AS (SELECT p.product_id, sum(f.quantity) AS units_sold, count(DISTINCT f.order_id) AS orders
+      FROM fact f JOIN products p ON md5(CAST(p.product_id AS VARCHAR)) = f.product_key GROUP BY p.product_id)""")

@@ -59,3 +59,44 @@ def vault_sat_customer(spark: SparkSession, source_dir: str, out_dir: str | None
     ex = read_source(spark, source_dir, "customer_extracts")
     rows = satellite_rows(ex, existing, "customer_id", "extracted_at", CUSTOMER_ATTRS, "hub_customer_key")
     return _append(spark, rows, path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the source tables) for tests of the vault loads
+# ---------------------------------------------------------------------------
+
+VAULT_HUB_CUSTOMER_SQL = """
+SELECT md5(CAST(customer_id AS VARCHAR)) AS hub_customer_key, customer_id, min(extracted_at) AS load_date,
+       'customer_extracts' AS record_source
+FROM customer_extracts GROUP BY customer_id
+"""
+
+VAULT_LINK_ORDER_CUSTOMER_SQL = """
+WITH pairs AS (
+  SELECT order_id, customer_id, TIMESTAMP '2025-01-01 00:00:00' AS load_date, 'shop_orders' AS record_source,
+         0 AS prio FROM shop_orders
+  UNION ALL
+  SELECT order_id, customer_id, captured_at, 'order_changes', 1 FROM order_changes WHERE op IN ('I', 'U')
+), firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, customer_id ORDER BY prio, load_date) AS rn
+                 FROM pairs) WHERE rn = 1
+)
+SELECT md5(CAST(order_id AS VARCHAR) || '|' || CAST(customer_id AS VARCHAR)) AS link_key, order_id, customer_id,
+       md5(CAST(order_id AS VARCHAR)) AS hub_order_key, md5(CAST(customer_id AS VARCHAR)) AS hub_customer_key,
+       load_date, record_source
+FROM firsts
+"""
+
+VAULT_SAT_CUSTOMER_SQL = """
+WITH r AS (
+  SELECT DISTINCT customer_id, extracted_at, first_name, last_name, email, city, country, segment,
+         md5(concat_ws('|', coalesce(first_name, ''), coalesce(last_name, ''), coalesce(email, ''),
+                       coalesce(city, ''), coalesce(country, ''), coalesce(segment, ''))) AS hash_diff
+  FROM customer_extracts
+), m AS (
+  SELECT *, lag(hash_diff) OVER (PARTITION BY customer_id ORDER BY extracted_at) AS prev FROM r
+)
+SELECT md5(CAST(customer_id AS VARCHAR)) AS hub_customer_key, customer_id, extracted_at AS load_date, hash_diff,
+       first_name, last_name, email, city, country, segment
+FROM m WHERE prev IS NULL OR prev <> hash_diff
+"""

@@ -369,6 +369,12 @@ class Warehouse:
 # Reference SQL (DuckDB over the source tables) for tests of the models
 # ---------------------------------------------------------------------------
 
+def customer_history_sql(runs_filter: str = "TRUE") -> str:
+    """Type 2 customer history SQL from the extract runs passing ``runs_filter``."""
+    return CUSTOMER_HISTORY_SQL.replace("FROM (SELECT DISTINCT * FROM customer_extracts)",
+                                        f"FROM (SELECT DISTINCT * FROM customer_extracts WHERE {runs_filter})")
+
+
 #: Type 2 customer history from all extract runs: a version opens whenever the
 #: tracked values differ from the customer's previous present row.
 CUSTOMER_HISTORY_SQL = """
@@ -446,3 +452,81 @@ SELECT CAST(d AS DATE) AS date_day, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS da
        dayname(d) AS day_name, isodow(d) >= 6 AS is_weekend
 FROM range(DATE '2023-01-01', DATE '2025-04-02', INTERVAL 1 DAY) t(d)
 """
+
+
+def version_lookup_sql(events: str, event_id: str, day_expr: str) -> str:
+    """SQL giving ``event_id`` and ``customer_key`` for each event of ``events``.
+
+    Among the customer's versions those in range on ``day_expr`` come first,
+    then the earliest start; events without versions get no row.
+    """
+    return f"""
+SELECT e.{event_id},
+       arg_min(d.customer_key,
+               (NOT (CAST(d.valid_from AS DATE) <= {day_expr}
+                     AND (d.valid_to IS NULL OR {day_expr} < CAST(d.valid_to AS DATE))),
+                d.valid_from)) AS customer_key
+FROM ({events}) e JOIN ({DIM_CUSTOMERS_SQL}) d ON d.customer_id = e.customer_id
+GROUP BY e.{event_id}
+"""
+
+
+_LATEST_EXTRACT = """(SELECT DISTINCT * FROM customer_extracts
+  WHERE extracted_at = (SELECT max(extracted_at) FROM customer_extracts))"""
+
+STG_CUSTOMERS_SQL = f"""
+SELECT customer_id, first_name, last_name, first_name || ' ' || last_name AS full_name, lower(email) AS email,
+       city, country, segment, created_at, updated_at
+FROM {_LATEST_EXTRACT}
+"""
+
+STG_PRODUCTS_SQL = """
+SELECT product_id, sku, product_name, category, coalesce(subcategory, 'Uncategorized') AS subcategory,
+       unit_cost, unit_price, CAST(unit_price - unit_cost AS DECIMAL(18,2)) AS unit_margin, is_active,
+       created_at, updated_at
+FROM products
+"""
+
+STG_EMPLOYEES_SQL = """
+SELECT employee_id, first_name, last_name, first_name || ' ' || last_name AS full_name, role, region FROM employees
+"""
+
+STG_ORDERS_SQL = """
+SELECT order_id, customer_id, employee_id, order_status, channel, order_date, ship_date,
+       CAST(ship_date - order_date AS INTEGER) AS days_to_ship, created_at, updated_at
+FROM shop_orders
+"""
+
+STG_ORDER_ITEMS_SQL = """
+SELECT order_item_id, order_id, product_id, quantity, unit_price, discount_pct,
+       CAST(round(CAST(quantity AS DECIMAL(10,0)) * unit_price * (100 - discount_pct) * 0.01, 2) AS DECIMAL(18,2))
+         AS net_amount
+FROM order_lines
+"""
+
+STG_PAYMENTS_SQL = "SELECT payment_id, order_id, payment_method, amount, paid_at FROM payments"
+
+ORDERS_ENRICHED_SQL = """
+SELECT o.order_id, o.customer_id, o.employee_id, e.region AS employee_region, o.order_status, o.channel,
+       o.order_date, o.ship_date, CAST(o.ship_date - o.order_date AS INTEGER) AS days_to_ship,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(18,2)) AS amount_paid, p.last_paid_at, o.updated_at
+FROM shop_orders o
+LEFT JOIN employees e ON e.employee_id = o.employee_id
+LEFT JOIN (SELECT order_id, sum(amount) AS paid, max(paid_at) AS last_paid_at FROM payments GROUP BY order_id) p
+       ON p.order_id = o.order_id
+"""
+
+DIM_PRODUCTS_SQL = """
+SELECT md5(CAST(product_id AS VARCHAR)) AS product_key, product_id, sku, product_name, category,
+       coalesce(subcategory, 'Uncategorized') AS subcategory, unit_cost, unit_price,
+       CAST(unit_price - unit_cost AS DECIMAL(18,2)) AS unit_margin, is_active
+FROM products
+"""
+
+DIM_EMPLOYEES_SQL = """
+SELECT md5(CAST(employee_id AS VARCHAR)) AS employee_key, employee_id, first_name || ' ' || last_name AS full_name,
+       role, region
+FROM employees
+"""
+
+COUNTRY_REGIONS_SQL = "SELECT country, region FROM country_regions"

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from starmart.functions.dates import date_key
 from starmart.operators.loading import apply_cdc, cdc_current, latest_per_key
 from starmart.plans.order_loads import ORDERS_OUT, cdc_state
-from starmart.plans.warehouse import Warehouse, resolve_customer_versions
+from starmart.plans.warehouse import Warehouse, resolve_customer_versions, version_lookup_sql
 from starmart.session import run_dir
 from starmart.sources.schemas import ORDER_COLUMNS, SCHEMAS
 from starmart.sources.tables import read_source
@@ -96,3 +96,20 @@ def stream_order_cdc(spark: SparkSession, source_dir: str, state_dir: str | None
     events = read_batches(spark, f"{state_dir}/changes", schema)
     state = apply_cdc(base, events, "order_id", "seq", "op")
     return cdc_current(state).select(*ORDERS_OUT)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB over the source tables): each stream equals a batch
+# ---------------------------------------------------------------------------
+
+STREAM_PAGE_VIEW_FACT_SQL = """
+SELECT DISTINCT view_id, viewed_at, CAST(strftime(viewed_at, '%Y%m%d') AS INTEGER) AS view_date_key,
+       customer_id, product_id, session_id, channel
+FROM page_views
+"""
+
+STREAM_VIEW_CUSTOMER_VERSION_SQL = f"""
+WITH pv AS (SELECT DISTINCT view_id, viewed_at, customer_id FROM page_views),
+v AS ({version_lookup_sql("SELECT * FROM pv", "view_id", "CAST(e.viewed_at AS DATE)")})
+SELECT pv.view_id, pv.viewed_at, pv.customer_id, v.customer_key FROM pv LEFT JOIN v ON v.view_id = pv.view_id
+"""
