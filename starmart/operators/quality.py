@@ -2,13 +2,11 @@
 
 A row-level check returns the violating rows (no rows means pass).  A
 :class:`Check` names one check on one model; :func:`check_suite` counts the
-failures of many checks with as few passes over the data as possible:
-
-* every row predicate of one model is counted in a single aggregation
-  (``count_if`` per check);
-* all uniqueness checks share one aggregation over (check, value);
-* all relationship checks share one anti join over (check, value);
-* custom checks (a function returning violating rows) are counted alone.
+failures of many checks in one pass per model: every row emits tagged
+entries (its checked key values, and one entry per predicate it violates)
+and a single aggregation over (check, value) counts uniqueness, orphans and
+violations together.  Custom checks (a function returning violating rows)
+are counted alone.
 
 NULL passes every check except ``not_null``; matching is exact.
 """
@@ -220,48 +218,41 @@ def check_suite(spark: SparkSession, models: Mapping[str, DataFrame], checks: Se
     """Failure count per check: ``check_name``, ``failures`` (0 when it passes).
 
     Uniqueness failures count distinct repeated values; all other kinds count
-    violating rows.  Uniqueness and relationship checks share a single
-    aggregation over (check, value): child values, parent values and
-    candidate keys are tagged and counted together, so a value held by many
-    rows is combined on the map side before the shuffle and no anti join is
-    needed.  With ``count_rows_of`` the result also holds a ``__rows__`` row
-    with that model's row count, computed in the same job.
+    violating rows.  Every model is scanned once for all the checks that read
+    it: each row emits tagged entries (the checked key values, and one entry
+    per row predicate it violates), and a single aggregation over
+    (check, value) counts them.  The aggregation combines on the map side, so
+    a value held by many rows or a check violated by many rows is reduced
+    before the shuffle, and no join is needed for relationships.  Custom
+    checks run as their own queries.  With ``count_rows_of`` the result also
+    holds a ``__rows__`` row with that model's row count.
     """
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[Check]] = {}
-    for c in checks:
-        if c.kind in ROW_KINDS:
-            by_model.setdefault(c.model, []).append(c)
-    if count_rows_of is not None:
-        by_model.setdefault(count_rows_of, [])
-    for model, cs in by_model.items():
-        aggs = [F.count_if(c.violation()).alias(f"c{i}") for i, c in enumerate(cs)]
-        names = [c.name for c in cs]
-        if model == count_rows_of:
-            aggs.append(F.count(F.lit(1)).alias(f"c{len(cs)}"))
-            names.append("__rows__")
-        counts = models[model].agg(*aggs)
-        parts.append(counts.select(F.explode(F.array(*[
-            F.struct(F.lit(n).alias("check_name"), F.col(f"c{i}").alias("failures"))
-            for i, n in enumerate(names)])).alias("r")).select("r.*"))
-
-    def tagged(df: DataFrame, name: str, col: str, role: str) -> DataFrame:
-        return df.select(F.lit(name).alias("check_name"), F.col(col).cast("string").alias("v"),
-                         F.lit(role).alias("role")).where(F.col("v").isNotNull())
-
-    keyed = []
+    tags: dict[str, list[tuple[str, Column, str]]] = {}
     for c in checks:
         if c.kind == "unique":
-            keyed.append(tagged(models[c.model], c.name, c.column, "u"))
+            tags.setdefault(c.model, []).append((c.name, F.col(c.column).cast("string"), "u"))
         elif c.kind == "relationships":
-            keyed.append(tagged(models[c.model], c.name, c.column, "c"))
-            keyed.append(tagged(models[c.parent[0]], c.name, c.parent[1], "p"))
-    if keyed:
-        per_value = (reduce(DataFrame.unionByName, keyed).groupBy("check_name", "v")
-                     .agg(F.count_if(F.col("role") == "u").alias("u"),
-                          F.count_if(F.col("role") == "c").alias("c"),
-                          F.count_if(F.col("role") == "p").alias("p")))
-        bad = F.when(F.col("u") > 1, F.lit(1)).when((F.col("c") > 0) & (F.col("p") == 0), F.col("c")).otherwise(0)
+            tags.setdefault(c.model, []).append((c.name, F.col(c.column).cast("string"), "c"))
+            tags.setdefault(c.parent[0], []).append((c.name, F.col(c.parent[1]).cast("string"), "p"))
+        elif c.kind in ROW_KINDS:
+            tags.setdefault(c.model, []).append((c.name, F.when(c.violation(), F.lit("")), "r"))
+    if count_rows_of is not None:
+        tags.setdefault(count_rows_of, []).append(("__rows__", F.lit(""), "r"))
+
+    parts: list[DataFrame] = []
+    streams = []
+    for model, entries in tags.items():
+        values = F.array(*[F.struct(F.lit(n).alias("check_name"), v.alias("v"), F.lit(role).alias("role"))
+                           for n, v, role in entries])
+        streams.append(models[model].select(F.explode(values).alias("t")).select("t.*")
+                       .where(F.col("v").isNotNull()))
+    if streams:
+        per_value = (reduce(DataFrame.unionByName, streams).groupBy("check_name", "v")
+                     .agg(*[F.count_if(F.col("role") == r).alias(r) for r in ("u", "c", "p", "r")]))
+        bad = (F.when(F.col("r") > 0, F.col("r"))
+               .when(F.col("u") > 1, F.lit(1))
+               .when((F.col("c") > 0) & (F.col("p") == 0), F.col("c"))
+               .otherwise(F.lit(0)))
         parts.append(per_value.groupBy("check_name").agg(F.sum(bad).alias("failures")))
 
     for c in checks:

@@ -82,11 +82,16 @@ def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None
                  sort_within: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df``.
 
-    With ``partition_by`` the table is laid out in folders by those columns,
-    and each task sorts its rows by them first so that it writes one file per
-    partition value instead of one per row group boundary.
+    With ``partition_by`` the table is laid out in folders by those columns.
+    Rows are first rebalanced on the partition columns: adaptive execution
+    then sizes the write tasks (coalescing small ones, splitting a hot
+    partition value across several), so each task writes few, well-sized
+    files.  Each task sorts its rows by the partition columns so that it
+    writes one file per value it holds.
     """
     out = df
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     keys = list(sort_within or partition_by or [])
     if keys:
         out = out.sortWithinPartitions(*keys)
