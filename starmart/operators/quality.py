@@ -214,7 +214,7 @@ ROW_KINDS = {"not_null", "accepted_values", "not_negative", "row"}
 
 
 def check_suite(spark: SparkSession, models: Mapping[str, DataFrame], checks: Sequence[Check],
-                count_rows_of: str | None = None) -> DataFrame:
+                count_rows_of: str | Sequence[str] | None = None) -> DataFrame:
     """Failure count per check: ``check_name``, ``failures`` (0 when it passes).
 
     Uniqueness failures count distinct repeated values; all other kinds count
@@ -224,9 +224,11 @@ def check_suite(spark: SparkSession, models: Mapping[str, DataFrame], checks: Se
     (check, value) counts them.  The aggregation combines on the map side, so
     a value held by many rows or a check violated by many rows is reduced
     before the shuffle, and no join is needed for relationships.  Custom
-    checks run as their own queries.  With ``count_rows_of`` the result also
-    holds a ``__rows__`` row with that model's row count.
+    checks run as their own queries.  With ``count_rows_of`` (a model name or
+    a list of them) the result also holds a ``__rows__.<model>`` row with each
+    model's row count.
     """
+    counted = [count_rows_of] if isinstance(count_rows_of, str) else list(count_rows_of or [])
     tags: dict[str, list[tuple[str, Column, str]]] = {}
     for c in checks:
         if c.kind == "unique":
@@ -236,8 +238,8 @@ def check_suite(spark: SparkSession, models: Mapping[str, DataFrame], checks: Se
             tags.setdefault(c.parent[0], []).append((c.name, F.col(c.parent[1]).cast("string"), "p"))
         elif c.kind in ROW_KINDS:
             tags.setdefault(c.model, []).append((c.name, F.when(c.violation(), F.lit("")), "r"))
-    if count_rows_of is not None:
-        tags.setdefault(count_rows_of, []).append(("__rows__", F.lit(""), "r"))
+    for model in counted:
+        tags.setdefault(model, []).append((f"__rows__.{model}", F.lit(""), "r"))
 
     parts: list[DataFrame] = []
     streams = []
@@ -260,8 +262,8 @@ def check_suite(spark: SparkSession, models: Mapping[str, DataFrame], checks: Se
             parts.append(c.fn(models).agg(F.count(F.lit(1)).alias("failures"))
                          .select(F.lit(c.name).alias("check_name"), "failures"))
 
-    names_df = spark.createDataFrame([(c.name,) for c in checks] +
-                                     ([("__rows__",)] if count_rows_of is not None else []), "check_name string")
+    names_df = spark.createDataFrame([(c.name,) for c in checks] + [(f"__rows__.{m}",) for m in counted],
+                                     "check_name string")
     if not parts:
         return names_df.select("check_name", F.lit(0).cast("bigint").alias("failures"))
     totals = reduce(DataFrame.unionByName, parts).groupBy("check_name").agg(F.sum("failures").alias("failures"))

@@ -14,7 +14,8 @@ latest extract run to the prior stored history.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
@@ -74,8 +75,16 @@ def published(spark: SparkSession, out_dir: str, model: str) -> DataFrame | None
     return spark.read.parquet(last[0]["path"]) if last else None
 
 
+def dependency_waves(models: Sequence[Model]) -> list[list[Model]]:
+    """Models grouped by depth: a wave only reads models of earlier waves."""
+    depth: dict[str, int] = {}
+    for m in models:
+        depth[m.name] = 1 + max((depth[d] for d in m.deps), default=-1)
+    return [[m for m in models if depth[m.name] == k] for k in range(max(depth.values()) + 1)]
+
+
 def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: date = wm.AS_OF,
-                    prior_snapshot: DataFrame | None = None) -> DataFrame:
+                    prior_snapshot: DataFrame | None = None, max_parallel: int = 4) -> DataFrame:
     """Build, check and publish every model; returns one status row per model.
 
     ``prior_snapshot`` is the stored customer history before the latest
@@ -105,32 +114,47 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
                              CUSTOMER_CARRIED, latest_valid_from=newest).select(*SNAPSHOT_COLUMNS)
 
     checks = warehouse_checks()
+    models = mart_models(wh, snapshot)
     built: dict[str, DataFrame] = {}
     status: dict[str, str] = {}
-    rows = []
+    result: dict[str, tuple] = {}
     log_rows = []
-    for model in mart_models(wh, snapshot):
-        if any(status.get(d) != "published" for d in model.deps):
-            status[model.name] = "skipped"
-            rows.append((model.name, "skipped", None, None))
-            continue
+
+    def write(model: Model) -> tuple[str, str]:
         path = f"{out_dir}/{model.name}/build={build_id}"
         model.build(built).write.mode("overwrite").parquet(path)
-        built[model.name] = spark.read.parquet(path)
-        mine = [c for c in checks if c.model == model.name]
+        return model.name, path
+
+    for wave in dependency_waves(models):
+        ready = []
+        for model in wave:
+            if any(status.get(d) != "published" for d in model.deps):
+                status[model.name] = "skipped"
+                result[model.name] = (model.name, "skipped", None, None)
+            else:
+                ready.append(model)
+        if not ready:
+            continue
+        # Models of one wave are independent: their writes run as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+            paths = dict(pool.map(write, ready))
+        for name, path in paths.items():
+            built[name] = spark.read.parquet(path)
+        names = [m.name for m in ready]
         inputs = dict(built)
         inputs.setdefault("payments", wh.source("payments"))
         inputs.setdefault("shop_orders", wh.source("shop_orders"))
-        # The checks and the row count run as one job over the stored candidate.
-        result = {r["check_name"]: r["failures"]
-                  for r in check_suite(spark, inputs, mine, count_rows_of=model.name).collect()}
-        row_count = result.pop("__rows__")
-        failed = sum(1 for v in result.values() if v > 0)
-        state = "published" if failed == 0 else "failed"
-        status[model.name] = state
-        rows.append((model.name, state, row_count, failed))
-        if state == "published":
-            log_rows.append((model.name, path))
+        # The wave's checks and row counts run as one job over the stored candidates.
+        counts = {r["check_name"]: r["failures"] for r in check_suite(
+            spark, inputs, [c for c in checks if c.model in names], count_rows_of=names).collect()}
+        for name in names:
+            failed = sum(1 for c in checks if c.model == name and counts[c.name] > 0)
+            state = "published" if failed == 0 else "failed"
+            status[name] = state
+            result[name] = (name, state, counts[f"__rows__.{name}"], failed)
+            if state == "published":
+                log_rows.append((name, paths[name]))
+    rows = [result[m.name] for m in models]
     if log_rows:
         (spark.createDataFrame(log_rows, "model string, path string")
          .withColumn("published_at", F.current_timestamp())
