@@ -178,6 +178,12 @@ def dim_employees(stg: DataFrame) -> DataFrame:
                       "full_name", "role", "region")
 
 
+def date_spine(spark: SparkSession, first: date, last: date, col: str = "date_day") -> DataFrame:
+    """One row per day from ``first`` to ``last`` inclusive, generated in parallel."""
+    n = max((last - first).days + 1, 0)
+    return spark.range(n).select(F.date_add(date_literal(first), F.col("id").cast("int")).alias(col))
+
+
 def calendar_bounds(start: date = CALENDAR_START, as_of: date = AS_OF,
                     horizon_days: int = HORIZON_DAYS) -> tuple[date, date]:
     """First and last day (inclusive) of the calendar."""
@@ -193,8 +199,7 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START, as_of: date = AS
     by the parameters, so the calendar is safe to broadcast.
     """
     first, last = calendar_bounds(start, as_of, horizon_days)
-    n = (last - first).days + 1
-    days = spark.range(n).select(F.date_add(date_literal(first), F.col("id").cast("int")).alias("date_day"))
+    days = date_spine(spark, first, last)
     d = F.col("date_day")
     return days.select(
         "date_day", date_key(d).alias("date_key"), F.year(d).alias("year"),
