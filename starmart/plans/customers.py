@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.operators.history import (as_of, run_snapshots, scd0_first_seen, scd2_from_changes,
                                         scd3_previous, scd4_split, scd6_with_current, timeline,
                                         version_changes)
+from starmart.functions.dates import ntz_literal
 from starmart.operators.loading import changed_keys, rekey_facts
 from starmart.plans.warehouse import (CUSTOMER_CARRIED, CUSTOMER_HISTORY_SQL, CUSTOMER_TRACKED,
                                       DIM_CUSTOMERS_SQL, FACT_COLUMNS, FACT_ORDERS_SQL,
@@ -123,8 +124,9 @@ def rekey_fact_after_snapshot(spark: SparkSession, source_dir: str, out_dir: str
     """Re-resolve stored fact lines whose customer version changes after a new snapshot run.
 
     The fact is first stored as built on the history of all runs but the last
-    (partitioned by order month).  After the last run, customer keys are
-    resolved again per order, the changed orders' lines are listed, and only
+    (partitioned by order month).  After the last run, only the orders of
+    customers who gained a version in that run are resolved again (a semi
+    join on those customers), the changed orders' lines are listed, and only
     the months holding them are rewritten, with the new keys.  Returns the
     changed lines with their old and new keys.
     """
@@ -142,7 +144,11 @@ def rekey_fact_after_snapshot(spark: SparkSession, source_dir: str, out_dir: str
         stored = wh.fact_orders(customers=False)
     full_refresh(stored.withColumn("order_month", month), fact_path, ["order_month"])
 
-    orders = wh.source("shop_orders").select("order_id", "customer_id", "order_date")
+    # Only customers with a version opened by the last run can change key.
+    touched = (wh.dim_customers.where(F.col("valid_from") == ntz_literal(runs[-1]))
+               .select("customer_id").distinct())
+    orders = (wh.source("shop_orders").select("order_id", "customer_id", "order_date")
+              .join(touched, "customer_id", "left_semi"))
     new_keys = resolve_customer_versions(orders, wh.dim_customers, "order_date")
     if old_dim is not None:
         old_keys = resolve_customer_versions(orders, old_dim, "order_date")
