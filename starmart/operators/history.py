@@ -143,18 +143,19 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
     if version:
         history = spark.read.parquet(f"{state_dir}/v{version}").select(*cols)
     else:
-        schema = extracts.select(key, *carry_cols, *check_cols,
-                                 F.col(run_col).alias(VF), F.col(run_col).alias(VT)).schema
-        history = spark.createDataFrame([], schema)
+        # An empty history with the extract's column types, planned without data.
+        history = extracts.select(key, *carry_cols, *check_cols, F.col(run_col).alias(VF),
+                                  F.col(run_col).alias(VT)).where(F.lit(False))
     latest = applied[-1] if applied else None
     for run in runs:
         if latest is not None and run <= latest:
             continue
         if until is not None and run > until:
             break
-        # Every stored valid_from is at or before the last applied run.
+        # Every stored valid_from is at or before the last applied run, and
+        # an empty history has none.
         nxt = scd2_snapshot(history, extracts.where(F.col(run_col) == ntz_literal(run)), key,
-                            check_cols, run, carry_cols, latest_valid_from=latest)
+                            check_cols, run, carry_cols, latest_valid_from=latest or datetime.min)
         version += 1
         path = f"{state_dir}/v{version}"
         nxt.write.mode("overwrite").parquet(path)
