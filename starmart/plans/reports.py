@@ -561,3 +561,70 @@ FROM v FULL OUTER JOIN s ON v.product_id = s.product_id
          FROM page_views WHERE product_id IS NOT NULL GROUP BY product_id),
 s AS (SELECT p.product_id, sum(f.quantity) AS units_sold, count(DISTINCT f.order_id) AS orders
       FROM fact f JOIN products p ON md5(CAST(p.product_id AS VARCHAR)) = f.product_key GROUP BY p.product_id)""")
+
+
+def change_capture_lag(spark: SparkSession, source_dir: str, late_after_hours: float = 1.0) -> DataFrame:
+    """Daily health of the order change feed, by capture day.
+
+    ``events`` counts delivered rows and ``distinct_events`` distinct
+    sequence numbers, so ``repeated_events`` are redeliveries; ``late_events``
+    counts distinct events captured more than ``late_after_hours`` after their
+    commit (``updated_at``), and ``max_lag_hours`` is the longest such delay.
+    A feed whose late or repeated counts jump needs a longer look-back in the
+    incremental loads.
+    """
+    from starmart.functions.dates import hours_between
+    ch = read_source(spark, source_dir, "order_changes")
+    lag = hours_between("updated_at", "captured_at")
+    per_event = (ch.groupBy(F.to_date("captured_at").alias("capture_date"), "seq")
+                 .agg(F.count(F.lit(1)).alias("n"), F.max(lag).alias("lag")))
+    return per_event.groupBy("capture_date").agg(
+        F.sum("n").cast("bigint").alias("events"), F.count(F.lit(1)).alias("distinct_events"),
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_events"),
+        F.count_if(F.col("lag") > late_after_hours).alias("late_events"),
+        F.max("lag").alias("max_lag_hours"))
+
+
+CHANGE_CAPTURE_LAG_SQL = """
+WITH e AS (
+  SELECT CAST(captured_at AS DATE) AS capture_date, seq, count(*) AS n,
+         max((epoch_us(captured_at) - epoch_us(updated_at)) / 3600000000.0) AS lag
+  FROM order_changes GROUP BY ALL
+)
+SELECT capture_date, CAST(sum(n) AS BIGINT) AS events, count(*) AS distinct_events,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_events, count(*) FILTER (WHERE lag > 1.0) AS late_events,
+       max(lag) AS max_lag_hours
+FROM e GROUP BY capture_date
+"""
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per durable customer id: first and last order, orders and net revenue, with today's segment and region.
+
+    Fact lines are rolled up per order, then per customer (both partial
+    aggregations); the customer's open dimension version supplies the current
+    segment and region (NULL for customers without versions).
+    """
+    wh = Warehouse(spark, source_dir)
+    fact = wh.fact_orders(customers=False, employees=False, payments=False,
+                          extra_cols=("customer_id", "order_date"))
+    per_order = fact.groupBy("customer_id", "order_id").agg(F.first("order_date").alias("d"),
+                                                            F.sum("net_amount").alias("net"))
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.min("d").alias("first_order_date"), F.max("d").alias("last_order_date"),
+        F.count(F.lit(1)).alias("orders"), F.sum("net").cast(AGG_MONEY).alias("net_revenue"))
+    current = wh.dim_customers.where(F.col("valid_to").isNull()).select(
+        "customer_id", F.col("segment").alias("current_segment"), F.col("region").alias("current_region"))
+    return per_customer.join(current, "customer_id", "left").select(
+        "customer_id", "first_order_date", "last_order_date", "orders", "net_revenue",
+        "current_segment", "current_region")
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = _with_fact("""
+SELECT c.customer_id, c.first_order_date, c.last_order_date, c.orders, c.net_revenue,
+       d.segment AS current_segment, d.region AS current_region
+FROM (SELECT o.customer_id, min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date,
+             count(DISTINCT f.order_id) AS orders, CAST(sum(f.net_amount) AS DECIMAL(28,2)) AS net_revenue
+      FROM fact f JOIN shop_orders o ON o.order_id = f.order_id GROUP BY o.customer_id) c
+LEFT JOIN dim d ON d.customer_id = c.customer_id AND d.valid_to IS NULL
+""")
