@@ -345,7 +345,7 @@ def quarantine_source_rows(spark: SparkSession, source_dir: str, out_dir: str |
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the source tables) for tests of the checks
+# Independent SQL (DuckDB over the source tables) for tests of the checks
 # ---------------------------------------------------------------------------
 
 NOT_NEGATIVE_CHECK_SQL = f"""

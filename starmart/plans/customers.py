@@ -174,7 +174,7 @@ def stored_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the source tables) for tests of the history jobs
+# Independent SQL (DuckDB over the source tables) for tests of the history jobs
 # ---------------------------------------------------------------------------
 
 CUSTOMERS_AS_OF_SQL = f"""

@@ -144,7 +144,7 @@ def not_null_violations(df: DataFrame, cols: list[str]) -> DataFrame:
     return out
 
 
-#: Reference SQL (DuckDB) for the landing job: every table's rows and declared columns.
+#: Independent SQL (DuckDB) for the landing job: every table's rows and declared columns.
 INGEST_SOURCES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({len(schema.fields)} AS INTEGER) AS column_count "
     f"FROM {name}" for name, schema in SCHEMAS.items())

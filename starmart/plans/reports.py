@@ -443,11 +443,11 @@ FROM shop_orders ORDER BY draw, order_id LIMIT 100
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the source tables) for tests of the reports
+# Independent SQL (DuckDB over the source tables) for tests of the reports
 # ---------------------------------------------------------------------------
 
 def _with_fact(select: str, ctes: str = "") -> str:
-    """``select`` over the reference fact (``fact``), calendar (``cal``) and ``ctes``."""
+    """``select`` over the SQL fact (``fact``), calendar (``cal``) and ``ctes``."""
     from starmart.plans.warehouse import DIM_CUSTOMERS_SQL, DIM_DATE_SQL, FACT_ORDERS_SQL
     extra = f", {ctes}" if ctes else ""
     return (f"WITH fact AS ({FACT_ORDERS_SQL}), cal AS ({DIM_DATE_SQL}), "

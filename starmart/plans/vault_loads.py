@@ -62,7 +62,7 @@ def vault_sat_customer(spark: SparkSession, source_dir: str, out_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the source tables) for tests of the vault loads
+# Independent SQL (DuckDB over the source tables) for tests of the vault loads
 # ---------------------------------------------------------------------------
 
 VAULT_HUB_CUSTOMER_SQL = """

@@ -371,7 +371,7 @@ class Warehouse:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the source tables) for tests of the models
+# Independent SQL (DuckDB over the source tables) for tests of the models
 # ---------------------------------------------------------------------------
 
 def customer_history_sql(runs_filter: str = "TRUE") -> str:

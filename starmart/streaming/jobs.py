@@ -99,7 +99,7 @@ def stream_order_cdc(spark: SparkSession, source_dir: str, state_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB over the source tables): each stream equals a batch
+# Independent SQL (DuckDB over the source tables): each stream equals a batch
 # ---------------------------------------------------------------------------
 
 STREAM_PAGE_VIEW_FACT_SQL = """

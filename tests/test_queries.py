@@ -98,7 +98,7 @@ def _bag(rows):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, sf001, duck001, name):
+def test_matches_independent_sql(spark, sf001, duck001, name):
     job, sql = ORACLES[name]
     got = _bag(job(spark, sf001).collect())
     want = _bag(duck001.sql(sql).fetchall())
