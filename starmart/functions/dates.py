@@ -2,8 +2,8 @@
 
 ``date_key`` is computed arithmetically (year * 10000 + month * 100 + day),
 which keeps it in generated code and needs no calendar join.  Month and day
-names are the full English names; ``iso_day_of_week`` counts Monday as 1 and
-Sunday as 7.
+names are the full English names (Spark formats dates in the US locale);
+``iso_day_of_week`` counts Monday as 1 and Sunday as 7.
 """
 
 from __future__ import annotations
@@ -11,13 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Full English month names, January first, indexed by month number.
-MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July",
-               "August", "September", "October", "November", "December"]
-#: Full English day names, Monday first, indexed by ISO day of week.
-DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-
-
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -34,8 +27,8 @@ def month_start(c: Column | str) -> Column:
 
 
 def month_name(c: Column | str) -> Column:
-    """Full English month name."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(_c(c)))
+    """Full English month name (``January``)."""
+    return F.date_format(_c(c), "MMMM")
 
 
 def iso_day_of_week(c: Column | str) -> Column:
@@ -44,8 +37,8 @@ def iso_day_of_week(c: Column | str) -> Column:
 
 
 def day_name(c: Column | str) -> Column:
-    """Full English day name."""
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), iso_day_of_week(c))
+    """Full English day name (``Monday``)."""
+    return F.date_format(_c(c), "EEEE")
 
 
 def timestamp_to_text(c: Column | str) -> Column:

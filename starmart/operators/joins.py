@@ -36,17 +36,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
 def lookup_with_default(df: DataFrame, lookup: DataFrame, on: str | Sequence[str],
                         value_col: str, default: str | Column = "Unknown",
                         out_col: str | None = None,
-                        max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                        max_broadcast_rows: int | None = None) -> DataFrame:
     """Enrich ``df`` from a small lookup; misses and NULL keys get ``default``.
 
     The lookup must have one row per key (check it with ``check_unique``).
-    Matching is exact: no trimming, no case folding.
+    Matching is exact: no trimming, no case folding.  By default Spark's own
+    size check decides the join (a lookup read from a small file is
+    broadcast, a large one is shuffled); ``max_broadcast_rows`` forces a
+    broadcast behind a bounded row count instead, for lookups whose size
+    Spark cannot estimate (for example after an aggregation).
     """
     keys = [on] if isinstance(on, str) else list(on)
     out_col = out_col or value_col
     right = lookup.select(*keys, F.col(value_col).alias("__lookup_value"))
+    if max_broadcast_rows is not None:
+        right = bounded_broadcast(right, max_broadcast_rows)
     default_col = default if isinstance(default, Column) else F.lit(default)
-    joined = df.join(bounded_broadcast(right, max_broadcast_rows), keys, "left")
+    joined = df.join(right, keys, "left")
     return joined.withColumn(out_col, F.coalesce("__lookup_value", default_col)).drop("__lookup_value")
 
 
