@@ -45,3 +45,17 @@ def test_flagship_reads_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint,quantity:int,unit_price:decimal(10,2)," \
            "discount_pct:decimal(5,2)>" in text
     assert "ReadSchema: struct<product_id:bigint,category:string>" in text
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf0001):
+    from starmart.plans import reports
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        out = {}
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            fact = Warehouse(spark, sf0001).fact_orders()
+            out[n] = (sorted(fact.collect()), sorted(reports.customer_cohort_retention(spark, sf0001).collect()))
+        assert out["1"] == out["7"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
