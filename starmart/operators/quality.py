@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import hours_between, ntz_literal
 from starmart.operators.joins import anti_join
+from starmart.operators.scans import exclusive_prefix
 
 
 # ---------------------------------------------------------------------------
@@ -73,7 +74,7 @@ def check_dependency(df: DataFrame, lhs: str | Sequence[str], rhs: str | Sequenc
 
 
 def check_history(history: DataFrame, key: str, row_id: str, valid_from: str = "valid_from",
-                  valid_to: str = "valid_to") -> DataFrame:
+                  valid_to: str = "valid_to", blocks: int | None = None) -> DataFrame:
     """Overlaps, gaps, multiple open versions and inverted ranges in a validity history.
 
     Rows are ordered by ``valid_from`` then ``row_id`` within ``key``; a NULL
@@ -82,18 +83,20 @@ def check_history(history: DataFrame, key: str, row_id: str, valid_from: str = "
     ``E`` (or an earlier row is open), ``gap`` when every earlier row is closed
     and it starts after ``E``.  ``multiple_open`` marks every open row of a key
     with two or more, ``inverted`` a row ending at or before its start.
-    Returns ``row_id``, ``key`` and ``issue``; one shuffle by key.
+    Returns ``row_id``, ``key`` and ``issue``.
+
+    The running values over earlier rows come from
+    :func:`starmart.operators.scans.exclusive_prefix`, so a key holding a
+    large share of the rows is split across tasks; open rows per key are a
+    partial aggregation joined back.
     """
-    ordered = Window.partitionBy(key).orderBy(valid_from, row_id)
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(key)
     is_open = F.col(valid_to).isNull()
-    end = F.max(valid_to).over(earlier)
-    earlier_open = F.sum(is_open.cast("int")).over(earlier)
-    earlier_rows = F.count(F.lit(1)).over(earlier)
-    opens = F.sum(is_open.cast("int")).over(whole)
-    marked = history.select(row_id, key, valid_from, valid_to, end.alias("__e"),
-                            earlier_open.alias("__eo"), earlier_rows.alias("__n"), opens.alias("__opens"))
+    scanned = exclusive_prefix(
+        history.select(row_id, key, valid_from, valid_to), key, [valid_from, row_id],
+        {"__e": ("max", F.col(valid_to)), "__eo": ("sum", is_open.cast("long")),
+         "__n": ("sum", F.lit(1).cast("long"))}, blocks)
+    opens = history.groupBy(key).agg(F.sum(is_open.cast("long")).alias("__opens"))
+    marked = scanned.join(opens, key, "left")
     has_earlier = F.col("__n") > 0
     overlap = has_earlier & ((F.col("__eo") > 0) | (F.col(valid_from) < F.col("__e")))
     gap = has_earlier & (F.col("__eo") == 0) & (F.col(valid_from) > F.col("__e"))
@@ -103,7 +106,7 @@ def check_history(history: DataFrame, key: str, row_id: str, valid_from: str = "
         F.when(is_open & (F.col("__opens") >= 2), F.lit("multiple_open")),
         F.when(F.col(valid_to) <= F.col(valid_from), F.lit("inverted")),
     )
-    return (marked.select(row_id, key, F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue")))
+    return marked.select(row_id, key, F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue"))
 
 
 def check_freshness(df: DataFrame, ts: str, as_of, warn_after_hours: float,
