@@ -424,3 +424,41 @@ WITH o AS (
 )
 SELECT * FROM (SELECT * FROM o UNION ALL SELECT * FROM l UNION ALL SELECT * FROM p) WHERE len(failed_rules) > 0
 """
+
+
+def _check_sql(c: Check) -> str:
+    """A plain SQL count of one check's failures over the model views."""
+    m, col = c.model, c.column
+    if c.kind == "unique":
+        return (f"SELECT count(*) FROM (SELECT {col} FROM {m} WHERE {col} IS NOT NULL "
+                f"GROUP BY {col} HAVING count(*) > 1)")
+    if c.kind == "not_null":
+        return f"SELECT count(*) FROM {m} WHERE {col} IS NULL"
+    if c.kind == "accepted_values":
+        values = ", ".join(f"'{v}'" for v in c.values)
+        return f"SELECT count(*) FROM {m} WHERE {col} IS NOT NULL AND {col} NOT IN ({values})"
+    if c.kind == "relationships":
+        pm, pc = c.parent
+        return (f"SELECT count(*) FROM {m} c WHERE c.{col} IS NOT NULL "
+                f"AND NOT EXISTS (SELECT 1 FROM {pm} p WHERE p.{pc} = c.{col})")
+    if c.kind == "not_negative":
+        return f"SELECT count(*) FROM {m} WHERE {col} < 0"
+    return f"SELECT count(*) FROM ({RECONCILE_PAYMENTS_SQL})"
+
+
+def _run_data_tests_sql() -> str:
+    from starmart.plans import warehouse as w
+    models = {"stg_customers": w.STG_CUSTOMERS_SQL, "stg_products": w.STG_PRODUCTS_SQL,
+              "stg_employees": w.STG_EMPLOYEES_SQL, "stg_orders": w.STG_ORDERS_SQL,
+              "stg_order_items": w.STG_ORDER_ITEMS_SQL, "stg_payments": w.STG_PAYMENTS_SQL,
+              "dim_customers": w.DIM_CUSTOMERS_SQL, "dim_products": w.DIM_PRODUCTS_SQL,
+              "dim_employees": w.DIM_EMPLOYEES_SQL, "dim_date": w.DIM_DATE_SQL,
+              "fact_orders": w.FACT_ORDERS_SQL}
+    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in models.items())
+    counts = "\nUNION ALL\n".join(f"SELECT '{c.name}' AS check_name, ({_check_sql(c)}) AS failures"
+                                  for c in warehouse_checks())
+    return f"WITH {ctes}\n{counts}"
+
+
+#: The 60 checks as plain SQL, one count per check over SQL versions of the models.
+RUN_DATA_TESTS_SQL = _run_data_tests_sql()

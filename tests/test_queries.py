@@ -58,6 +58,7 @@ ORACLES = {
     "customer_moves": (C.customer_moves, C.CUSTOMER_MOVES_SQL),
     "fact_orders_dual_keys": (C.fact_orders_dual_keys, C.FACT_ORDERS_DUAL_KEYS_SQL),
     "rekey_fact_after_snapshot": (C.rekey_fact_after_snapshot, C.REKEY_FACT_AFTER_SNAPSHOT_SQL),
+    "run_data_tests": (K.run_data_tests, K.RUN_DATA_TESTS_SQL),
     "reconcile_payments": (K.reconcile_payments, K.RECONCILE_PAYMENTS_SQL),
     "reconcile_payments_complete": (K.reconcile_payments_complete, K.RECONCILE_PAYMENTS_COMPLETE_SQL),
     "not_negative_check": (K.not_negative_check, K.NOT_NEGATIVE_CHECK_SQL),
