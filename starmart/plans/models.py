@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.quality import check_not_null, check_unique
+from starmart.operators.quality import check_unique
 from starmart.plans.warehouse import FACT_COLUMNS, Warehouse
 from starmart.session import run_dir
 from starmart.sources.schemas import SCHEMAS
@@ -135,15 +135,6 @@ def ingest_sources(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return out.select("table_name", "row_count", "column_count")
 
 
-def not_null_violations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows with a NULL in any of ``cols``."""
-    out = None
-    for c in cols:
-        part = check_not_null(df, c)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 #: Independent SQL (DuckDB) for the landing job: every table's rows and declared columns.
 INGEST_SOURCES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({len(schema.fields)} AS INTEGER) AS column_count "

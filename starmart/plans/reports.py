@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, month_start
+from starmart.functions.dates import month_start
 from starmart.functions.draws import seeded_draw
 from starmart.functions.money import line_amount_exact
 from starmart.operators.history import scd6_with_current
