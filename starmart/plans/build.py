@@ -40,30 +40,47 @@ class Model:
     build: Callable[[dict[str, DataFrame]], DataFrame]
 
 
+#: The warehouse models in build order, each with the models it reads.
+MODEL_DEPS: dict[str, tuple[str, ...]] = {
+    "country_regions": (),
+    "stg_customers": (),
+    "stg_products": (),
+    "stg_employees": (),
+    "stg_orders": (),
+    "stg_order_items": (),
+    "stg_payments": (),
+    "customer_snapshot": (),
+    "orders_enriched": ("stg_orders", "stg_employees", "stg_payments"),
+    "dim_customers": ("customer_snapshot", "country_regions"),
+    "dim_products": ("stg_products",),
+    "dim_employees": ("stg_employees",),
+    "dim_date": (),
+    "fact_orders": ("stg_order_items", "orders_enriched", "dim_customers", "dim_products", "dim_employees"),
+}
+
+
 def mart_models(wh: Warehouse, snapshot: Callable[[], DataFrame]) -> list[Model]:
     """The warehouse models in dependency order; each builds from its built inputs."""
     src = wh.source
-    return [
-        Model("country_regions", (), lambda m: src("country_regions")),
-        Model("stg_customers", (), lambda m: wm.stg_customers(src("customer_extracts"))),
-        Model("stg_products", (), lambda m: wm.stg_products(src("products"))),
-        Model("stg_employees", (), lambda m: wm.stg_employees(src("employees"))),
-        Model("stg_orders", (), lambda m: wm.stg_orders(src("shop_orders"))),
-        Model("stg_order_items", (), lambda m: wm.stg_order_items(src("order_lines"))),
-        Model("stg_payments", (), lambda m: wm.stg_payments(src("payments"))),
-        Model("customer_snapshot", (), lambda m: snapshot()),
-        Model("orders_enriched", ("stg_orders", "stg_employees", "stg_payments"),
-              lambda m: wm.orders_enriched(m["stg_orders"], m["stg_employees"], m["stg_payments"])),
-        Model("dim_customers", ("customer_snapshot", "country_regions"),
-              lambda m: wm.dim_customers(m["customer_snapshot"], m["country_regions"])),
-        Model("dim_products", ("stg_products",), lambda m: wm.dim_products(m["stg_products"])),
-        Model("dim_employees", ("stg_employees",), lambda m: wm.dim_employees(m["stg_employees"])),
-        Model("dim_date", (), lambda m: wh.dim_date),
-        Model("fact_orders", ("stg_order_items", "orders_enriched", "dim_customers", "dim_products",
-                              "dim_employees"),
-              lambda m: wm.fact_orders(m["stg_order_items"], m["orders_enriched"], m["dim_customers"],
-                                       m["dim_products"], m["dim_employees"])),
-    ]
+    builders = {
+        "country_regions": lambda m: src("country_regions"),
+        "stg_customers": lambda m: wm.stg_customers(src("customer_extracts")),
+        "stg_products": lambda m: wm.stg_products(src("products")),
+        "stg_employees": lambda m: wm.stg_employees(src("employees")),
+        "stg_orders": lambda m: wm.stg_orders(src("shop_orders")),
+        "stg_order_items": lambda m: wm.stg_order_items(src("order_lines")),
+        "stg_payments": lambda m: wm.stg_payments(src("payments")),
+        "customer_snapshot": lambda m: snapshot(),
+        "orders_enriched": lambda m: wm.orders_enriched(m["stg_orders"], m["stg_employees"],
+                                                        m["stg_payments"]),
+        "dim_customers": lambda m: wm.dim_customers(m["customer_snapshot"], m["country_regions"]),
+        "dim_products": lambda m: wm.dim_products(m["stg_products"]),
+        "dim_employees": lambda m: wm.dim_employees(m["stg_employees"]),
+        "dim_date": lambda m: wh.dim_date,
+        "fact_orders": lambda m: wm.fact_orders(m["stg_order_items"], m["orders_enriched"],
+                                                m["dim_customers"], m["dim_products"], m["dim_employees"]),
+    }
+    return [Model(name, deps, builders[name]) for name, deps in MODEL_DEPS.items()]
 
 
 def published(spark: SparkSession, out_dir: str, model: str) -> DataFrame | None:
@@ -166,3 +183,35 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
 def build_mart(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole warehouse build from the raw sources with an explicit as-of date (2025-01-01)."""
     return build_warehouse(spark, source_dir, out_dir or run_dir(spark, "warehouse"), wm.AS_OF)
+
+
+def _build_mart_sql() -> str:
+    from starmart.plans.checks import check_counts_sql, model_ctes_sql
+
+    def published(m: str) -> str:
+        own = f"(SELECT own FROM st WHERE model = '{m}') = 'published'"
+        return "(" + " AND ".join([own] + [published(d) for d in MODEL_DEPS[m]]) + ")"
+
+    rows = "\nUNION ALL\n".join(f"SELECT '{m}' AS model, (SELECT count(*) FROM {m}) AS row_count"
+                                  for m in MODEL_DEPS)
+    out = []
+    for m, deps in MODEL_DEPS.items():
+        skipped = "NOT (" + " AND ".join(published(d) for d in deps) + ")" if deps else "FALSE"
+        out.append(f"SELECT model, CASE WHEN {skipped} THEN 'skipped' ELSE own END AS status, "
+                   f"CASE WHEN {skipped} THEN NULL ELSE row_count END AS row_count, "
+                   f"CASE WHEN {skipped} THEN NULL ELSE CAST(failed AS INTEGER) END AS failed_checks "
+                   f"FROM st WHERE model = '{m}'")
+    return f"""WITH {model_ctes_sql()},
+checks AS ({check_counts_sql()}),
+per_model AS (SELECT split_part(check_name, '.', 1) AS model, count(*) FILTER (WHERE failures > 0) AS failed
+              FROM checks GROUP BY 1),
+counts AS ({rows}),
+st AS (SELECT c.model, c.row_count, coalesce(p.failed, 0) AS failed,
+              CASE WHEN coalesce(p.failed, 0) = 0 THEN 'published' ELSE 'failed' END AS own
+       FROM counts c LEFT JOIN per_model p ON p.model = c.model)
+""" + "\nUNION ALL\n".join(out)
+
+
+#: The whole build's status per model as plain SQL: the checks of each model,
+#: its row count, and skipped when any model it reads is not published.
+BUILD_MART_SQL = _build_mart_sql()

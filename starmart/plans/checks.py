@@ -446,18 +446,27 @@ def _check_sql(c: Check) -> str:
     return f"SELECT count(*) FROM ({RECONCILE_PAYMENTS_SQL})"
 
 
-def _run_data_tests_sql() -> str:
+def model_ctes_sql() -> str:
+    """``WITH`` entries defining every checked model as SQL over the source tables."""
     from starmart.plans import warehouse as w
     models = {"stg_customers": w.STG_CUSTOMERS_SQL, "stg_products": w.STG_PRODUCTS_SQL,
               "stg_employees": w.STG_EMPLOYEES_SQL, "stg_orders": w.STG_ORDERS_SQL,
               "stg_order_items": w.STG_ORDER_ITEMS_SQL, "stg_payments": w.STG_PAYMENTS_SQL,
+              "customer_snapshot": w.CUSTOMER_HISTORY_SQL, "orders_enriched": w.ORDERS_ENRICHED_SQL,
               "dim_customers": w.DIM_CUSTOMERS_SQL, "dim_products": w.DIM_PRODUCTS_SQL,
               "dim_employees": w.DIM_EMPLOYEES_SQL, "dim_date": w.DIM_DATE_SQL,
               "fact_orders": w.FACT_ORDERS_SQL}
-    ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in models.items())
-    counts = "\nUNION ALL\n".join(f"SELECT '{c.name}' AS check_name, ({_check_sql(c)}) AS failures"
+    return ",\n".join(f"{name} AS ({sql})" for name, sql in models.items())
+
+
+def check_counts_sql() -> str:
+    """One row per check (``check_name``, ``failures``), over the model CTEs."""
+    return "\nUNION ALL\n".join(f"SELECT '{c.name}' AS check_name, ({_check_sql(c)}) AS failures"
                                   for c in warehouse_checks())
-    return f"WITH {ctes}\n{counts}"
+
+
+def _run_data_tests_sql() -> str:
+    return f"WITH {model_ctes_sql()}\n{check_counts_sql()}"
 
 
 #: The 60 checks as plain SQL, one count per check over SQL versions of the models.

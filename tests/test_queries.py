@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from starmart.plans import checks, customers, models, order_loads, process_facts, reports, vault_loads
+from starmart.plans import build, checks, customers, models, order_loads, process_facts, reports, vault_loads
 from starmart.plans import warehouse as wm
 from starmart.streaming import jobs as stream_jobs
 
@@ -59,6 +59,7 @@ ORACLES = {
     "fact_orders_dual_keys": (C.fact_orders_dual_keys, C.FACT_ORDERS_DUAL_KEYS_SQL),
     "rekey_fact_after_snapshot": (C.rekey_fact_after_snapshot, C.REKEY_FACT_AFTER_SNAPSHOT_SQL),
     "run_data_tests": (K.run_data_tests, K.RUN_DATA_TESTS_SQL),
+    "build_mart": (build.build_mart, build.BUILD_MART_SQL),
     "reconcile_payments": (K.reconcile_payments, K.RECONCILE_PAYMENTS_SQL),
     "reconcile_payments_complete": (K.reconcile_payments_complete, K.RECONCILE_PAYMENTS_COMPLETE_SQL),
     "not_negative_check": (K.not_negative_check, K.NOT_NEGATIVE_CHECK_SQL),
