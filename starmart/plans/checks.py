@@ -471,3 +471,25 @@ def _run_data_tests_sql() -> str:
 
 #: The 60 checks as plain SQL, one count per check over SQL versions of the models.
 RUN_DATA_TESTS_SQL = _run_data_tests_sql()
+
+
+def _schema_contract_sql() -> str:
+    actual = ("CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' "
+              "WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END")
+    parts = []
+    for t in DATABASE_TABLES:
+        for f in SCHEMAS[t].fields:
+            nn = "TRUE" if f.name in NOT_NULL[t] else "FALSE"
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+                f"'{f.dataType.simpleString()}' AS expected_type, "
+                f"(SELECT {actual} FROM information_schema.columns "
+                f"WHERE table_name = '{t}' AND column_name = '{f.name}') AS actual_type, "
+                f"(SELECT count(*) FILTER (WHERE {f.name} IS NULL) FROM {t}) AS null_rows, {nn} AS nn")
+    rows = "\nUNION ALL\n".join(parts)
+    return (f"SELECT table_name, column_name, expected_type, actual_type, null_rows, "
+            f"coalesce(actual_type = expected_type AND (NOT nn OR null_rows = 0), FALSE) AS ok FROM ({rows})")
+
+
+#: The schema contract report as plain SQL over the catalog and the tables.
+ENFORCE_SCHEMA_CONTRACT_SQL = _schema_contract_sql()

@@ -59,6 +59,7 @@ ORACLES = {
     "fact_orders_dual_keys": (C.fact_orders_dual_keys, C.FACT_ORDERS_DUAL_KEYS_SQL),
     "rekey_fact_after_snapshot": (C.rekey_fact_after_snapshot, C.REKEY_FACT_AFTER_SNAPSHOT_SQL),
     "run_data_tests": (K.run_data_tests, K.RUN_DATA_TESTS_SQL),
+    "enforce_schema_contract": (K.enforce_schema_contract, K.ENFORCE_SCHEMA_CONTRACT_SQL),
     "build_mart": (build.build_mart, build.BUILD_MART_SQL),
     "reconcile_payments": (K.reconcile_payments, K.RECONCILE_PAYMENTS_SQL),
     "reconcile_payments_complete": (K.reconcile_payments_complete, K.RECONCILE_PAYMENTS_COMPLETE_SQL),
