@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import ntz_literal
+from starmart.operators.scans import exclusive_prefix
 from starmart.sources.tables import read_table_or_none
 
 VF, VT = "valid_from", "valid_to"
@@ -172,7 +173,7 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
 # ---------------------------------------------------------------------------
 
 def scd2_from_changes(changes: DataFrame, key: str, ts: str, check_cols: Sequence[str],
-                      tiebreak: str) -> DataFrame:
+                      tiebreak: str, blocks: int | None = None) -> DataFrame:
     """Clean Type 2 versions from a dated change feed.
 
     Each row is a change of ``check_cols`` taking effect at ``ts``.  Of rows
@@ -180,16 +181,21 @@ def scd2_from_changes(changes: DataFrame, key: str, ts: str, check_cols: Sequenc
     whose values equal the previous kept row's is a no-op and dropped.  Each
     kept row is valid until the next kept row; the last is open.  The result
     never overlaps or leaves gaps and has exactly one open version per key.
-    Three window passes over one shuffle by key.
+
+    Built to stay parallel when one key holds a large share of the feed:
+    the per-(key, ``ts``) winner is a partial aggregation, and the previous
+    row and the next kept start are two-level running aggregates
+    (:func:`starmart.operators.scans.exclusive_prefix`) rather than windows
+    over a whole key.
     """
-    w = Window.partitionBy(key).orderBy(ts, tiebreak)
-    last_of_ts = F.lead(ts).over(w)
-    latest = (changes.select(key, ts, tiebreak, *check_cols, last_of_ts.alias("__next"))
-              .where(F.col("__next").isNull() | (F.col("__next") != F.col(ts))))
-    prev = F.lag(F.struct(*check_cols)).over(w)
-    kept = (latest.select(key, ts, tiebreak, *check_cols, prev.alias("__prev"))
-            .where(~F.struct(*check_cols).eqNullSafe(F.col("__prev"))))
-    return kept.select(key, *check_cols, F.col(ts).alias(VF), F.lead(ts).over(w).alias(VT))
+    latest = (changes.groupBy(key, ts)
+              .agg(F.max(F.struct(tiebreak, *check_cols)).alias("__w"))
+              .select(key, ts, *[F.col(f"__w.{c}").alias(c) for c in check_cols]))
+    with_prev = exclusive_prefix(latest, key, [ts],
+                                 {"__prev": ("max", F.struct(F.col(ts).alias("t"), *check_cols))}, blocks)
+    kept = with_prev.where(F.col("__prev").isNull() | ~same_values(check_cols, "__prev", None)).drop("__prev")
+    with_next = exclusive_prefix(kept, key, [F.col(ts).desc()], {"__next": ("min", F.col(ts))}, blocks)
+    return with_next.select(key, *check_cols, F.col(ts).alias(VF), F.col("__next").alias(VT))
 
 
 # ---------------------------------------------------------------------------

@@ -31,13 +31,14 @@ def _combine(kind: str, carried: Column, local: Column) -> Column:
     return pick(carried, local)
 
 
-def exclusive_prefix(df: DataFrame, key: str, order: Sequence[str],
+def exclusive_prefix(df: DataFrame, key: str, order: Sequence[Column | str],
                      aggs: Mapping[str, tuple[str, Column]], blocks: int | None = None) -> DataFrame:
     """``df`` with, per row, aggregates over the earlier rows of its ``key``.
 
     ``aggs`` maps an output column to ``(kind, expression)`` with kind
-    ``max``, ``min`` or ``sum``; rows are ordered by ``order`` (which must
-    order a key's rows totally).  A row without earlier rows gets NULL for
+    ``max``, ``min`` or ``sum``; rows are ordered by ``order`` (column names
+    or sort columns such as ``F.col("t").desc()``, which must order a key's
+    rows totally).  A row without earlier rows gets NULL for
     ``max``/``min`` and 0 for ``sum``.  ``blocks`` is the number of range
     partitions (default: the session's shuffle partitions).
     """
