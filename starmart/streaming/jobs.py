@@ -10,6 +10,7 @@ on the same folder resumes without loss or repetition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.dates import date_key
@@ -18,7 +19,7 @@ from starmart.plans.order_loads import ORDERS_OUT, cdc_state
 from starmart.plans.warehouse import Warehouse, resolve_customer_versions, version_lookup_sql
 from starmart.session import run_dir
 from starmart.sources.schemas import ORDER_COLUMNS, SCHEMAS
-from starmart.sources.tables import read_source
+from starmart.sources.tables import read_source, read_table_or_none
 from starmart.streaming.streams import (dedup_by_arrival, read_batches, read_stream,
                                         stream_apply_cdc, stream_fact_append, stream_lookup_append)
 
@@ -78,10 +79,13 @@ def stream_order_cdc(spark: SparkSession, source_dir: str, state_dir: str | None
     """Keep the orders table current from the change log read as a stream.
 
     Each micro-batch is reduced to the newest event per order (repeated events
-    once) and stored under its batch id; the current table is the extract
-    with all stored events applied by sequence, so batch boundaries, replays
-    and restarts cannot change it, and a late older event never revives a
-    deleted order.
+    once) and stored under its batch id.  After the run, the batches not yet
+    folded are applied by sequence to the last state version (first: the
+    extract), written as the next version, and the last folded batch id is
+    logged; so the table never re-reads old batches, batch boundaries,
+    replays and restarts cannot change it, and a late older event never
+    revives a deleted order (the state keeps sequence numbers and delete
+    markers).
     """
     state_dir = state_dir or run_dir(spark, "order_cdc_stream")
     changes = read_stream(spark, stream_path(source_dir, "order_changes"), SCHEMAS["order_changes"])
@@ -91,13 +95,39 @@ def stream_order_cdc(spark: SparkSession, source_dir: str, state_dir: str | None
         return latest_per_key(batch.select(*cols), "order_id", ["seq"], cols).select(*cols)
 
     stream_apply_cdc(changes, newest, f"{state_dir}/changes", f"{state_dir}/checkpoint")
-    base = cdc_state(read_source(spark, source_dir, "shop_orders"))
-    schema = T.StructType([base.schema[c] for c in cols])
-    events = read_batches(spark, f"{state_dir}/changes", schema)
-    state = apply_cdc(base, events, "order_id", "seq", "op")
+    state = fold_cdc_batches(spark, state_dir, cdc_state(read_source(spark, source_dir, "shop_orders")),
+                             "order_id", cols)
     return cdc_current(state).select(*ORDERS_OUT)
 
 
+def fold_cdc_batches(spark: SparkSession, state_dir: str, base: DataFrame, key: str,
+                     cols: list[str]) -> DataFrame:
+    """Apply stored micro-batches newer than the last fold to the last state; returns the new state.
+
+    State versions live in ``state_dir/state/v<N>`` and the fold log in
+    ``state_dir/_folded`` (version and last folded batch id).  With nothing
+    new to fold the last state is returned unchanged.
+    """
+    log = read_table_or_none(spark, f"{state_dir}/_folded")
+    last = log.orderBy(F.col("version").desc()).first() if log is not None else None
+    version, folded = (last["version"], last["batch"]) if last else (0, -1)
+    state = spark.read.parquet(f"{state_dir}/state/v{version}").select(*cols) if last else base.select(*cols)
+    stored = read_table_or_none(spark, f"{state_dir}/changes")
+    if stored is None:
+        return state
+    # One row per micro-batch: the batch list is small.
+    batches = [r["batch"] for r in stored.select("batch").distinct().collect() if r["batch"] > folded]
+    if not batches:
+        return state
+    events = stored.where(F.col("batch") > folded).select(*cols)
+    nxt = apply_cdc(state, events, key, "seq", "op")
+    path = f"{state_dir}/state/v{version + 1}"
+    nxt.write.mode("overwrite").parquet(path)
+    (spark.createDataFrame([(version + 1, max(batches))], "version int, batch bigint")
+     .write.mode("append").parquet(f"{state_dir}/_folded"))
+    return spark.read.parquet(path).select(*cols)
+
+
 # ---------------------------------------------------------------------------
 # Independent SQL (DuckDB over the source tables): each stream equals a batch
 # ---------------------------------------------------------------------------

@@ -65,3 +65,6 @@ def test_order_cdc_stream_equals_batch(spark, sf0001, scratch):
     batch = apply_order_cdc(spark, sf0001, f"{scratch}/batch")
     cols = out.columns
     assert _rows(out, cols) == _rows(batch, cols)
+    again = stream_order_cdc(spark, src, state)          # nothing new: same table, nothing refolded
+    assert _rows(again, cols) == _rows(batch, cols)
+    assert spark.read.parquet(f"{state}/_folded").count() == 2
