@@ -126,3 +126,50 @@ def test_versions_from_change_feed(spark):
                             ["city", "country", "segment"], "history_id")
     got = sorted((r.customer_id, r.city, r.valid_from, r.valid_to) for r in out.collect())
     assert got == [(1, "A", T1, T3), (1, "C", T3, None), (2, None, T1, None)]
+
+
+def _brute_history(rows):
+    """Type 2 versions by applying runs one at a time in plain Python."""
+    by_run = {}
+    for r in set(rows):
+        by_run.setdefault(r[-1], []).append(r)
+    open_, closed = {}, []
+    for run in sorted(by_run):
+        for r in by_run[run]:
+            k, names, tracked = r[0], r[1:3], r[3:7]
+            cur = open_.get(k)
+            if cur is None:
+                open_[k] = (names, tracked, run)
+            elif cur[1] != tracked:
+                closed.append((k, cur[2], run, cur[1][1]))
+                open_[k] = (names, tracked, run)
+    return sorted(closed + [(k, v[2], None, v[1][1]) for k, v in open_.items()])
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_random_extracts_three_ways(spark, scratch, seed):
+    import random
+    rnd = random.Random(seed)
+    runs = [datetime(2024, m, 1, 6) for m in (1, 3, 5, 7)]
+    rows = []
+    for k in range(1, 40):
+        city = rnd.choice(["A", "B", None])
+        email = f"u{k}@x.io"
+        for run in runs:
+            if rnd.random() < 0.2:
+                continue                                   # absent from this run
+            if rnd.random() < 0.3:
+                city = rnd.choice(["A", "B", "b", None])
+            if rnd.random() < 0.1:
+                email = email.upper()
+            row = (k, "F", rnd.choice(["L", "M"]), email, city, "C", "consumer", run)
+            rows.append(row)
+            if rnd.random() < 0.1:
+                rows.append(row)                           # exact repeat
+    ex = spark.createDataFrame(rows, EX)
+    want = _brute_history(rows)
+    batch = scd2_from_extracts(ex, "customer_id", "extracted_at", TRACKED, NAMES)
+    staged = run_snapshots(spark, ex, f"{scratch}/s{seed}", "customer_id", "extracted_at", TRACKED, NAMES)
+    for df in (batch, staged):
+        got = sorted((r.customer_id, r.valid_from, r.valid_to, r.city) for r in df.collect())
+        assert got == want
