@@ -232,6 +232,25 @@ def scd0_first_seen(extracts: DataFrame, key: str, run_col: str, cols: Sequence[
     return extracts.groupBy(key).agg(first).select(key, "__first.*")
 
 
+def scd1_overwrite(dim: DataFrame, extract: DataFrame, key: str,
+                   updated_col: str | None = None) -> DataFrame:
+    """Type 1 from a partial extract: the extract's row replaces the stored row of its key.
+
+    Keys absent from the extract keep their stored row; new keys are added.
+    With several extract rows for a key, the one with the greatest
+    ``updated_col`` wins.  (A full extract is simply a rebuild.)
+    """
+    cols = dim.columns
+    incoming = extract.select(*cols)
+    if updated_col is not None:
+        rest = [c for c in cols if c != key]
+        incoming = (incoming.groupBy(key)
+                    .agg(F.max(F.struct(F.col(updated_col).alias("__u"), *rest)).alias("__w"))
+                    .select(key, *[F.col(f"__w.{c}").alias(c) for c in rest]).select(*cols))
+    untouched = dim.join(incoming.select(key), key, "left_anti").select(*cols)
+    return untouched.unionByName(incoming)
+
+
 def scd0_retain(dim: DataFrame, extract: DataFrame, key: str, frozen_cols: Sequence[str]) -> DataFrame:
     """Type 0 load: add new keys from ``extract``; stored rows always win, even NULL values."""
     new = extract.select(key, *frozen_cols).join(dim.select(key), key, "left_anti")
