@@ -158,15 +158,18 @@ def warehouse_checks() -> list[Check]:
     ]
 
 
-def check_models(wh: Warehouse) -> dict[str, DataFrame]:
-    """The models the checks read, as lazy DataFrames of ``wh``."""
+def check_models(wh: Warehouse, dim_customers: DataFrame | None = None,
+                 fact: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The models the checks read, as lazy DataFrames of ``wh`` (or the ones given)."""
+    dim = dim_customers if dim_customers is not None else wh.dim_customers
     return {
         "stg_customers": wh.stg_customers, "stg_products": wh.stg_products,
         "stg_employees": wh.stg_employees, "stg_orders": wh.stg_orders,
         "stg_order_items": wh.stg_order_items, "stg_payments": wh.stg_payments,
-        "country_regions": wh.country_regions, "dim_customers": wh.dim_customers,
+        "country_regions": wh.country_regions, "dim_customers": dim,
         "dim_products": wh.dim_products, "dim_employees": wh.dim_employees,
-        "dim_date": wh.dim_date, "fact_orders": wh.fact_orders(),
+        "dim_date": wh.dim_date,
+        "fact_orders": fact if fact is not None else wh.fact_orders(dim_customers=dim),
         "payments": wh.source("payments"), "shop_orders": wh.source("shop_orders"),
     }
 
@@ -179,10 +182,9 @@ def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     cheap projections of the sources and stay lazy.
     """
     wh = Warehouse(spark, source_dir)
-    models = check_models(wh)
-    models["dim_customers"] = models["dim_customers"].checkpoint()
-    models["fact_orders"] = wh.fact_orders(dim_customers=models["dim_customers"]).checkpoint()
-    return check_suite(spark, models, warehouse_checks())
+    dim = wh.dim_customers.checkpoint()
+    fact = wh.fact_orders(dim_customers=dim).checkpoint()
+    return check_suite(spark, check_models(wh, dim, fact), warehouse_checks())
 
 
 # ---------------------------------------------------------------------------
