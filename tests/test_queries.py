@@ -189,3 +189,15 @@ def test_quantiles_within_rank_error(spark, sf001):
         for q, est in ((0.5, r.p50), (0.9, r.p90)):
             rank = sum(1 for v in vals if v <= est)
             assert abs(rank - q * len(vals)) <= max(1, 0.01 * len(vals)) + 1
+
+
+def test_history_laws_on_odd_rows(spark, odd_dir, scratch):
+    from pyspark.sql import functions as F
+    from starmart.operators.quality import check_history
+    snap = customers.customer_snapshot(spark, odd_dir, f"{scratch}/snap")
+    opens = snap.groupBy("customer_id").agg(F.count_if(F.col("valid_to").isNull()).alias("n"))
+    assert opens.where("n <> 1").count() == 0
+    clean = customers.scd2_from_address_history(spark, odd_dir).withColumn("rid", F.monotonically_increasing_id())
+    assert check_history(clean, "customer_id", "rid").count() == 0
+    raw_issues = checks.check_customer_history(spark, odd_dir).count()
+    assert raw_issues > 0
