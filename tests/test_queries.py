@@ -84,6 +84,7 @@ ORACLES = {
                                      stream_jobs.STREAM_VIEW_CUSTOMER_VERSION_SQL),
     "stream_order_cdc": (stream_jobs.stream_order_cdc, order_loads.APPLY_ORDER_CDC_SQL),
     "change_capture_lag": (R.change_capture_lag, R.CHANGE_CAPTURE_LAG_SQL),
+    "incremental_fact_orders": (order_loads.incremental_fact_orders, order_loads.INCREMENTAL_FACT_ORDERS_SQL),
     "customer_lifetime_value": (R.customer_lifetime_value, R.CUSTOMER_LIFETIME_VALUE_SQL),
 }
 
