@@ -148,7 +148,8 @@ def scalar_subquery_filter(df: DataFrame, col: str, agg: str = "min") -> DataFra
 def effective_dated_lookup(events: DataFrame, versions: DataFrame, key: str, at: str,
                            version_id: str, out_col: str | None = None,
                            valid_from: str = "valid_from", valid_to: str = "valid_to",
-                           grain: str = "date", fallback: str | None = "earliest") -> DataFrame:
+                           grain: str = "date", fallback: str | None = "earliest",
+                           split_hot_keys: bool = False, blocks: int | None = None) -> DataFrame:
     """Attach to each event the version of its key valid at the event's time.
 
     For an event of ``key`` at ``at``, the candidate versions are those with
@@ -174,6 +175,13 @@ def effective_dated_lookup(events: DataFrame, versions: DataFrame, key: str, at:
     3. A second ordering of the same partition (by position, descending) finds
        that record for every probe with a running ``last(ignorenulls)``.
     4. Resolved probes are joined back to the events on (key, time).
+
+    The windows of steps 2-3 hold one key's versions and distinct event
+    times in one task.  With ``split_hot_keys=True`` (for version tables
+    where one key may hold a large share of the rows) the same three values
+    come from two-level running aggregates
+    (:func:`starmart.operators.scans.exclusive_prefix`) and an aggregation
+    instead, so such a key is split across ``blocks`` tasks.
     """
     out_col = out_col or version_id
     if grain not in ("date", "timestamp"):
@@ -196,6 +204,12 @@ def effective_dated_lookup(events: DataFrame, versions: DataFrame, key: str, at:
         pos(valid_from).alias("__vf"),
         F.coalesce(pos(valid_to), far).alias("__vt"),
     )
+    if split_hot_keys:
+        resolved = _resolve_split(probes, vers, fallback, blocks)
+        ev = events.withColumn("__pos", probe_pos)
+        joined = ev.join(resolved, (ev[key] == resolved["__k"]) & (ev["__pos"] == resolved["__rpos"]), "left")
+        return joined.drop("__k", "__pos", "__rpos").withColumnRenamed("__chosen", out_col)
+
     # kind 0 = version, 1 = probe.  Versions sort first, by valid_from.
     stream = vers.select(
         "__k", F.lit(0).alias("__kind"), "__vid", "__vf_ts", "__vf", "__vt",
@@ -234,3 +248,28 @@ def effective_dated_lookup(events: DataFrame, versions: DataFrame, key: str, at:
     ev = events.withColumn("__pos", probe_pos)
     joined = ev.join(resolved, (ev[key] == resolved["__k"]) & (ev["__pos"] == resolved["__rpos"]), "left")
     return joined.drop("__k", "__pos", "__rpos").withColumnRenamed("__chosen", out_col)
+
+
+def _resolve_split(probes: DataFrame, vers: DataFrame, fallback: str | None,
+                   blocks: int | None) -> DataFrame:
+    """Steps 2-3 of :func:`effective_dated_lookup` without a window over a whole key."""
+    from starmart.operators.scans import exclusive_prefix
+
+    ends = exclusive_prefix(vers, "__k", ["__vf_ts", "__vid"], {"__prev_end": ("max", F.col("__vt"))}, blocks)
+    records = ends.where(F.col("__prev_end").isNull() | (F.col("__vt") > F.col("__prev_end")))
+    rec = F.struct(F.col("__vt").alias("t"), F.col("__vid").alias("vid"), F.col("__vf").alias("vf"))
+    stream = records.select("__k", F.col("__vt").alias("__pos"), F.lit(0).alias("__kind"), rec.alias("__rec")) \
+        .unionByName(probes.select("__k", "__pos", F.lit(1).alias("__kind"),
+                                   F.lit(None).cast(records.select(rec).schema[0].dataType).alias("__rec")))
+    nearest = exclusive_prefix(stream, "__k", [F.col("__pos").desc(), F.col("__kind").desc()],
+                               {"__near": ("min", F.col("__rec"))}, blocks).where("__kind = 1")
+    hit = F.col("__near").isNotNull() & (F.col("__near.vf") <= F.col("__pos"))
+    chosen = F.when(hit, F.col("__near.vid"))
+    if fallback == "earliest":
+        first = vers.groupBy("__k").agg(F.min(F.struct("__vf_ts", "__vid")).alias("__f")) \
+            .select("__k", F.col("__f.__vid").alias("__earliest"))
+        nearest = nearest.join(first, "__k", "left")
+        chosen = chosen.otherwise(F.col("__earliest"))
+    elif fallback is not None:
+        raise ValueError("fallback must be 'earliest' or None")
+    return nearest.select("__k", F.col("__pos").alias("__rpos"), chosen.alias("__chosen"))

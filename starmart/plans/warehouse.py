@@ -220,14 +220,17 @@ FACT_COLUMNS = ["order_item_id", "order_id", "order_status", "channel", "order_d
 
 
 def resolve_customer_versions(df: DataFrame, customers: DataFrame, at: str,
-                              out_col: str = "customer_key") -> DataFrame:
+                              out_col: str = "customer_key", split_hot_keys: bool = False) -> DataFrame:
     """Attach the key of the customer version valid on the date of ``at``.
 
     The earliest version valid that day wins; without one, the customer's
     earliest version; without versions, NULL.  Rows are never dropped.
+    ``split_hot_keys`` spreads a customer with very many versions over
+    several tasks (see :func:`starmart.operators.joins.effective_dated_lookup`).
     """
     versions = customers.select("customer_id", "customer_key", "valid_from", "valid_to")
-    return effective_dated_lookup(df, versions, "customer_id", at, "customer_key", out_col)
+    return effective_dated_lookup(df, versions, "customer_id", at, "customer_key", out_col,
+                                  split_hot_keys=split_hot_keys)
 
 
 def fact_orders(items: DataFrame, enriched: DataFrame, customers: DataFrame | None,

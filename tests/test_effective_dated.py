@@ -31,10 +31,11 @@ CASES = [
 ]
 
 
-def test_lookup_cases(spark):
+@pytest.mark.parametrize("split", [False, True])
+def test_lookup_cases(spark, split):
     versions = spark.createDataFrame(VERSIONS, VSCHEMA)
     events = spark.createDataFrame([c[:3] for c in CASES], "event_id bigint, customer_id bigint, at date")
-    out = effective_dated_lookup(events, versions, "customer_id", "at", "vid")
+    out = effective_dated_lookup(events, versions, "customer_id", "at", "vid", split_hot_keys=split, blocks=2)
     got = {r.event_id: r.vid for r in out.collect()}
     assert got == {c[0]: c[3] for c in CASES}
     assert out.count() == len(CASES)
@@ -57,8 +58,8 @@ def _brute(versions, key, day):
     return min(pool, key=lambda v: (v[2], v[1]))[1]
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_lookup_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seed,split", [(1, False), (2, False), (3, False), (1, True), (2, True)])
+def test_lookup_matches_brute_force(spark, seed, split):
     rnd = random.Random(seed)
     base = datetime(2024, 1, 1)
     versions = []
@@ -70,5 +71,16 @@ def test_lookup_matches_brute_force(spark, seed):
     events = [(i, rnd.randint(1, 8), (base + timedelta(days=rnd.randint(-5, 90))).date()) for i in range(300)]
     vdf = spark.createDataFrame(versions, VSCHEMA) if versions else spark.createDataFrame([], VSCHEMA)
     edf = spark.createDataFrame(events, "event_id bigint, customer_id bigint, at date")
-    got = {r.event_id: r.vid for r in effective_dated_lookup(edf, vdf, "customer_id", "at", "vid").collect()}
+    got = {r.event_id: r.vid for r in effective_dated_lookup(edf, vdf, "customer_id", "at", "vid",
+                                                             split_hot_keys=split, blocks=3).collect()}
     assert got == {e[0]: _brute(versions, e[1], e[2]) for e in events}
+
+
+def test_split_mode_on_sample_orders(spark, sf001):
+    from starmart.plans.warehouse import Warehouse, resolve_customer_versions
+    wh = Warehouse(spark, sf001)
+    orders = wh.source("shop_orders").select("order_id", "customer_id", "order_date")
+    a = resolve_customer_versions(orders, wh.dim_customers, "order_date")
+    b = resolve_customer_versions(orders, wh.dim_customers, "order_date", split_hot_keys=True)
+    assert sorted((r.order_id, r.customer_key) for r in a.collect()) == \
+        sorted((r.order_id, r.customer_key) for r in b.collect())
