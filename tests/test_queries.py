@@ -202,3 +202,13 @@ def test_history_laws_on_odd_rows(spark, odd_dir, scratch):
     assert check_history(clean, "customer_id", "rid").count() == 0
     raw_issues = checks.check_customer_history(spark, odd_dir).count()
     assert raw_issues > 0
+
+
+def test_quarantine_split_is_whole(spark, odd_dir, scratch):
+    out = checks.quarantine_source_rows(spark, odd_dir, f"{scratch}/q")
+    rejected = {r.table_name: r["count"] for r in out.groupBy("table_name").count().collect()}
+    for table in ("shop_orders", "order_lines", "payments"):
+        stored = spark.read.parquet(f"{scratch}/q/{table}")
+        valid = stored.where("status = 'valid'").count()
+        assert valid + rejected.get(table, 0) == spark.read.parquet(f"{odd_dir}/{table}.parquet").count()
+        assert stored.where("status = 'valid' AND size(failed_rules) > 0").count() == 0
