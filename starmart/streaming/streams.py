@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -95,7 +96,6 @@ def read_batches(spark: SparkSession, sink_path: str, schema: T.StructType) -> D
     """Everything a ``foreachBatch`` sink stored (empty when no batch ran)."""
     try:
         return spark.read.schema(schema).parquet(sink_path).select(*schema.fieldNames())
-    except Exception as exc:  # an empty sink folder has no files to read
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    except AnalysisException:
+        # No batch has run yet, so the sink folder does not exist.
+        return spark.createDataFrame([], schema)
