@@ -173,3 +173,15 @@ def test_random_extracts_three_ways(spark, scratch, seed):
     for df in (batch, staged):
         got = sorted((r.customer_id, r.valid_from, r.valid_to, r.city) for r in df.collect())
         assert got == want
+
+
+def test_type0_retain_and_type4_split(spark):
+    from starmart.operators.history import scd0_retain, scd4_split
+    dim = spark.createDataFrame([(1, None), (2, "b")], "k int, v string")
+    ext = spark.createDataFrame([(1, "a"), (2, "z"), (3, "c"), (3, "c")], "k int, v string")
+    out = sorted(tuple(r) for r in scd0_retain(dim, ext, "k", ["v"]).collect())
+    assert out == [(1, None), (2, "b"), (3, "c")]          # the stored value wins, even NULL
+    hist = scd2_from_extracts(_extracts(spark), "customer_id", "extracted_at", TRACKED, NAMES)
+    current, full = scd4_split(hist)
+    assert current.count() == 5 and full.count() == hist.count()
+    assert current.join(full, ["customer_id", "valid_from"], "left_anti").count() == 0
