@@ -236,7 +236,7 @@ def resolve_customer_versions(df: DataFrame, customers: DataFrame, at: str,
 def fact_orders(items: DataFrame, enriched: DataFrame, customers: DataFrame | None,
                 products: DataFrame, employees: DataFrame | None,
                 product_attrs: tuple[str, ...] = (), employee_attrs: tuple[str, ...] = (),
-                extra_cols: tuple[str, ...] = ()) -> DataFrame:
+                extra_cols: tuple[str, ...] = (), split_hot_keys: bool = False) -> DataFrame:
     """Line-grain order fact.
 
     ``items`` is ``stg_order_items``, ``enriched`` is ``orders_enriched``, and
@@ -253,7 +253,7 @@ def fact_orders(items: DataFrame, enriched: DataFrame, customers: DataFrame | No
     orders = enriched.select("order_id", "customer_id", "employee_id", "order_status", "channel",
                              "order_date", "days_to_ship", "amount_paid")
     if customers is not None:
-        orders = resolve_customer_versions(orders, customers, "order_date")
+        orders = resolve_customer_versions(orders, customers, "order_date", split_hot_keys=split_hot_keys)
     else:
         orders = orders.withColumn("customer_key", F.lit(None).cast("string"))
     if employees is not None:
@@ -287,13 +287,16 @@ class Warehouse:
 
     Every property is a lazy DataFrame; nothing runs until an action.  The
     calendar runs from ``calendar_start`` to ``as_of + horizon_days``.
+    ``split_hot_keys`` makes the fact's customer-version lookup spread a
+    customer with very many versions over several tasks.
     """
 
     def __init__(self, spark: SparkSession, location: str,
                  calendar_start: date = CALENDAR_START, as_of: date = AS_OF,
-                 horizon_days: int = HORIZON_DAYS):
+                 horizon_days: int = HORIZON_DAYS, split_hot_keys: bool = False):
         self.spark = spark
         self.location = location
+        self.split_hot_keys = split_hot_keys
         self.calendar_start = calendar_start
         self.as_of = as_of
         self.horizon_days = horizon_days
@@ -370,7 +373,7 @@ class Warehouse:
         cust = (dim_customers if dim_customers is not None else self.dim_customers) if customers else None
         emp = self.dim_employees if employees else None
         return fact_orders(self.stg_order_items, enriched, cust, self.dim_products, emp,
-                           product_attrs, employee_attrs, extra_cols)
+                           product_attrs, employee_attrs, extra_cols, self.split_hot_keys)
 
 
 # ---------------------------------------------------------------------------

@@ -84,3 +84,10 @@ def test_split_mode_on_sample_orders(spark, sf001):
     b = resolve_customer_versions(orders, wh.dim_customers, "order_date", split_hot_keys=True)
     assert sorted((r.order_id, r.customer_key) for r in a.collect()) == \
         sorted((r.order_id, r.customer_key) for r in b.collect())
+
+
+def test_warehouse_switch_keeps_the_fact(spark, sf0001):
+    from starmart.plans.warehouse import Warehouse
+    plain = Warehouse(spark, sf0001).fact_orders()
+    split = Warehouse(spark, sf0001, split_hot_keys=True).fact_orders()
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
