@@ -62,3 +62,14 @@ def test_seeded_draw_is_layout_independent(spark):
     b = spark.range(1, 200, numPartitions=7).select("id", seeded_draw(42, "order_id", "id").alias("d"))
     assert sorted(a.collect()) == sorted(b.collect())
     assert all(0 <= r.d < 2 ** 32 for r in a.collect())
+
+
+def test_hash_diff_and_key_text(spark):
+    import hashlib
+    from pyspark.sql import types as T
+    from starmart.functions.keys import hash_diff, key_text
+    df = spark.createDataFrame([("a", None, "c")], "x string, y string, z string")
+    got = df.select(hash_diff("x", "y", "z")).first()[0]
+    assert got == hashlib.md5(b"a||c").hexdigest()            # NULL written as empty text
+    ts = spark.sql("SELECT TIMESTAMP_NTZ'2024-01-01 08:00:00.5' AS t")
+    assert ts.select(key_text("t", T.TimestampNTZType())).first()[0] == "2024-01-01 08:00:00"
