@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import ntz_literal
-from starmart.operators.scans import exclusive_prefix
+from starmart.operators.scans import exclusive_prefix, time_block
 from starmart.sources.tables import read_table_or_none
 
 VF, VT = "valid_from", "valid_to"
@@ -173,7 +173,7 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
 # ---------------------------------------------------------------------------
 
 def scd2_from_changes(changes: DataFrame, key: str, ts: str, check_cols: Sequence[str],
-                      tiebreak: str, blocks: int | None = None) -> DataFrame:
+                      tiebreak: str, block_days: int = 90) -> DataFrame:
     """Clean Type 2 versions from a dated change feed.
 
     Each row is a change of ``check_cols`` taking effect at ``ts``.  Of rows
@@ -192,9 +192,11 @@ def scd2_from_changes(changes: DataFrame, key: str, ts: str, check_cols: Sequenc
               .agg(F.max(F.struct(tiebreak, *check_cols)).alias("__w"))
               .select(key, ts, *[F.col(f"__w.{c}").alias(c) for c in check_cols]))
     with_prev = exclusive_prefix(latest, key, [ts],
-                                 {"__prev": ("max", F.struct(F.col(ts).alias("t"), *check_cols))}, blocks)
+                                 {"__prev": ("max", F.struct(F.col(ts).alias("t"), *check_cols))},
+                                 time_block(ts, block_days))
     kept = with_prev.where(F.col("__prev").isNull() | ~same_values(check_cols, "__prev", None)).drop("__prev")
-    with_next = exclusive_prefix(kept, key, [F.col(ts).desc()], {"__next": ("min", F.col(ts))}, blocks)
+    with_next = exclusive_prefix(kept, key, [F.col(ts).desc()], {"__next": ("min", F.col(ts))},
+                                 time_block(ts, block_days, descending=True))
     return with_next.select(key, *check_cols, F.col(ts).alias(VF), F.col("__next").alias(VT))
 
 

@@ -149,7 +149,7 @@ def effective_dated_lookup(events: DataFrame, versions: DataFrame, key: str, at:
                            version_id: str, out_col: str | None = None,
                            valid_from: str = "valid_from", valid_to: str = "valid_to",
                            grain: str = "date", fallback: str | None = "earliest",
-                           split_hot_keys: bool = False, blocks: int | None = None) -> DataFrame:
+                           split_hot_keys: bool = False, block_days: int = 90) -> DataFrame:
     """Attach to each event the version of its key valid at the event's time.
 
     For an event of ``key`` at ``at``, the candidate versions are those with
@@ -181,7 +181,7 @@ def effective_dated_lookup(events: DataFrame, versions: DataFrame, key: str, at:
     where one key may hold a large share of the rows) the same three values
     come from two-level running aggregates
     (:func:`starmart.operators.scans.exclusive_prefix`) and an aggregation
-    instead, so such a key is split across ``blocks`` tasks.
+    instead, so such a key is split into spans of ``block_days`` days.
     """
     out_col = out_col or version_id
     if grain not in ("date", "timestamp"):
@@ -205,7 +205,7 @@ def effective_dated_lookup(events: DataFrame, versions: DataFrame, key: str, at:
         F.coalesce(pos(valid_to), far).alias("__vt"),
     )
     if split_hot_keys:
-        resolved = _resolve_split(probes, vers, fallback, blocks)
+        resolved = _resolve_split(probes, vers, fallback, block_days)
         ev = events.withColumn("__pos", probe_pos)
         joined = ev.join(resolved, (ev[key] == resolved["__k"]) & (ev["__pos"] == resolved["__rpos"]), "left")
         return joined.drop("__k", "__pos", "__rpos").withColumnRenamed("__chosen", out_col)
@@ -251,18 +251,20 @@ def effective_dated_lookup(events: DataFrame, versions: DataFrame, key: str, at:
 
 
 def _resolve_split(probes: DataFrame, vers: DataFrame, fallback: str | None,
-                   blocks: int | None) -> DataFrame:
+                   block_days: int) -> DataFrame:
     """Steps 2-3 of :func:`effective_dated_lookup` without a window over a whole key."""
-    from starmart.operators.scans import exclusive_prefix
+    from starmart.operators.scans import exclusive_prefix, time_block
 
-    ends = exclusive_prefix(vers, "__k", ["__vf_ts", "__vid"], {"__prev_end": ("max", F.col("__vt"))}, blocks)
+    ends = exclusive_prefix(vers, "__k", ["__vf_ts", "__vid"], {"__prev_end": ("max", F.col("__vt"))},
+                            time_block("__vf_ts", block_days))
     records = ends.where(F.col("__prev_end").isNull() | (F.col("__vt") > F.col("__prev_end")))
     rec = F.struct(F.col("__vt").alias("t"), F.col("__vid").alias("vid"), F.col("__vf").alias("vf"))
     stream = records.select("__k", F.col("__vt").alias("__pos"), F.lit(0).alias("__kind"), rec.alias("__rec")) \
         .unionByName(probes.select("__k", "__pos", F.lit(1).alias("__kind"),
                                    F.lit(None).cast(records.select(rec).schema[0].dataType).alias("__rec")))
     nearest = exclusive_prefix(stream, "__k", [F.col("__pos").desc(), F.col("__kind").desc()],
-                               {"__near": ("min", F.col("__rec"))}, blocks).where("__kind = 1")
+                               {"__near": ("min", F.col("__rec"))},
+                               time_block("__pos", block_days, descending=True)).where("__kind = 1")
     hit = F.col("__near").isNotNull() & (F.col("__near.vf") <= F.col("__pos"))
     chosen = F.when(hit, F.col("__near.vid"))
     if fallback == "earliest":

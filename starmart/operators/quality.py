@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import hours_between, ntz_literal
 from starmart.operators.joins import anti_join
-from starmart.operators.scans import exclusive_prefix
+from starmart.operators.scans import exclusive_prefix, time_block
 
 
 # ---------------------------------------------------------------------------
@@ -74,7 +74,7 @@ def check_dependency(df: DataFrame, lhs: str | Sequence[str], rhs: str | Sequenc
 
 
 def check_history(history: DataFrame, key: str, row_id: str, valid_from: str = "valid_from",
-                  valid_to: str = "valid_to", blocks: int | None = None) -> DataFrame:
+                  valid_to: str = "valid_to", block_days: int = 90) -> DataFrame:
     """Overlaps, gaps, multiple open versions and inverted ranges in a validity history.
 
     Rows are ordered by ``valid_from`` then ``row_id`` within ``key``; a NULL
@@ -94,7 +94,7 @@ def check_history(history: DataFrame, key: str, row_id: str, valid_from: str = "
     scanned = exclusive_prefix(
         history.select(row_id, key, valid_from, valid_to), key, [valid_from, row_id],
         {"__e": ("max", F.col(valid_to)), "__eo": ("sum", is_open.cast("long")),
-         "__n": ("sum", F.lit(1).cast("long"))}, blocks)
+         "__n": ("sum", F.lit(1).cast("long"))}, time_block(valid_from, block_days))
     opens = history.groupBy(key).agg(F.sum(is_open.cast("long")).alias("__opens"))
     marked = scanned.join(opens, key, "left")
     has_earlier = F.col("__n") > 0

@@ -35,7 +35,7 @@ CASES = [
 def test_lookup_cases(spark, split):
     versions = spark.createDataFrame(VERSIONS, VSCHEMA)
     events = spark.createDataFrame([c[:3] for c in CASES], "event_id bigint, customer_id bigint, at date")
-    out = effective_dated_lookup(events, versions, "customer_id", "at", "vid", split_hot_keys=split, blocks=2)
+    out = effective_dated_lookup(events, versions, "customer_id", "at", "vid", split_hot_keys=split, block_days=2)
     got = {r.event_id: r.vid for r in out.collect()}
     assert got == {c[0]: c[3] for c in CASES}
     assert out.count() == len(CASES)
@@ -72,7 +72,7 @@ def test_lookup_matches_brute_force(spark, seed, split):
     vdf = spark.createDataFrame(versions, VSCHEMA) if versions else spark.createDataFrame([], VSCHEMA)
     edf = spark.createDataFrame(events, "event_id bigint, customer_id bigint, at date")
     got = {r.event_id: r.vid for r in effective_dated_lookup(edf, vdf, "customer_id", "at", "vid",
-                                                             split_hot_keys=split, blocks=3).collect()}
+                                                             split_hot_keys=split, block_days=3).collect()}
     assert got == {e[0]: _brute(versions, e[1], e[2]) for e in events}
 
 
