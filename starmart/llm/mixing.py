@@ -41,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: int)
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3,
-        rows_per_block: int = 20_000) -> DataFrame:
+        rows_per_block: int = 2000) -> DataFrame:
     """How much of each document the mix takes, and when.
 
     Every source is a queue of shuffled documents, passed over up to
@@ -65,7 +65,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
         *kept, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         key.alias("source_key"),
         F.xxhash64(F.lit("mix"), "doc_id").alias("place")), "mix-sizes")
-    blocks = max(16, sizes.count() // rows_per_block)
+    blocks = max(64, sizes.count() // rows_per_block)
     queued = exclusive_prefix(
         sizes, "source_key", ["place", "doc_id", "size"], {"before": ("sum", F.col("size"))},
         F.floor((F.col("place") / F.lit(2.0 ** 63) + 1) / 2 * blocks))
