@@ -148,6 +148,9 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
         history = extracts.select(key, *carry_cols, *check_cols, F.col(run_col).alias(VF),
                                   F.col(run_col).alias(VT)).where(F.lit(False))
     latest = applied[-1] if applied else None
+    late = [run for run in runs if latest is not None and run < latest and run not in applied]
+    if late:
+        raise ValueError(f"extract run {late[0]} is older than the last applied run {latest}: its versions can't be added")
     for run in runs:
         if latest is not None and run <= latest:
             continue

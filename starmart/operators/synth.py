@@ -27,7 +27,7 @@ def pick(seed: int, name: str, key: Column | str, values: Sequence, weights: Seq
 
 def between(seed: int, name: str, key: Column | str, lo: int, hi: int) -> Column:
     """An integer drawn uniformly from ``lo..hi`` inclusive."""
-    return (F.lit(lo) + (seeded_draw(seed, name, key) % (hi - lo + 1))).cast("int")
+    return (F.lit(lo) + (seeded_draw(seed, name, key) % (hi - lo + 1))).cast("bigint")
 
 
 def chance(seed: int, name: str, key: Column | str, p: float) -> Column:

@@ -7,8 +7,8 @@ or failed is skipped.  Publishing appends the candidate's version to a small
 log, so readers (:func:`published`) always see the last published version of
 every model and a failed build never replaces it.
 
-The customer snapshot is the one stateful model: the build applies the
-latest extract run to the prior stored history.
+The customer snapshot is the one stateful model: the build applies every
+extract run since the last build, in order, to the prior stored history.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from starmart.plans.checks import warehouse_checks
 from starmart.plans.warehouse import (CUSTOMER_CARRIED, CUSTOMER_TRACKED, SNAPSHOT_COLUMNS,
                                       Warehouse)
 from starmart.session import run_dir
-from starmart.sources.tables import read_table_or_none
+from starmart.sources.tables import full_refresh, read_table_or_none
 
 
 @dataclass(frozen=True)
@@ -116,19 +116,21 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
     def snapshot() -> DataFrame:
         # One row per extract run: the run list is tiny.
         runs = sorted(r[0] for r in extracts.select("extracted_at").distinct().collect())
-        latest = runs[-1]
         prior = prior_snapshot
         if prior is None:
             prior = published(spark, out_dir, "customer_snapshot")
         if prior is None:
-            prior = wm.customer_history(extracts.where(F.col("extracted_at") < ntz_literal(latest)))
-        prior = prior.select(*SNAPSHOT_COLUMNS)
-        newest = prior.agg(F.max("valid_from")).first()[0]
-        if newest is not None and newest >= latest:
-            return prior
-        run = extracts.where(F.col("extracted_at") == ntz_literal(latest))
-        return scd2_snapshot(prior, run, "customer_id", CUSTOMER_TRACKED, latest,
-                             CUSTOMER_CARRIED, latest_valid_from=newest).select(*SNAPSHOT_COLUMNS)
+            return wm.customer_history(extracts).select(*SNAPSHOT_COLUMNS)
+        history = prior.select(*SNAPSHOT_COLUMNS)
+        newest = history.agg(F.max("valid_from")).first()[0]
+        # Every extract since the last build, in order: each may have versions of its own.
+        for run in runs:
+            if newest is None or run > newest:
+                extract = extracts.where(F.col("extracted_at") == ntz_literal(run))
+                history = scd2_snapshot(history, extract, "customer_id", CUSTOMER_TRACKED, run, CUSTOMER_CARRIED,
+                                        latest_valid_from=newest or datetime.min).select(*SNAPSHOT_COLUMNS).checkpoint()
+                newest = run
+        return history
 
     checks = warehouse_checks()
     models = mart_models(wh, snapshot)
@@ -139,7 +141,11 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
 
     def write(model: Model) -> tuple[str, str]:
         path = f"{out_dir}/{model.name}/build={build_id}"
-        model.build(built).write.mode("overwrite").parquet(path)
+        df = model.build(built)
+        if model.name == "fact_orders":
+            full_refresh(df.withColumn("order_month", (F.col("order_date_key") / 100).cast("int")), path, ["order_month"])
+        else:
+            df.write.mode("overwrite").parquet(path)
         return model.name, path
 
     for wave in dependency_waves(models):

@@ -339,7 +339,8 @@ def quarantine_source_rows(spark: SparkSession, source_dir: str, out_dir: str |
     for table, flagged in source_rule_violations(spark, source_dir).items():
         status = F.when(F.size("failed_rules") > 0, "rejected").otherwise("valid")
         path = f"{out_dir}/{table}"
-        flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+        (flagged.withColumn("status", status).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("status").parquet(path))
         stored = spark.read.parquet(path).where(F.col("status") == "rejected")
         parts.append(stored.select(F.lit(table).alias("table_name"),
                                    F.col(SCHEMAS[table].fields[0].name).alias("row_id"), "failed_rules"))

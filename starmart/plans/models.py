@@ -9,10 +9,13 @@ country lookup behind its checks.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.quality import check_unique
+from starmart.plans import warehouse as wm
 from starmart.plans.warehouse import FACT_COLUMNS, Warehouse
 from starmart.session import run_dir
 from starmart.sources.schemas import SCHEMAS
@@ -63,7 +66,12 @@ def _store(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
 
 
 def dim_customers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and overwrite the Type 2 customer dimension; returns the stored table."""
+    """Build and overwrite the Type 2 customer dimension; returns the stored table.
+
+    The region lookup must pass its checks first: a repeated country would
+    multiply customer versions.
+    """
+    checked_regions(spark, source_dir)
     return _store(spark, Warehouse(spark, source_dir).dim_customers, "dim_customers", out_dir)
 
 
@@ -93,12 +101,17 @@ class SeedCheckFailed(ValueError):
     """The country lookup failed one of its checks."""
 
 
-def load_region_seed(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the country-to-region lookup as a table after its three checks pass.
+def dim_date(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and overwrite the calendar, from 2023 to 90 days after the latest customer extract."""
+    latest = read_source(spark, source_dir, "customer_extracts").agg(F.max("extracted_at")).first()[0]
+    as_of = max(latest.date(), wm.CALENDAR_START - timedelta(days=wm.HORIZON_DAYS)) if latest else wm.AS_OF
+    return _store(spark, wm.dim_date(spark, as_of=as_of), "dim_date", out_dir)
+
 
-    Checks: country unique, country not null, region not null.  A failure
-    raises :class:`SeedCheckFailed`, which stops everything that uses the
-    lookup.  Values are kept exactly as stored.
+def checked_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The country-to-region lookup; raises :class:`SeedCheckFailed` when one of its checks fails.
+
+    Checks: country unique, country not null, region not null.
     """
     seed = read_source(spark, source_dir, "country_regions")
     counts = seed.agg(F.count_if(F.col("country").isNull()).alias("null_country"),
@@ -109,7 +122,12 @@ def load_region_seed(spark: SparkSession, source_dir: str, out_dir: str | None =
                                ("country_regions.not_null.region", counts["null_region"])) if bad]
     if failed:
         raise SeedCheckFailed(", ".join(failed))
-    return _store(spark, seed, "country_regions", out_dir)
+    return seed
+
+
+def load_region_seed(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the country-to-region lookup as a table after :func:`checked_regions`; values are kept as stored."""
+    return _store(spark, checked_regions(spark, source_dir), "country_regions", out_dir)
 
 
 def ingest_sources(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

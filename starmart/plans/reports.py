@@ -291,11 +291,13 @@ def approx_distinct_viewers_by_day(spark: SparkSession, source_dir: str, rsd: fl
     (relative standard deviation ``rsd``), so a day's state stays a few
     kilobytes however many events it has.
     """
-    pv = read_source(spark, source_dir, "page_views")
-    return (pv.groupBy(F.to_date("viewed_at").alias("view_date"))
-            .agg(F.count_distinct("view_id").alias("views"),
-                 F.approx_count_distinct("customer_id", rsd).cast("double").alias("viewers"),
-                 F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions")))
+    pv = read_source(spark, source_dir, "page_views").withColumn("view_date", F.to_date("viewed_at"))
+    # Counted apart: an exact count groups by view first, which would build both sketches for every view.
+    exact = pv.select("view_date", "view_id").distinct().groupBy("view_date").agg(F.count("*").alias("views"))
+    estimates = pv.groupBy("view_date").agg(
+        F.approx_count_distinct("customer_id", rsd).cast("double").alias("viewers"),
+        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions"))
+    return exact.join(estimates, "view_date").select("view_date", "views", "viewers", "sessions")
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -20,8 +20,7 @@ from starmart.plans.warehouse import Warehouse, resolve_customer_versions, versi
 from starmart.session import run_dir
 from starmart.sources.schemas import ORDER_COLUMNS, SCHEMAS
 from starmart.sources.tables import read_source, read_table_or_none
-from starmart.streaming.streams import (dedup_by_arrival, read_batches, read_stream,
-                                        stream_apply_cdc, stream_fact_append, stream_lookup_append)
+from starmart.streaming.streams import read_batches, read_stream, stream_apply_cdc, stream_events_once
 
 
 def stream_path(location: str, table: str) -> str:
@@ -29,21 +28,27 @@ def stream_path(location: str, table: str) -> str:
     return f"{location.rstrip('/')}/{table}*.parquet"
 
 
+PAGE_VIEW_SCHEMA = T.StructType([
+    T.StructField("view_id", T.LongType()), T.StructField("viewed_at", T.TimestampNTZType()),
+    T.StructField("view_date_key", T.IntegerType()), T.StructField("customer_id", T.LongType()),
+    T.StructField("product_id", T.LongType()), T.StructField("session_id", T.StringType()),
+    T.StructField("channel", T.StringType())])
+
+
 def stream_page_view_fact(spark: SparkSession, source_dir: str, state_dir: str | None = None,
-                          delay: str = "1 hour") -> DataFrame:
-    """Append page views to a fact as they arrive, replays dropped, late events kept.
+                          files_per_batch: int = 1000) -> DataFrame:
+    """Append page views to a fact as they arrive: replays once, late events kept.
 
-    Replays are dropped by a watermark on arrival time (``received_at``), so
-    events late by view time are never discarded.  The fact is written by the
-    exactly-once file sink; returns the stored fact.
+    Files may land in any order; returns the stored fact.
     """
     state_dir = state_dir or run_dir(spark, "page_view_stream")
-    views = read_stream(spark, stream_path(source_dir, "page_views"), SCHEMAS["page_views"])
-    unique = dedup_by_arrival(views, ["view_id"], "received_at", delay)
-    rows = unique.select("view_id", "viewed_at", date_key("viewed_at").alias("view_date_key"),
-                         "customer_id", "product_id", "session_id", "channel")
-    stream_fact_append(rows, f"{state_dir}/fact", f"{state_dir}/checkpoint")
-    return spark.read.parquet(f"{state_dir}/fact")
+    views = read_stream(spark, stream_path(source_dir, "page_views"), SCHEMAS["page_views"], files_per_batch)
+
+    def fact(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("view_date_key", date_key("viewed_at")).select(*PAGE_VIEW_SCHEMA.fieldNames())
+
+    stream_events_once(views, "view_id", "viewed_at", fact, f"{state_dir}/fact", f"{state_dir}/checkpoint")
+    return read_batches(spark, f"{state_dir}/fact", PAGE_VIEW_SCHEMA)
 
 
 VIEW_VERSION_SCHEMA = T.StructType([
@@ -52,7 +57,7 @@ VIEW_VERSION_SCHEMA = T.StructType([
 
 
 def stream_view_customer_version(spark: SparkSession, source_dir: str, state_dir: str | None = None,
-                                 delay: str = "1 hour") -> DataFrame:
+                                 files_per_batch: int = 1000) -> DataFrame:
     """Attach to each streamed page view the customer version valid on its view date.
 
     The customer dimension is static for the run and checkpointed once; each
@@ -62,16 +67,14 @@ def stream_view_customer_version(spark: SparkSession, source_dir: str, state_dir
     state_dir = state_dir or run_dir(spark, "view_version_stream")
     dim = Warehouse(spark, source_dir).dim_customers.select(
         "customer_id", "customer_key", "valid_from", "valid_to").checkpoint()
-    views = read_stream(spark, stream_path(source_dir, "page_views"), SCHEMAS["page_views"])
-    unique = dedup_by_arrival(views, ["view_id"], "received_at", delay)
+    views = read_stream(spark, stream_path(source_dir, "page_views"), SCHEMAS["page_views"], files_per_batch)
 
     def lookup(batch: DataFrame) -> DataFrame:
         rows = batch.select("view_id", "viewed_at", "customer_id")
-        return resolve_customer_versions(rows, dim, "viewed_at").select(
-            "view_id", "viewed_at", "customer_id", "customer_key")
+        return resolve_customer_versions(rows, dim, "viewed_at").select(*VIEW_VERSION_SCHEMA.fieldNames())
 
     sink = f"{state_dir}/sink"
-    stream_lookup_append(unique, lookup, sink, f"{state_dir}/checkpoint")
+    stream_events_once(views, "view_id", "viewed_at", lookup, sink, f"{state_dir}/checkpoint")
     return read_batches(spark, sink, VIEW_VERSION_SCHEMA)
 
 

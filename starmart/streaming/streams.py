@@ -1,22 +1,18 @@
 """Structured Streaming operators.
 
-* :func:`stream_fact_append` - append a de-duplicated event stream to a fact
-  table through the exactly-once file sink.
-* :func:`stream_lookup_append` - attach a static dimension's version to each
-  micro-batch (effective-dated) and store the batch idempotently.
+* :func:`stream_events_once` - store each event of a stream with repeated and
+  late deliveries once, after any per-batch work such as a version lookup.
 * :func:`stream_apply_cdc` - keep a table current from a change stream.
 
 Every query runs with a checkpoint folder, so a restart resumes after the
 last committed micro-batch.  Sinks written from ``foreachBatch`` overwrite a
 folder named by the batch id, so a replayed batch replaces its own output
-instead of adding to it.  Deduplication uses a watermark on the *arrival*
-time column: duplicates arrive close together, so state stays bounded while
-events that are late by event time are still kept.
+instead of adding to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +20,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from starmart.sources.tables import read_table_or_none
+
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = 1000) -> DataFrame:
     """Parquet files under ``path`` as a stream, ``files_per_batch`` files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def dedup_by_arrival(stream: DataFrame, id_cols: Sequence[str], arrival_col: str,
-                     delay: str = "1 hour") -> DataFrame:
-    """Drop replayed events: one row per id among events arriving within ``delay``.
-
-    Watermarks need a zone-aware timestamp, so the zone-less arrival column is
-    read as UTC for the watermark only; the output keeps the original columns.
-    """
-    wm_col = "__arrival"
-    marked = stream.withColumn(wm_col, F.to_utc_timestamp(F.col(arrival_col).cast("timestamp"), "UTC"))
-    return (marked.withWatermark(wm_col, delay).dropDuplicatesWithinWatermark(list(id_cols))
-            .drop(wm_col))
-
-
 def _run(writer, available_now: bool = True) -> StreamingQuery:
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
@@ -51,14 +36,6 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
     return q
 
 
-def stream_fact_append(stream: DataFrame, fact_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Append ``stream`` to the Parquet fact at ``fact_path`` (exactly once per batch)."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", fact_path).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
-
-
 def batch_sink(sink_path: str, transform: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function writing ``transform(batch)`` to ``sink_path/batch=<id>``.
 
@@ -69,12 +46,39 @@ def batch_sink(sink_path: str, transform: Callable[[DataFrame], DataFrame]):
     return write
 
 
-def stream_lookup_append(stream: DataFrame, lookup: Callable[[DataFrame], DataFrame],
-                         sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run the batch ``lookup`` on every micro-batch and store its result idempotently."""
-    writer = (stream.writeStream.foreachBatch(batch_sink(sink_path, lookup))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+def unseen_events(batch: DataFrame, batch_id: int, sink_path: str, id_col: str, at: str) -> DataFrame:
+    """Events of ``batch`` whose id no earlier batch in ``sink_path`` stored, one row each.
+
+    Copies of an event carry the same time ``at``, so only the stored days
+    that the batch touches are read.  There is no watermark: an event is kept
+    however late it comes.
+    """
+    unique = batch.dropDuplicates([id_col])
+    stored = read_table_or_none(batch.sparkSession, sink_path)
+    if stored is None or "batch" not in stored.columns:
+        return unique
+    # One row per calendar day in the batch.
+    days = [r[0] for r in batch.select(F.to_date(at)).distinct().collect()]
+    seen = stored.where((F.col("batch") < batch_id) & F.col("day").isin(days)).select(id_col)
+    return unique.join(seen, id_col, "left_anti")
+
+
+def stream_events_once(stream: DataFrame, id_col: str, at: str, transform: Callable[[DataFrame], DataFrame],
+                       sink_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Store ``transform`` of every event once, whatever the order in which events and copies arrive.
+
+    ``transform`` must keep ``id_col`` and ``at``.  Rows lie in folders by
+    batch and day; a replayed batch replaces its own.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held = batch.persist()
+        try:
+            new = transform(unseen_events(held, batch_id, sink_path, id_col, at)).withColumn("day", F.to_date(at))
+            (new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day")
+             .parquet(f"{sink_path}/batch={batch_id}"))
+        finally:
+            held.unpersist()
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def stream_apply_cdc(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame],

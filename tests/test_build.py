@@ -52,3 +52,46 @@ def test_generated_shop_is_reproducible(spark, scratch):
     assert lines.groupBy("order_id").count().where("count < 1 OR count > 3").count() == 0
     assert lines.where(F.col("quantity") <= 0).count() == 0
     assert os.path.isdir(f"{scratch}/a/address_history.parquet")
+
+
+def test_sample_source_is_sized_like_the_shop(spark, sf0001, scratch):
+    from starmart.plans.sample import generate_sample_source
+    out = {r.table_name: r.row_count for r in generate_sample_source(spark, sf0001, f"{scratch}/shop").collect()}
+    orders = spark.read.parquet(f"{sf0001}/shop_orders.parquet").count()
+    assert out["shop_orders"] == orders and out["order_lines"] >= orders
+    lines = spark.read.parquet(f"{scratch}/shop/order_lines.parquet")
+    assert lines.select("order_item_id").distinct().count() == lines.count()
+
+
+def test_build_applies_every_pending_extract(spark, sf0001, scratch):
+    """A build after two new extracts equals the history of all runs."""
+    from pyspark.sql import functions as F
+    from starmart.plans.warehouse import SNAPSHOT_COLUMNS, customer_history
+    extracts = spark.read.parquet(f"{sf0001}/customer_extracts.parquet")
+    prior = customer_history(extracts.where(F.col("extracted_at") < "2024-06-01"))
+    build_warehouse(spark, sf0001, f"{scratch}/wh", prior_snapshot=prior)
+    built = published(spark, f"{scratch}/wh", "customer_snapshot")
+    if built is None:                       # the sample's own faults keep it from being published
+        built = spark.read.parquet(f"{scratch}/wh/customer_snapshot/*")
+    want = customer_history(extracts).select(*SNAPSHOT_COLUMNS)
+    assert built.select(*SNAPSHOT_COLUMNS).exceptAll(want).count() == 0 and built.count() == want.count()
+
+
+def test_gates_stop_planted_faults(spark, sf0001, scratch):
+    import pytest
+    from datetime import timedelta
+    from pyspark.sql import functions as F
+    from starmart.operators.history import run_snapshots
+    from starmart.plans.models import SeedCheckFailed, dim_customers
+    src = f"{scratch}/src"
+    _clean_source(spark, src)
+    regions = spark.read.parquet(f"{src}/country_regions.parquet")
+    regions.limit(1).write.mode("append").parquet(f"{src}/country_regions.parquet")
+    with pytest.raises(SeedCheckFailed, match="unique"):
+        dim_customers(spark, src)
+    runs = spark.read.parquet(f"{sf0001}/customer_extracts.parquet")
+    first, *_, last = sorted(r[0] for r in runs.select("extracted_at").distinct().collect())
+    run_snapshots(spark, runs.where(F.col("extracted_at") == F.lit(last)), f"{scratch}/s", "customer_id", "extracted_at", ["city"])
+    with pytest.raises(ValueError, match="older"):
+        run_snapshots(spark, runs.where(F.col("extracted_at") <= F.lit(first + timedelta(days=1))), f"{scratch}/s",
+                      "customer_id", "extracted_at", ["city"])

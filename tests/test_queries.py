@@ -121,7 +121,16 @@ ODD_JOBS = [reports.revenue_by_month_category, reports.amount_paid_by_channel, r
 
 @pytest.mark.parametrize("job", ODD_JOBS, ids=lambda j: j.__name__)
 def test_runs_on_odd_rows(spark, odd_dir, job):
-    assert job(spark, odd_dir).count() >= 0
+    rows = job(spark, odd_dir)
+    assert rows.count() > 0
+    # The same rows from the same tables, whatever the partitions.
+    assert rows.exceptAll(job(spark, odd_dir)).count() == 0
+
+
+def test_preview_shows_ten_fact_lines(spark, sf0001):
+    preview = reports.preview_fact_rows(spark, sf0001)
+    assert preview.count() == 10
+    assert preview.exceptAll(models.fact_orders(spark, sf0001).select(*preview.columns)).count() == 0
 
 
 def test_fact_laws(spark, sf001):

@@ -29,10 +29,10 @@ def test_contract_report_on_sample(spark, sf001):
 
 def test_ingest_rejects_mistyped_column(spark, sf0001, scratch):
     src = f"{scratch}/src"
-    shutil.copytree(sf0001, src)
-    shutil.rmtree(f"{src}/payments.parquet", ignore_errors=True)
-    if os.path.exists(f"{src}/payments.parquet"):
-        os.remove(f"{src}/payments.parquet")
+    os.mkdir(src)
+    for f in os.listdir(sf0001):
+        if f.endswith(".parquet") and f != "payments.parquet":
+            shutil.copyfile(f"{sf0001}/{f}", f"{src}/{f}")
     bad = read_source(spark, sf0001, "payments").withColumn("amount", F.col("amount").cast("double"))
     bad.write.parquet(f"{src}/payments.parquet")
     with pytest.raises(SchemaMismatch, match="amount"):

@@ -44,6 +44,18 @@ def test_page_view_fact_survives_restart(spark, sf0001, scratch):
     assert out.count() == out.select("view_id").distinct().count()
 
 
+def test_page_views_in_any_landing_order(spark, sf0001, scratch):
+    """Six files that land out of arrival order, with a restart, lose and repeat nothing."""
+    src = f"{scratch}/src"
+    files = _split_source(sf0001, src, "page_views", 6)
+    for order in ((5, 0), (3, 1), (4, 2)):
+        for i in order:
+            pq.write_table(files[i][1], files[i][0])
+        out = stream_page_view_fact(spark, src, f"{scratch}/state", files_per_batch=1)
+    batch = spark.read.parquet(os.path.join(sf0001, "page_views.parquet")).dropDuplicates(["view_id"])
+    assert _rows(out, ["view_id", "viewed_at"]) == _rows(batch, ["view_id", "viewed_at"])
+
+
 def test_view_versions_equal_batch(spark, sf0001, scratch):
     src = f"{scratch}/src"
     for path, part in _split_source(sf0001, src, "page_views", 2):
