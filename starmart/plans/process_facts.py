@@ -97,12 +97,12 @@ def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_view_factless(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key-only page view rows: date key, customer version, product key, session and channel."""
     wh = Warehouse(spark, source_dir)
-    views = wh.source("page_views").dropDuplicates(["view_id"]).select(
-        "view_id", "viewed_at", "customer_id", "product_id", "session_id", "channel")
+    views = factless_fact(wh.source("page_views"), "view_id", [
+        F.col(c) for c in ("viewed_at", "customer_id", "product_id", "session_id", "channel")])
     keyed = resolve_customer_versions(views, wh.dim_customers, "viewed_at")
     keyed = keyed.join(wh.dim_products.select("product_id", "product_key"), "product_id", "left")
-    return factless_fact(keyed, "view_id", [date_key("viewed_at").alias("view_date_key"), "customer_key",
-                                            "product_key", "session_id", "channel"])
+    return keyed.select("view_id", date_key("viewed_at").alias("view_date_key"), "customer_key",
+                        "product_key", "session_id", "channel")
 
 
 def snowflake_product_category(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

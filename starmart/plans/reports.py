@@ -572,8 +572,7 @@ def change_capture_lag(spark: SparkSession, source_dir: str, late_after_hours: f
     sequence numbers, so ``repeated_events`` are redeliveries; ``late_events``
     counts distinct events captured more than ``late_after_hours`` after their
     commit (``updated_at``), and ``max_lag_hours`` is the longest such delay.
-    A feed whose late or repeated counts jump needs a longer look-back in the
-    incremental loads.
+    A jump in late or repeated events points to trouble in the capture.
     """
     from starmart.functions.dates import hours_between
     ch = read_source(spark, source_dir, "order_changes")

@@ -121,10 +121,10 @@ ODD_JOBS = [reports.revenue_by_month_category, reports.amount_paid_by_channel, r
 
 @pytest.mark.parametrize("job", ODD_JOBS, ids=lambda j: j.__name__)
 def test_runs_on_odd_rows(spark, odd_dir, job):
-    rows = job(spark, odd_dir)
-    assert rows.count() > 0
-    # The same rows from the same tables, whatever the partitions.
-    assert rows.exceptAll(job(spark, odd_dir)).count() == 0
+    rows = _bag(job(spark, odd_dir).collect())
+    assert rows
+    # The same tables give the same rows again.
+    assert rows == _bag(job(spark, odd_dir).collect())
 
 
 def test_preview_shows_ten_fact_lines(spark, sf0001):
