@@ -5,6 +5,7 @@
 * :func:`fact_payments` - a second fact at payment grain, keyed to the customer
   version valid on the payment date.
 * :func:`page_view_factless` - key-only page view rows.
+* :func:`fact_inventory_snapshot` - stock per product and day, also between counts.
 * :func:`snowflake_product_category` - category sub-dimension of the products.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
@@ -105,6 +106,54 @@ def page_view_factless(spark: SparkSession, source_dir: str) -> DataFrame:
                         "product_key", "session_id", "channel")
 
 
+def daily_stock(counts: DataFrame) -> DataFrame:
+    """Stock per product and day from the first count to the last day of all counts, levels held between counts.
+
+    A recount replaces the day's earlier count.  Each count adds its change of
+    the warehouse's level to the product's total, which then holds until the
+    product's next count; only those spans are expanded into days.
+    """
+    daily = counts.groupBy("product_id", "warehouse", "counted_on").agg(
+        F.max_by("on_hand", F.struct("counted_at", "count_id")).cast("bigint").alias("level"))
+    by_place = Window.partitionBy("product_id", "warehouse").orderBy("counted_on")
+    before = F.lag("level").over(by_place)
+    steps = daily.withColumns({"step": F.col("level") - F.coalesce(before, F.lit(0)),
+                               "opened": before.isNull().cast("int")})
+    days = steps.groupBy("product_id", "counted_on").agg(F.sum("step").alias("step"), F.sum("opened").alias("opened"))
+    by_product = Window.partitionBy("product_id").orderBy("counted_on")
+    last_day = counts.select(F.max("counted_on")).scalar()
+    until = F.coalesce(F.date_sub(F.lead("counted_on").over(by_product), 1), last_day)
+    held = days.select("product_id", "counted_on", F.sum("step").over(by_product).alias("on_hand"),
+                       F.sum("opened").over(by_product).cast("int").alias("warehouses"), until.alias("until"))
+    spread = held.withColumn("day", F.explode(F.sequence("counted_on", "until")))
+    return spread.select("product_id", date_key("day").alias("date_key"), "on_hand", "warehouses",
+                         F.datediff("day", "counted_on").alias("days_since_count"))
+
+
+def fact_inventory_snapshot(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the daily stock snapshot in folders by month; returns the stored table."""
+    path = f"{out_dir or run_dir(spark, 'inventory')}/fact_inventory"
+    snap = daily_stock(read_source(spark, source_dir, "stock_counts"))
+    full_refresh(snap.withColumn("month_key", (F.col("date_key") / 100).cast("int")), path, ["month_key"])
+    return spark.read.parquet(path).select(*snap.columns)
+
+
+FACT_INVENTORY_SNAPSHOT_SQL = """
+WITH lvl AS (SELECT product_id, warehouse, counted_on, on_hand FROM stock_counts
+             QUALIFY row_number() OVER (PARTITION BY product_id, warehouse, counted_on
+                                        ORDER BY counted_at DESC, count_id DESC) = 1),
+grid AS (SELECT product_id, CAST(d AS DATE) AS day FROM (SELECT product_id, min(counted_on) AS f FROM lvl GROUP BY 1),
+         generate_series(f, (SELECT max(counted_on) FROM lvl), INTERVAL 1 DAY) t(d)),
+places AS (SELECT DISTINCT product_id, warehouse FROM lvl),
+seen AS (SELECT g.product_id, g.day, l.on_hand, l.counted_on
+         FROM grid g JOIN places p ON p.product_id = g.product_id
+         ASOF JOIN lvl l ON l.product_id = p.product_id AND l.warehouse = p.warehouse AND l.counted_on <= g.day)
+SELECT product_id, CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_key, CAST(sum(on_hand) AS BIGINT) AS on_hand,
+       CAST(count(*) AS INTEGER) AS warehouses, CAST(day - max(counted_on) AS INTEGER) AS days_since_count
+FROM seen GROUP BY product_id, day
+"""
+
+
 def snowflake_product_category(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Category sub-dimension with a hashed key; the product dimension is written keyed to it."""
     out_dir = out_dir or run_dir(spark, "snowflake")

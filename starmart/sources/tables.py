@@ -67,9 +67,9 @@ def read_checked(spark: SparkSession, location: str, name: str) -> DataFrame:
     return read_source(spark, location, name, declared)
 
 
-def load_lookup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a CSV lookup that has a header row, with an explicit schema."""
-    return spark.read.csv(path, header=True, schema=schema, enforceSchema=False)
+def load_lookup(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """Load a CSV lookup that has a header row, with an explicit schema; ``options`` go to the CSV reader."""
+    return spark.read.csv(path, header=True, schema=schema, enforceSchema=False, **options)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

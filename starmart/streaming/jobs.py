@@ -20,7 +20,8 @@ from starmart.plans.warehouse import Warehouse, resolve_customer_versions, versi
 from starmart.session import run_dir
 from starmart.sources.schemas import ORDER_COLUMNS, SCHEMAS
 from starmart.sources.tables import read_source, read_table_or_none
-from starmart.streaming.streams import read_batches, read_stream, stream_apply_cdc, stream_events_once
+from starmart.streaming.streams import (read_batches, read_stream, stream_apply_cdc, stream_events_once,
+                                       stream_totals_once)
 
 
 def stream_path(location: str, table: str) -> str:
@@ -78,6 +79,41 @@ def stream_view_customer_version(spark: SparkSession, source_dir: str, state_dir
     return read_batches(spark, sink, VIEW_VERSION_SCHEMA)
 
 
+HOURLY_VIEWS_SCHEMA = T.StructType([
+    T.StructField("view_hour", T.TimestampNTZType()), T.StructField("product_id", T.LongType()),
+    T.StructField("views", T.LongType()), T.StructField("signed_in_views", T.LongType())])
+
+
+def stream_hourly_product_views(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                                files_per_batch: int = 1000) -> DataFrame:
+    """Views per clock hour and product, kept current from the stream of page views.
+
+    Each micro-batch stores its new views and what they add to the hours, so
+    the table is current after every batch: the sum of the stored additions.
+    Repeated deliveries count once and late views count in their own hour.
+    """
+    state_dir = state_dir or run_dir(spark, "hourly_views_stream")
+    views = read_stream(spark, stream_path(source_dir, "page_views"), SCHEMAS["page_views"], files_per_batch)
+    views = views.where(F.col("product_id").isNotNull()).select("view_id", "viewed_at", "product_id", "customer_id")
+
+    def hourly(new: DataFrame) -> DataFrame:
+        return (new.groupBy(F.date_trunc("hour", "viewed_at").cast("timestamp_ntz").alias("view_hour"), "product_id")
+                .agg(F.count(F.lit(1)).alias("views"), F.count("customer_id").alias("signed_in_views")))
+
+    stream_totals_once(views, "view_id", "viewed_at", hourly, f"{state_dir}/views", f"{state_dir}/hourly",
+                       f"{state_dir}/checkpoint")
+    added = read_batches(spark, f"{state_dir}/hourly", HOURLY_VIEWS_SCHEMA)
+    return added.groupBy("view_hour", "product_id").agg(F.sum("views").alias("views"),
+                                                        F.sum("signed_in_views").alias("signed_in_views"))
+
+
+STREAM_HOURLY_PRODUCT_VIEWS_SQL = """
+SELECT date_trunc('hour', viewed_at) AS view_hour, product_id, count(DISTINCT view_id) AS views,
+       count(DISTINCT view_id) FILTER (customer_id IS NOT NULL) AS signed_in_views
+FROM page_views WHERE product_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def stream_order_cdc(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep the orders table current from the change log read as a stream.
 

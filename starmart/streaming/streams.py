@@ -81,6 +81,24 @@ def stream_events_once(stream: DataFrame, id_col: str, at: str, transform: Calla
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
+def stream_totals_once(stream: DataFrame, id_col: str, at: str, summarise: Callable[[DataFrame], DataFrame],
+                       events_path: str, totals_path: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Store every event once, and per batch ``summarise`` of its new events.
+
+    The summaries must add up: their sum over all batches is the total.  A
+    replayed batch replaces both of its folders.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = unseen_events(batch, batch_id, events_path, id_col, at).withColumn("day", F.to_date(at))
+        stored = f"{events_path}/batch={batch_id}"
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(stored))
+        # The stored rows, so that both folders agree.
+        summarise(batch.sparkSession.read.schema(new.schema).parquet(stored)).write.mode("overwrite").parquet(
+            f"{totals_path}/batch={batch_id}")
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
+
+
 def stream_apply_cdc(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame],
                      changes_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Store each micro-batch of change events, reduced to the last event per key.

@@ -4,7 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from starmart.plans import build, checks, customers, models, order_loads, process_facts, reports, vault_loads
+from starmart.plans import behaviour, build, checks, corrections, customers, models, order_loads, process_facts
+from starmart.plans import published, reports, vault_loads
 from starmart.plans import warehouse as wm
 from starmart.streaming import jobs as stream_jobs
 
@@ -57,6 +58,16 @@ ORACLES = {
     "customer_versions_with_current": (C.customer_versions_with_current, C.CUSTOMER_VERSIONS_WITH_CURRENT_SQL),
     "customer_moves": (C.customer_moves, C.CUSTOMER_MOVES_SQL),
     "fact_orders_dual_keys": (C.fact_orders_dual_keys, C.FACT_ORDERS_DUAL_KEYS_SQL),
+    "products_bought_together": (behaviour.products_bought_together, behaviour.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "checkout_funnel": (behaviour.checkout_funnel, behaviour.CHECKOUT_FUNNEL_SQL),
+    "revenue_by_last_referrer": (behaviour.revenue_by_last_referrer, behaviour.REVENUE_BY_LAST_REFERRER_SQL),
+    "conform_source_codes": (corrections.conform_source_codes, corrections.CONFORM_SOURCE_CODES_SQL),
+    "erase_removed_customers": (corrections.erase_removed_customers, corrections.ERASE_REMOVED_CUSTOMERS_SQL),
+    "nightly_order_loads": (order_loads.nightly_order_loads, order_loads.NIGHTLY_ORDER_LOADS_SQL),
+    "compare_fact_builds": (order_loads.compare_fact_builds, order_loads.COMPARE_FACT_BUILDS_SQL),
+    "fact_inventory_snapshot": (process_facts.fact_inventory_snapshot, process_facts.FACT_INVENTORY_SNAPSHOT_SQL),
+    "publish_sales_summary": (published.publish_sales_summary, published.PUBLISH_SALES_SUMMARY_SQL),
+    "stream_hourly_product_views": (stream_jobs.stream_hourly_product_views, stream_jobs.STREAM_HOURLY_PRODUCT_VIEWS_SQL),
     "rekey_fact_after_snapshot": (C.rekey_fact_after_snapshot, C.REKEY_FACT_AFTER_SNAPSHOT_SQL),
     "run_data_tests": (K.run_data_tests, K.RUN_DATA_TESTS_SQL),
     "enforce_schema_contract": (K.enforce_schema_contract, K.ENFORCE_SCHEMA_CONTRACT_SQL),
