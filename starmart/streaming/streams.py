@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from starmart.sources.tables import read_table_or_none
+from starmart.functions.dates import ntz_literal
+from starmart.sources.tables import full_refresh, read_table_or_none
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -46,20 +47,30 @@ def batch_sink(sink_path: str, transform: Callable[[DataFrame], DataFrame]):
     return write
 
 
+def month_key(at: Column | str) -> Column:
+    """The month of a timestamp as the integer ``yyyyMM``, by which stored events are laid out."""
+    return (F.year(at) * 100 + F.month(at)).cast("int")
+
+
+def write_events(df: DataFrame, at: str, path: str) -> None:
+    """Replace the events at ``path``, in folders by month and in order of time within each file."""
+    full_refresh(df.withColumn("month", month_key(at)), path, ["month"], ["month", at])
+
+
 def unseen_events(batch: DataFrame, batch_id: int, sink_path: str, id_col: str, at: str) -> DataFrame:
     """Events of ``batch`` whose id no earlier batch in ``sink_path`` stored, one row each.
 
-    Copies of an event carry the same time ``at``, so only the stored days
-    that the batch touches are read.  There is no watermark: an event is kept
-    however late it comes.
+    Copies of an event carry the same time ``at``, so only stored events in
+    the batch's span of time are read.  There is no watermark: an event is
+    kept however late it comes.
     """
     unique = batch.dropDuplicates([id_col])
     stored = read_table_or_none(batch.sparkSession, sink_path)
     if stored is None or "batch" not in stored.columns:
         return unique
-    # One row per calendar day in the batch.
-    days = [r[0] for r in batch.select(F.to_date(at)).distinct().collect()]
-    seen = stored.where((F.col("batch") < batch_id) & F.col("day").isin(days)).select(id_col)
+    first, last = (ntz_literal(t) if t else F.lit(None) for t in batch.agg(F.min(at), F.max(at)).first())
+    seen = stored.where((F.col("batch") < batch_id) & F.col("month").between(month_key(first), month_key(last))
+                        & F.col(at).between(first, last)).select(id_col)
     return unique.join(seen, id_col, "left_anti")
 
 
@@ -68,14 +79,12 @@ def stream_events_once(stream: DataFrame, id_col: str, at: str, transform: Calla
     """Store ``transform`` of every event once, whatever the order in which events and copies arrive.
 
     ``transform`` must keep ``id_col`` and ``at``.  Rows lie in folders by
-    batch and day; a replayed batch replaces its own.
+    batch and month; a replayed batch replaces its own.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         held = batch.persist()
         try:
-            new = transform(unseen_events(held, batch_id, sink_path, id_col, at)).withColumn("day", F.to_date(at))
-            (new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day")
-             .parquet(f"{sink_path}/batch={batch_id}"))
+            write_events(transform(unseen_events(held, batch_id, sink_path, id_col, at)), at, f"{sink_path}/batch={batch_id}")
         finally:
             held.unpersist()
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
@@ -90,9 +99,9 @@ def stream_totals_once(stream: DataFrame, id_col: str, at: str, summarise: Calla
     replayed batch replaces both of its folders.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = unseen_events(batch, batch_id, events_path, id_col, at).withColumn("day", F.to_date(at))
+        new = unseen_events(batch, batch_id, events_path, id_col, at)
         stored = f"{events_path}/batch={batch_id}"
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(stored))
+        write_events(new, at, stored)
         # The stored rows, so that both folders agree.
         summarise(batch.sparkSession.read.schema(new.schema).parquet(stored)).write.mode("overwrite").parquet(
             f"{totals_path}/batch={batch_id}")

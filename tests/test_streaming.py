@@ -6,7 +6,8 @@ import shutil
 import pyarrow.parquet as pq
 
 from starmart.plans.order_loads import apply_order_cdc
-from starmart.streaming.jobs import stream_order_cdc, stream_page_view_fact, stream_view_customer_version
+from starmart.streaming.jobs import (stream_hourly_product_views, stream_order_cdc, stream_page_view_fact,
+                                     stream_view_customer_version)
 from starmart.plans.process_facts import page_view_factless
 
 
@@ -80,3 +81,15 @@ def test_order_cdc_stream_equals_batch(spark, sf0001, scratch):
     again = stream_order_cdc(spark, src, state)          # nothing new: same table, nothing refolded
     assert _rows(again, cols) == _rows(batch, cols)
     assert spark.read.parquet(f"{state}/_folded").count() == 2
+
+
+def test_hourly_views_survive_any_landing_order_and_restart(spark, sf0001, scratch):
+    views = spark.read.parquet(f"{sf0001}/page_views.parquet")
+    want = sorted(stream_hourly_product_views(spark, sf0001, f"{scratch}/whole").collect())
+    src = f"{scratch}/src"
+    # Newest events land first; a whole part is delivered again at the end.
+    parts = [views.where("month(viewed_at) > 8"), views.where("month(viewed_at) <= 8"), views.where("month(viewed_at) = 3")]
+    for i, part in enumerate(parts):
+        part.write.parquet(f"{src}/page_views_{i}.parquet")
+        got = stream_hourly_product_views(spark, src, f"{scratch}/state")
+    assert sorted(got.collect()) == want
