@@ -8,6 +8,7 @@ mask personal data and check schema contracts and histories.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
@@ -16,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY
-from starmart.operators.quality import (Check, check_dependency, check_freshness, check_history,
-                                        check_not_negative, check_suite, custom_check, mask_pii,
-                                        schema_contract_report)
+from starmart.operators.quality import (Check, ContractBroken, check_dependency, check_freshness, check_history,
+                                        check_not_negative, check_suite, custom_check, enforce_contract,
+                                        mask_pii, schema_contract_report)
 from starmart.plans.warehouse import FACT_ORDERS_SQL, STG_CUSTOMERS_SQL, Warehouse
 from starmart.session import run_dir
 from starmart.sources.schemas import (CUSTOMER_SEGMENTS, DATABASE_TABLES, NOT_NULL, ORDER_CHANNELS,
                                       ORDER_STATUSES, PAYMENT_METHODS, SCHEMAS)
-from starmart.sources.tables import read_source, source_path
+from starmart.sources.tables import full_refresh, read_source, source_path
 
 
 # ---------------------------------------------------------------------------
@@ -260,13 +261,33 @@ def mask_customer_pii(spark: SparkSession, source_dir: str, salt: str = "pii-sal
     return masked.select("customer_id", "email_hash", "city", "country", "segment")
 
 
-def enforce_schema_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per table and declared column: expected and actual type, NULL rows and ok.
+def load_under_contract(spark: SparkSession, source_dir: str, report: DataFrame, out_dir: str) -> None:
+    """Land the shop's tables in ``out_dir``; raises ContractBroken before any write if ``report`` has a breach."""
+    enforce_contract(report)
+    for t in DATABASE_TABLES:
+        full_refresh(read_source(spark, source_dir, t), f"{out_dir}/{t}")
+
+
+def enforce_schema_contract(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the shop's tables only if all keep their schema contract; returns the contract report.
 
-    Each table is read with its own file schema (footer only) and scanned
-    once for NULL counts.  Use
-    :func:`starmart.operators.quality.enforce_contract` to fail a load.
+    The report has one row per table and declared column: expected and actual
+    type, NULL rows and ok.  It is stored in ``out_dir`` as ``contract_report``
+    whatever the outcome.  One breach fails the whole load: no table is
+    written, and those of an earlier load stay as they are.
     """
+    out_dir = out_dir or run_dir(spark, "contract_load")
+    full_refresh(contract_report(spark, source_dir), f"{out_dir}/contract_report")
+    report = spark.read.parquet(f"{out_dir}/contract_report")
+    try:
+        load_under_contract(spark, source_dir, report, out_dir)
+    except ContractBroken as breach:
+        logging.getLogger(__name__).warning("load of %s failed, contract broken by %s", source_dir, breach)
+    return report
+
+
+def contract_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contract report of the shop's tables, each read with its own file schema and scanned once for NULL counts."""
     parts = []
     for t in DATABASE_TABLES:
         df = spark.read.parquet(source_path(source_dir, t))
