@@ -94,15 +94,17 @@ def take(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
     where there is such a column, follows the text.  Rows come range-sorted by
     virtual finish time, pass by pass.
     """
-    plan = mix(docs.select("doc_id", "source", "text"), weights, max_repeats) \
-        .groupBy("doc_id").agg(F.max("size").alias("__size"), F.max("taken").alias("__taken"),
-                               F.max(F.col("source_size") / F.greatest("target", F.lit(1.0))).alias("__pass"),
-                               F.min("finish_time").alias("__finish"))
+    text_key = F.xxhash64("text")
+    plan = mix(docs.select("doc_id", "source", "text", text_key.alias("__text")), weights, max_repeats) \
+        .groupBy(F.col("doc_id").alias("__id"), "__text").agg(
+            F.max("size").alias("__size"), F.max("taken").alias("__taken"), F.min("finish_time").alias("__finish"),
+            F.max(F.col("source_size") / F.greatest("target", F.lit(1.0))).alias("__pass"))
     whole = F.when(F.col("__size") == 0, 1).otherwise(F.floor(F.col("__taken") / F.greatest("__size", F.lit(1))))
     rest = F.when(F.col("__size") == 0, 0).otherwise(F.col("__taken") % F.greatest("__size", F.lit(1)))
     copies = F.sequence(F.lit(1), (whole + F.when(rest > 0, 1).otherwise(0)).cast("int"))
     some = F.col("__size").isNull() | (F.col("__taken") > 0) | (F.col("__size") == 0)
-    served = (docs.join(plan, docs["doc_id"].eqNullSafe(plan["doc_id"]), "left").drop(plan["doc_id"]).where(some)
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key == F.col("__text"))
+    served = (docs.join(plan, same, "left").where(some)
               .withColumn("__copy", F.explode(F.when(F.col("__size").isNull(), F.array(F.lit(1))).otherwise(copies))))
     part = F.col("__copy") > whole
     # The first `rest` words with the white space before each.

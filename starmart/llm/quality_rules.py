@@ -86,18 +86,29 @@ def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     have counts of 0 and fail; repeated rows are judged each; an empty table
     gives no rows, and without labels the base rules alone decide.
     """
-    stats = staged(docs.select("doc_id", measured("text").alias("stats")), "statistics")
+    return _judged(docs.select("doc_id", measured("text").alias("stats")), labels)
+
+
+def _judged(measures: DataFrame, labels: DataFrame) -> DataFrame:
+    """Counts and verdict beside the other columns of ``measures`` (``stats`` and at least ``doc_id``)."""
+    stats = staged(measures, "statistics")
     model = fit_rules(stats, labels)
     counts = [F.col("stats")[i].cast("long").alias(name) for i, name in enumerate(COUNTS)]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (stats.select("doc_id", *counts, verdict("stats", model).alias("quality")).withColumn("base_failed", failed)
+    others = [c for c in stats.columns if c != "stats"]
+    return (stats.select(*others, *counts, verdict("stats", model).alias("quality")).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("quality") >= KEEP_FROM)))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`apply_rules` keeps, unchanged."""
-    judged = apply_rules(docs, labels).where("kept").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(judged, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+    """The rows of ``docs`` that :func:`apply_rules` keeps, unchanged.
+
+    Rows that share an id but not their text are judged each on its own.
+    """
+    measures = docs.select("doc_id", F.xxhash64("text").alias("__text"), measured("text").alias("stats"))
+    good = _judged(measures, labels).where("kept").select(F.col("doc_id").alias("__id"), "__text").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__text"))
+    return docs.join(good, same, "left_semi")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

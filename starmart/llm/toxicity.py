@@ -15,8 +15,8 @@ from starmart.llm.corpus import labelled, staged, table
 
 #: Grades of severity; 0 is clean.
 GRADES = 4
-#: Probability of any toxicity from which a document counts as toxic.
-TOXIC_FROM = 0.3
+#: Probability of any toxicity from which a document counts as toxic: a document with one or two hostile words reaches it.
+TOXIC_FROM = 0.2
 #: Most labelled documents to fit on and most words and word beginnings in the vocabulary.
 SAMPLE, VOCABULARY = 20_000, 1024
 #: Beginnings of a word that stand for its inflected forms.
@@ -95,7 +95,7 @@ def fit_severity(x: np.ndarray, grade: np.ndarray, words: list[str], steps: int
     x = np.vstack((x[~bare], np.zeros((1, x.shape[1])))).astype(float)
     grade, n, width = np.append(grade[~bare], 0), len(grade), x.shape[1]
     target = (grade[:, None] > np.arange(GRADES - 1)).astype(float)
-    params = np.concatenate((np.full(width, 0.5), [1.0], np.zeros(GRADES - 2)))
+    params = np.concatenate((np.full(width, 0.5), [3.0], np.zeros(GRADES - 2)))
     first, second = np.zeros_like(params), np.zeros_like(params)
     index = {w: i for i, w in enumerate(words)}
     for step in range(1, steps + 1 if n else 1):

@@ -62,3 +62,9 @@ def test_odd_rows(spark):
     assert take(docs).columns == docs.columns
     nothing = spark.createDataFrame(rows[:2], SCHEMA)
     assert [r.taken for r in mix(nothing).collect()] == [0, 0]
+
+
+def test_texts_that_share_an_id(spark):
+    docs = spark.createDataFrame([(1, "a", "x y", "", 3), (1, "a", "v " * 50, "", 100), (2, "b", "w " * 30, "", 60)], SCHEMA)
+    taken = sum(r.taken for r in mix(docs).collect())
+    assert sum(len(r.text.split()) for r in take(docs).collect()) == taken

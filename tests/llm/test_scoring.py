@@ -69,6 +69,9 @@ def test_quality_rules(spark, corpus):
     assert not out[1000].kept and out[1000].n_words == 0 and not out[1001].kept and out[1002].base_failed
     kept = quality_rules.keep_good(docs, labels)
     assert kept.columns == docs.columns and kept.count() == sum(g for g, _ in truth.values()) + 1
+    # A bad text under the id of a good one goes alone.
+    shared = spark.createDataFrame([(2, "too short", "s", "", "", "")], DOCS)
+    assert quality_rules.keep_good(docs.unionByName(shared), labels).where("doc_id = 2").count() == 1
     none = labels.limit(0)
     assert quality_rules.apply_rules(docs.limit(0), labels).count() == 0
     assert quality_rules.apply_rules(docs, none).where("kept").count() == 401
