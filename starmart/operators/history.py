@@ -25,6 +25,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from starmart.functions.dates import ntz_literal
 from starmart.operators.scans import exclusive_prefix, time_block
@@ -128,11 +129,14 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
                   until: datetime | None = None) -> DataFrame:
     """Apply extract runs one at a time, persisting the history after each.
 
-    State lives in ``state_dir``: ``v<N>`` holds the history after the N-th
-    applied run and ``_runs`` logs each applied run time.  A restart resumes
-    after the last logged run, so no run is applied twice and no version is
-    repeated; a run already applied changes nothing.  Runs after ``until``
-    are left for a later call.  Returns the stored history.
+    State lives in ``state_dir``.  The N-th applied run stores, below
+    ``versions/version=N``, the versions that it closed and those open after
+    it; closed ones are never written again.  The history after run N is every
+    run's closed versions and the open ones of run N.  ``_runs`` logs each
+    applied run time.  A restart resumes after the last logged run, so no run
+    is applied twice and no version is repeated; a run already applied changes
+    nothing.  Runs after ``until`` are left for a later call.  Returns the
+    stored history.
     """
     log_path = f"{state_dir}/_runs"
     log = read_table_or_none(spark, log_path)
@@ -140,13 +144,14 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
     # One row per extract run: the run list is tiny.
     runs = sorted(r[0] for r in extracts.select(run_col).distinct().collect())
     version = len(applied)
-    cols = [key, *carry_cols, *check_cols, VF, VT]
-    if version:
-        history = spark.read.parquet(f"{state_dir}/v{version}").select(*cols)
-    else:
-        # An empty history with the extract's column types, planned without data.
-        history = extracts.select(key, *carry_cols, *check_cols, F.col(run_col).alias(VF),
-                                  F.col(run_col).alias(VT)).where(F.lit(False))
+    # An empty history with the extract's column types, planned without data.
+    empty = extracts.select(key, *carry_cols, *check_cols, F.col(run_col).alias(VF),
+                            F.col(run_col).alias(VT)).where(F.lit(False))
+    layout = StructType([*empty.schema.fields, StructField("version", IntegerType()), StructField("is_open", BooleanType())])
+
+    def stored(rows: Column) -> DataFrame:
+        return spark.read.schema(layout).parquet(f"{state_dir}/versions").where(rows).select(*empty.columns)
+
     latest = applied[-1] if applied else None
     late = [run for run in runs if latest is not None and run < latest and run not in applied]
     if late:
@@ -158,17 +163,19 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
             break
         # Every stored valid_from is at or before the last applied run, and
         # an empty history has none.
-        nxt = scd2_snapshot(history, extracts.where(F.col(run_col) == ntz_literal(run)), key,
+        still_open = stored((F.col("version") == version) & F.col("is_open")) if version else empty
+        nxt = scd2_snapshot(still_open, extracts.where(F.col(run_col) == ntz_literal(run)), key,
                             check_cols, run, carry_cols, latest_valid_from=latest or datetime.min)
         version += 1
-        path = f"{state_dir}/v{version}"
-        nxt.write.mode("overwrite").parquet(path)
+        (nxt.withColumn("is_open", F.col(VT).isNull()).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("is_open").parquet(f"{state_dir}/versions/version={version}"))
         (spark.createDataFrame([(version,)], "version int")
          .select(ntz_literal(run).alias("run"), "version")
          .write.mode("append").parquet(log_path))
-        history = spark.read.parquet(path).select(*cols)
         latest = run
-    return history
+    if not version:
+        return empty
+    return stored((F.col("version") <= version) & (~F.col("is_open") | (F.col("version") == version)))
 
 
 # ---------------------------------------------------------------------------

@@ -19,6 +19,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starmart.functions.dates import hours_between, ntz_literal
 from starmart.operators.joins import anti_join
@@ -221,44 +222,49 @@ def check_suite(spark: SparkSession, models: Mapping[str, DataFrame], checks: Se
     """Failure count per check: ``check_name``, ``failures`` (0 when it passes).
 
     Uniqueness failures count distinct repeated values; all other kinds count
-    violating rows.  Every model is scanned once for all the checks that read
-    it: each row emits tagged entries (the checked key values, and one entry
-    per row predicate it violates), and a single aggregation over
-    (check, value) counts them.  The aggregation combines on the map side, so
-    a value held by many rows or a check violated by many rows is reduced
-    before the shuffle, and no join is needed for relationships.  Custom
-    checks run as their own queries.  With ``count_rows_of`` (a model name or
-    a list of them) the result also holds a ``__rows__.<model>`` row with each
-    model's row count.
+    violating rows.  Row predicates are counted in one plain aggregate per
+    model.  For uniqueness and relationships each row emits its checked keys,
+    tagged with the check's number, and a single aggregation over (check, key)
+    counts those of all models.  It combines on the map side, so a key held by
+    many rows is reduced before the shuffle, and no join is needed for
+    relationships.  Custom checks run as their own queries.  With
+    ``count_rows_of`` (a model name or a list of them) the result also holds a
+    ``__rows__.<model>`` row with each model's row count.
     """
     counted = [count_rows_of] if isinstance(count_rows_of, str) else list(count_rows_of or [])
-    tags: dict[str, list[tuple[str, Column, str]]] = {}
-    for c in checks:
-        if c.kind == "unique":
-            tags.setdefault(c.model, []).append((c.name, F.col(c.column).cast("string"), "u"))
-        elif c.kind == "relationships":
-            tags.setdefault(c.model, []).append((c.name, F.col(c.column).cast("string"), "c"))
-            tags.setdefault(c.parent[0], []).append((c.name, F.col(c.parent[1]).cast("string"), "p"))
-        elif c.kind in ROW_KINDS:
-            tags.setdefault(c.model, []).append((c.name, F.when(c.violation(), F.lit("")), "r"))
-    for model in counted:
-        tags.setdefault(model, []).append((f"__rows__.{model}", F.lit(""), "r"))
+    keys: dict[str, list[Column]] = {}
+    tallies: dict[str, list[tuple[str, Column]]] = {m: [(f"__rows__.{m}", F.count(F.lit(1)))] for m in counted}
+
+    def whole(model: str, column: str) -> bool:
+        return isinstance(models[model].schema[column].dataType, IntegralType)
+
+    for number, c in enumerate(checks):
+        if c.kind in ROW_KINDS:
+            tallies.setdefault(c.model, []).append((c.name, F.count_if(c.violation())))
+        elif c.kind != "custom":
+            sides = [(c.model, c.column), *([c.parent] if c.parent else [])]
+            # Whole numbers are compared as such, anything else as text.
+            numbers = all(whole(*side) for side in sides)
+            for is_parent, (model, column) in enumerate(sides):
+                keys.setdefault(model, []).append(F.struct(
+                    F.lit(number).alias("check"), F.lit(bool(is_parent)).alias("is_parent"),
+                    (F.col(column) if numbers else F.lit(None)).cast("bigint").alias("number"),
+                    (F.lit(None) if numbers else F.col(column)).cast("string").alias("text")))
 
     parts: list[DataFrame] = []
-    streams = []
-    for model, entries in tags.items():
-        values = F.array(*[F.struct(F.lit(n).alias("check_name"), v.alias("v"), F.lit(role).alias("role"))
-                           for n, v, role in entries])
-        streams.append(models[model].select(F.explode(values).alias("t")).select("t.*")
-                       .where(F.col("v").isNotNull()))
-    if streams:
-        per_value = (reduce(DataFrame.unionByName, streams).groupBy("check_name", "v")
-                     .agg(*[F.count_if(F.col("role") == r).alias(r) for r in ("u", "c", "p", "r")]))
-        bad = (F.when(F.col("r") > 0, F.col("r"))
-               .when(F.col("u") > 1, F.lit(1))
-               .when((F.col("c") > 0) & (F.col("p") == 0), F.col("c"))
-               .otherwise(F.lit(0)))
-        parts.append(per_value.groupBy("check_name").agg(F.sum(bad).alias("failures")))
+    for model, counts in tallies.items():
+        totals = models[model].agg(*[n.alias(f"n{i}") for i, (_, n) in enumerate(counts)])
+        parts.append(totals.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("check_name"), F.col(f"n{i}").alias("failures")) for i, (name, _) in enumerate(counts)]))))
+    if keys:
+        emitted = reduce(DataFrame.unionByName, [models[m].select(F.inline(F.array(*entries))) for m, entries in keys.items()])
+        per_key = (emitted.where("number IS NOT NULL OR text IS NOT NULL").groupBy("check", "number", "text")
+                   .agg(F.count_if("is_parent").alias("parents"), F.count_if(~F.col("is_parent")).alias("rows")))
+        unique = F.col("check").isin([i for i, c in enumerate(checks) if c.kind == "unique"])
+        bad = F.when(unique, (F.col("rows") > 1).cast("bigint")).when(F.col("parents") == 0, F.col("rows")).otherwise(0)
+        names = F.array(*[F.lit(c.name) for c in checks])
+        parts.append(per_key.groupBy("check").agg(F.sum(bad).alias("failures"))
+                     .select(F.get(names, F.col("check")).alias("check_name"), "failures"))
 
     for c in checks:
         if c.kind == "custom":

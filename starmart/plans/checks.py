@@ -179,12 +179,19 @@ def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the 60 checks and count failures per check.
 
     The mart models the checks read several times (customer dimension and
-    fact) are checkpointed first, so each is computed once; staging models are
-    cheap projections of the sources and stay lazy.
+    fact) are stored first, so each is computed once and every check reads
+    only its columns; staging models are cheap projections of the sources and
+    stay lazy.
     """
     wh = Warehouse(spark, source_dir)
-    dim = wh.dim_customers.checkpoint()
-    fact = wh.fact_orders(dim_customers=dim).checkpoint()
+    folder = run_dir(spark, "data_tests")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        full_refresh(df, f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    dim = stored(wh.dim_customers, "dim_customers")
+    fact = stored(wh.fact_orders(dim_customers=dim), "fact_orders")
     return check_suite(spark, check_models(wh, dim, fact), warehouse_checks())
 
 
