@@ -40,3 +40,12 @@ def test_odd_rows(spark):
     text = {r.doc_id: r.text for r in out}
     assert text[0] == "same\nline" and text[1] == "" and text[None] == "" and text[30] is None and text[31] == ""
     assert len(text[32]) == 299_999
+
+
+def test_long_lines_need_fewer_sites(spark):
+    passage = " ".join(f"word{k}" for k in range(90))
+    spread = {passage: 5, "Released under the MIT License.": 9, "本作品采用知识共享署名许可协议": 5, "one site too few here": 4, "only four words here": 9}
+    rows = [(100 * k + i, f"site{i % n}", f"{line}\nown {k} {i}", "", 0) for k, (line, n) in enumerate(spread.items()) for i in range(20)]
+    out = remove_widespread_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    left = {line: sum(line in r.text.split("\n") for r in out) for line in spread}
+    assert list(left.values()) == [1, 1, 1, 20, 20]
