@@ -27,15 +27,20 @@ class Network(NamedTuple):
     offset: np.ndarray
 
 
-def _padded(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in whole halves, at least two each, and the number of halves of each."""
-    halves = [max(2, -(-len(t) // HALF)) for t in texts]
+def _padded(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in whole halves, at least two each, and the number of halves of each.
+
+    At least ``width`` - 1 zeros follow a text, so that no window that starts in it reaches the next one.
+    """
+    halves = [max(2, -(-(len(t) + width - 1) // HALF)) for t in texts]
     return np.frombuffer(b"".join(t.ljust(n * HALF, b"\0") for t, n in zip(texts, halves)), np.uint8), np.array(halves)
 
 
-def _pooled(net: Network, data: np.ndarray, where: bool = False):
-    """Largest response of every filter in each half (and its place)."""
+def _pooled(net: Network, data: np.ndarray, halves: np.ndarray, where: bool = False):
+    """Largest response of every filter in each half (and its place), over windows within one text."""
     width = len(net.filters)
+    final = np.zeros(len(data) // HALF, bool)
+    final[np.cumsum(halves) - 1] = True
     ahead = np.concatenate((data, np.zeros(width, np.uint8)))
     tops, places = [], []
     for at in range(0, len(data), 64 * HALF):
@@ -44,6 +49,8 @@ def _pooled(net: Network, data: np.ndarray, where: bool = False):
         for k in range(1, width):
             out += net.filters[k][ahead[at + k:at + k + n]]
         out = out.reshape(-1, HALF, out.shape[1])
+        # Windows that start here reach into the next text.
+        out[final[at // HALF:at // HALF + len(out)], HALF - width + 1:] = -np.inf
         if where:
             best = out.argmax(1)
             places.append(best + (at + HALF * np.arange(len(out)))[:, None])
@@ -62,7 +69,7 @@ def _logits(net: Network, tops: np.ndarray, halves: np.ndarray):
     second = tops[left + 1] > tops[left]
     active = np.tanh(np.where(second, tops[left + 1], tops[left]) + net.bias)
     text = np.repeat(np.arange(len(halves)), halves - 1)
-    logits = np.bincount(text, active @ net.weights, len(halves)) / (halves - 1) + net.offset[0]
+    logits = np.bincount(text, (active * net.weights).sum(1), len(halves)) / (halves - 1) + net.offset[0]
     return logits, (left, second, active, text)
 
 
@@ -70,8 +77,8 @@ def score(net: Network, texts: list[bytes]) -> np.ndarray:
     """Probability of good quality of each whole text."""
     if not texts:
         return np.zeros(0)
-    data, halves = _padded(texts)
-    return 1 / (1 + np.exp(-_logits(net, _pooled(net, data)[0], halves)[0]))
+    data, halves = _padded(texts, len(net.filters))
+    return 1 / (1 + np.exp(-_logits(net, _pooled(net, data, halves)[0], halves)[0]))
 
 
 def train(texts: list[bytes], labels: np.ndarray, filters: int = 16, width: int = 6, steps: int = 600,
@@ -86,8 +93,8 @@ def train(texts: list[bytes], labels: np.ndarray, filters: int = 16, width: int
         order = rng.permutation(len(texts))
         for at in range(0, len(order), batch):
             rows = order[at:at + batch]
-            data, halves = _padded([texts[i] for i in rows])
-            tops, places = _pooled(net, data, where=True)
+            data, halves = _padded([texts[i] for i in rows], width)
+            tops, places = _pooled(net, data, halves, where=True)
             logits, (left, later, active, text) = _logits(net, tops, halves)
             error = (1 / (1 + np.exp(-logits)) - labels[rows]) / len(rows)
             each = (error / (halves - 1))[text][:, None]

@@ -107,3 +107,12 @@ def test_toxicity(spark, corpus):
     assert toxicity.rate_toxicity(docs.limit(0), labels).count() == 0
     assert toxicity.rate_toxicity(docs, labels.limit(0)).where("toxic = 1").count() == 0
 
+
+def test_quality_score_does_not_depend_on_neighbours():
+    rng = np.random.default_rng(4)
+    net = byte_network.Network(rng.normal(0, 1, (6, 256, 16)).astype(np.float32), np.zeros(16, np.float32),
+                               rng.normal(0, 1, 16).astype(np.float32), np.zeros(1, np.float32))
+    texts = [b"", b"a", b"b" * 509, b"c" * 512, b"", b"d" * 767, b"a", b"e" * 70_000, b""]
+    alone = [byte_network.score(net, [t])[0] for t in texts]
+    assert byte_network.score(net, texts).tolist() == alone
+    assert byte_network.score(net, texts[::-1]).tolist() == alone[::-1]
