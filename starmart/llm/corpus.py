@@ -33,12 +33,16 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int, folds:
 
     A row is held out when crc32 of its ``doc_id`` as text leaves no remainder
     modulo ``folds``.  The sample is the same on every run: the documents with
-    the smallest hash of ``doc_id``.
+    the smallest hash of ``doc_id``.  Of rows that share an id, the one with the
+    smallest hash of its ``text`` stands for all.
     """
     known = labels.where(F.col(label).isNotNull() & ~held_out("doc_id", folds)) \
         .groupBy("doc_id").agg(F.max(label).alias("label"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return docs.select("doc_id", "text").join(picked, "doc_id")
+    # The picked ids are few enough to broadcast, so a repeated id is reduced where its rows are read.
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    first = F.min(F.struct(F.xxhash64("text").alias("hash"), "text")).alias("first")
+    return rows.groupBy("doc_id", "label").agg(first).select("doc_id", "first.text", "label")
 
 
 def held_out(doc_id: str, folds: int = 5):

@@ -1,11 +1,13 @@
 """Quality rules, the quality network and toxicity on small made-up corpora."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
 
 from starmart.llm import boosting, byte_network, quality_rules, toxicity
+from starmart.llm.corpus import labelled
 
 DOCS = "doc_id long, text string, source string, score string, quality string, severity string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -116,3 +118,12 @@ def test_quality_score_does_not_depend_on_neighbours():
     alone = [byte_network.score(net, [t])[0] for t in texts]
     assert byte_network.score(net, texts).tolist() == alone
     assert byte_network.score(net, texts[::-1]).tolist() == alone[::-1]
+
+
+def test_sample_has_one_row_per_id(spark):
+    ids = [i for i in range(20) if zlib.crc32(str(i).encode()) % 5][:4]
+    rows = [(i, f"text {k}") for i in ids[:3] for k in range(50)] + [(ids[3], None)] * 2
+    labels = spark.createDataFrame([(i, 1) for i in ids], "doc_id long, quality int")
+    one, other = (sorted(labelled(spark.createDataFrame(order, "doc_id long, text string"), labels, "quality", 10).collect())
+                  for order in (rows, rows[::-1]))
+    assert one == other and [r.doc_id for r in one] == ids
