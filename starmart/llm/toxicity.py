@@ -68,8 +68,8 @@ def features(texts, marks: Marks) -> np.ndarray:
 def vocabulary(sample: DataFrame, size: int = VOCABULARY) -> list[str]:
     """Words and word beginnings in three or more toxic documents of ``sample`` (text, label) and 20 times as often there as in clean ones."""
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0)))
-    forms = [found, *[F.transform(found, lambda w, n=n: F.substring(w, 1, n)) for n in STEMS]]
-    words = F.array_distinct(F.filter(F.flatten(F.array(*forms)), lambda w: F.length(w) >= min(STEMS)))
+    stems = [F.transform(F.filter(found, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.substring(w, 1, n)) for n in STEMS]
+    words = F.array_distinct(F.flatten(F.array(found, *stems)))
     seen = sample.select("label", F.explode(words).alias("word")).groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     n = sample.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).first()

@@ -127,3 +127,12 @@ def test_sample_has_one_row_per_id(spark):
     one, other = (sorted(labelled(spark.createDataFrame(order, "doc_id long, text string"), labels, "quality", 10).collect())
                   for order in (rows, rows[::-1]))
     assert one == other and [r.doc_id for r in one] == ids
+
+
+def test_short_hostile_words(spark):
+    """An invented insult of three letters marks a document."""
+    rnd = random.Random(3)
+    texts = [" ".join(rnd.choice(["plain", "words", "stand", "in", "a", "row"]) for _ in range(40)) + " zok" * (i % 4 == 0) for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    assert all(r.toxic == (r.doc_id % 4 == 0) for r in toxicity.rate_toxicity(docs, labels).collect())
