@@ -112,6 +112,7 @@ def described(nodes: list[Node]) -> np.ndarray:
         node.tags = 1 + sum(n.tags for n in node.below)
     rows, seen = np.zeros((len(nodes), len(TAGS) + len(BAD_WORDS) + 14)), {}
     whole = max(1, nodes[0].chars)
+    places = {id(n): i for node in nodes for i, n in enumerate(node.below)}
     for row, node in zip(rows, nodes):
         up = node.up or node
         depth, above = seen.get(id(up), (0, 0))
@@ -122,10 +123,9 @@ def described(nodes: list[Node]) -> np.ndarray:
         kinds = [float(node.tag in group) for group in TAGS]
         against = above or any(bad) or any(kinds[:5])
         seen[id(node)] = depth + 1, against
-        place = up.below.index(node) if len(up.below) < 64 and node.up else 0
         row[:] = [*kinds, *bad, not words.isdisjoint(GOOD_WORDS), above, depth, np.log1p(node.chars), node.links / max(1, node.chars),
                   np.log1p(node.chars / node.tags), node.chars / max(1, up.chars), node.chars / whole, len(up.below),
-                  place / max(1, len(up.below)), np.log1p(node.tags), up.links / max(1, up.chars), np.log1p(up.chars / up.tags),
+                  places.get(id(node), 0) / max(1, len(up.below)), np.log1p(node.tags), up.links / max(1, up.chars), np.log1p(up.chars / up.tags),
                   float(up.tag in ("article", "main"))]
     return rows
 

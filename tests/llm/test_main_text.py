@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from starmart.llm import main_text
 
 PAGE = """<html><head><title>No</title><script>var t="</p>";</script></head><body><div id="cookie-bar">We use cookies.
@@ -31,7 +33,6 @@ def test_unseen_invented_pages():
 def test_nothing_is_kept_below_a_dropped_node():
     nodes = main_text.in_order(main_text.parse(PAGE))
     rng = random.Random(5)
-    import numpy as np
     for _ in range(50):
         kept = main_text.decode(nodes, np.array([rng.random() for _ in nodes]))
         of = dict(zip(map(id, nodes), kept))
@@ -47,3 +48,9 @@ def test_odd_rows(spark):
     assert len(out) == 7
     assert {r.page_id: r.text for r in out}[5].count("\n") == 19_999
     assert all(r.n_chars == len(r.text) for r in out)
+
+
+def test_siblings_are_numbered_on_long_pages():
+    nodes = main_text.in_order(main_text.parse("<p>Some text.</p>" * 200))
+    place = main_text.described(nodes)[1:, -5]
+    assert np.allclose(place, np.arange(200) / 200)
