@@ -44,10 +44,9 @@ def statistics(text: str | None) -> list[float]:
     lines = [x for x in text.split("\n") if x.strip(WHITE_SPACE)]
     twice, again = len(lines) - len(set(lines)), repeated_words(words)
     n, c = max(1, len(words)), max(1, chars)
-    capitals = sum(map(str.isupper, text)) if text.upper() != text else c
     return [len(words), chars, symbols, twice, again,
             np.log1p(len(words)), chars / n, symbols / n, twice / max(1, len(lines)), again / n, text.count("!") / n,
-            capitals / c, len(set(words)) / n, n / max(1, len(lines)), sum(map(text.count, "0123456789")) / c,
+            sum(map(str.isupper, text)) / c, len(set(words)) / n, n / max(1, len(lines)), sum(map(text.count, "0123456789")) / c,
             sum(map(text.count, ".,;:?")) / n]
 
 

@@ -136,3 +136,10 @@ def test_short_hostile_words(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
     assert all(r.toxic == (r.doc_id % 4 == 0) for r in toxicity.rate_toxicity(docs, labels).collect())
+
+
+def test_capitals_are_counted_in_any_script():
+    share = len(quality_rules.COUNTS) + list(quality_rules.FEATURES).index("capitals")
+    assert [quality_rules.statistics(t)[share] for t in ("مرحبا بالعالم", "שלום עולם", "नमस्ते दुनिया", "12 34")] == [0, 0, 0, 0]
+    assert quality_rules.statistics("مرحبا بالعالم WHO")[share] == 3 / 15
+    assert quality_rules.statistics("ALL CAPS")[share] == 1 and quality_rules.statistics("One Two")[share] == 2 / 6
