@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from starmart.llm.components import connected_components
 
 
+#: Into how many parts the URLs of one host are dealt.
+PARTS = 16
+
+
 def host_and_path(url: str) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL column; both empty without ``://``."""
     parts = "://([^/?#]*)([^?#]*)"
@@ -56,7 +60,10 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     known = parsed.select("host").distinct().select("host", F.explode(ends).alias("end")).join(own, "end") \
         .groupBy("host").agg(F.array_sort(F.collect_set(rank)).alias("fitting"))
     best = F.get(F.filter("fitting", lambda r: F.startswith(F.col("path"), r["start"])), F.lit(0))
-    return parsed.join(known, "host", "left").withColumn("best", best).select(
+    # A host with a large share of the URLs is dealt to many tasks, each with its own copy of the host's rules.
+    known = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parsed = parsed.withColumn("part", F.pmod(F.hash("url"), F.lit(PARTS)))
+    return parsed.join(known, ["host", "part"], "left").withColumn("best", best).select(
         *urls.columns, "host", "path", F.col("best.rule").alias("rule"), F.col("best.decision").alias("decision"))
 
 
