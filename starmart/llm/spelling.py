@@ -210,11 +210,11 @@ def near_words(vocabulary: DataFrame, cell_words: int = 20_000, sample: int = 10
     only words of equal or neighbouring length whose counts lie that close are
     compared letter by letter.  The words of each length are dealt to cells,
     the leaves of a k-d tree, of about ``cell_words`` each, and every cell is
-    searched by a task of its own.  The trees' splits come from ``sample``
-    words; they decide how even the cells are, never which words are found.
+    searched by a task of its own.  The trees' splits come from about
+    ``sample`` words; they decide how even the cells are, never which words are found.
     """
     total = vocabulary.count()
-    picked = vocabulary.select("word").orderBy(F.xxhash64("word"), "word").limit(sample).toPandas()["word"]
+    picked = vocabulary.select("word").where(F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < sample).toPandas()["word"]
     leaf = max(1, cell_words * len(picked) // max(total, 1))
     trees = {}
     for size, words in picked.groupby(picked.str.len()):
