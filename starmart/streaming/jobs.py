@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.dates import date_key
-from starmart.operators.loading import apply_cdc, cdc_current, latest_per_key
-from starmart.plans.order_loads import ORDERS_OUT, cdc_state
+from starmart.operators.loading import cdc_current
+from starmart.plans.order_loads import APPLY_ORDER_CDC_SQL, ORDERS_OUT, apply_order_changes, cdc_state, order_image
 from starmart.plans.warehouse import Warehouse, resolve_customer_versions, version_lookup_sql
 from starmart.session import run_dir
-from starmart.sources.schemas import ORDER_COLUMNS, SCHEMAS
-from starmart.sources.tables import read_source, read_table_or_none
-from starmart.streaming.streams import (read_batches, read_stream, stream_apply_cdc, stream_events_once,
-                                       stream_totals_once)
+from starmart.sources.keyed import KeyedTable
+from starmart.sources.schemas import SCHEMAS
+from starmart.sources.tables import read_source
+from starmart.streaming.streams import read_batches, read_stream, stream_events_once, stream_into_table, stream_totals_once
 
 
 def stream_path(location: str, table: str) -> str:
@@ -114,57 +114,66 @@ FROM page_views WHERE product_id IS NOT NULL GROUP BY 1, 2
 """
 
 
-def stream_order_cdc(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_order_cdc(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                     files_per_batch: int = 1000) -> DataFrame:
     """Keep the orders table current from the change log read as a stream.
 
-    Each micro-batch is reduced to the newest event per order (repeated events
-    once) and stored under its batch id.  After the run, the batches not yet
-    folded are applied by sequence to the last state version (first: the
-    extract), written as the next version, and the last folded batch id is
-    logged; so the table never re-reads old batches, batch boundaries,
-    replays and restarts cannot change it, and a late older event never
-    revives a deleted order (the state keeps sequence numbers and delete
-    markers).
+    Each micro-batch is applied to the stored orders when it arrives and
+    rewrites the buckets of the orders it names; so the table is current after
+    every batch.  The newest event of an order decides by its sequence number,
+    which the table keeps with delete markers: batch boundaries, replays and
+    restarts cannot change it, and a late older event never revives a deleted order.
     """
     state_dir = state_dir or run_dir(spark, "order_cdc_stream")
-    changes = read_stream(spark, stream_path(source_dir, "order_changes"), SCHEMAS["order_changes"])
-    cols = [*ORDER_COLUMNS, "seq", "op"]
+    orders = KeyedTable(spark, f"{state_dir}/orders", "order_id")
+    changes = read_stream(spark, stream_path(source_dir, "order_changes"), SCHEMAS["order_changes"], files_per_batch)
+    if orders.last is None:
+        extract = cdc_state(read_source(spark, source_dir, "shop_orders"))
+        orders.load(extract.limit(0), lambda rows, none: rows, extract)
+    stream_into_table(changes, orders, apply_order_changes, f"{state_dir}/checkpoint")
+    return cdc_current(orders.read()).select(*ORDERS_OUT)
 
-    def newest(batch: DataFrame) -> DataFrame:
-        return latest_per_key(batch.select(*cols), "order_id", ["seq"], cols).select(*cols)
 
-    stream_apply_cdc(changes, newest, f"{state_dir}/changes", f"{state_dir}/checkpoint")
-    state = fold_cdc_batches(spark, state_dir, cdc_state(read_source(spark, source_dir, "shop_orders")),
-                             "order_id", cols)
-    return cdc_current(state).select(*ORDERS_OUT)
+#: Statuses whose first day an order's lifecycle keeps.
+MILESTONES = ("delivered", "returned")
 
 
-def fold_cdc_batches(spark: SparkSession, state_dir: str, base: DataFrame, key: str,
-                     cols: list[str]) -> DataFrame:
-    """Apply stored micro-batches newer than the last fold to the last state; returns the new state.
+def order_milestones(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders with their milestones, after ``changes`` in any order and repetition.
 
-    State versions live in ``state_dir/state/v<N>`` and the fold log in
-    ``state_dir/_folded`` (version and last folded batch id).  With nothing
-    new to fold the last state is returned unchanged.
+    A milestone is the change with the smallest sequence number that has its
+    status.  An order that was extracted with the status has no known day,
+    which sequence 0 stands for.
     """
-    log = read_table_or_none(spark, f"{state_dir}/_folded")
-    last = log.orderBy(F.col("version").desc()).first() if log is not None else None
-    version, folded = (last["version"], last["batch"]) if last else (0, -1)
-    state = spark.read.parquet(f"{state_dir}/state/v{version}").select(*cols) if last else base.select(*cols)
-    stored = read_table_or_none(spark, f"{state_dir}/changes")
-    if stored is None:
-        return state
-    # One row per micro-batch: the batch list is small.
-    batches = [r["batch"] for r in stored.select("batch").distinct().collect() if r["batch"] > folded]
-    if not batches:
-        return state
-    events = stored.where(F.col("batch") > folded).select(*cols)
-    nxt = apply_cdc(state, events, key, "seq", "op")
-    path = f"{state_dir}/state/v{version + 1}"
-    nxt.write.mode("overwrite").parquet(path)
-    (spark.createDataFrame([(version + 1, max(batches))], "version int, batch bigint")
-     .write.mode("append").parquet(f"{state_dir}/_folded"))
-    return spark.read.parquet(path).select(*cols)
+    reached = {m: F.when((F.col("op") != "D") & (F.col("order_status") == m),
+                         F.struct("seq", F.to_date("updated_at").alias("day"))).alias(m) for m in MILESTONES}
+    news = changes.select("order_id", order_image().alias("image"), *reached.values())
+    return rows.unionByName(news).groupBy("order_id").agg(F.max("image").alias("image"), *[F.min(m).alias(m) for m in MILESTONES])
+
+
+def stream_order_lifecycle(spark: SparkSession, source_dir: str, state_dir: str | None = None,
+                           files_per_batch: int = 1000) -> DataFrame:
+    """One row per order with the days it was placed, shipped, delivered and returned, kept current from the stream.
+
+    The stored rows are updated by every micro-batch.  A milestone once
+    reached stays when the status moves on; days before the orders extract are unknown.
+    """
+    state_dir = state_dir or run_dir(spark, "order_lifecycle")
+    orders = KeyedTable(spark, f"{state_dir}/orders", "order_id")
+    changes = read_stream(spark, stream_path(source_dir, "order_changes"), SCHEMAS["order_changes"], files_per_batch)
+    if orders.last is None:
+        extract = cdc_state(read_source(spark, source_dir, "shop_orders"))
+        unknown = F.struct(F.lit(0).cast("long").alias("seq"), F.lit(None).cast("date").alias("day"))
+        first = extract.select("order_id", order_image().alias("image"),
+                               *[F.when(F.col("order_status") == m, unknown).alias(m) for m in MILESTONES])
+        orders.load(first.limit(0), lambda rows, none: rows, first)
+    stream_into_table(changes, orders, order_milestones, f"{state_dir}/checkpoint")
+    now = orders.read().where("image.op IS NULL OR image.op <> 'D'")
+    return now.select(
+        "order_id", "image.order_status", date_key("image.order_date").alias("placed_date_key"),
+        date_key("image.ship_date").alias("shipped_date_key"),
+        *[date_key(f"{m}.day").alias(f"{m}_date_key") for m in MILESTONES],
+        F.date_diff("image.ship_date", "image.order_date").alias("days_to_ship"))
 
 
 # ---------------------------------------------------------------------------
@@ -182,3 +191,18 @@ WITH pv AS (SELECT DISTINCT view_id, viewed_at, customer_id FROM page_views),
 v AS ({version_lookup_sql("SELECT * FROM pv", "view_id", "CAST(e.viewed_at AS DATE)")})
 SELECT pv.view_id, pv.viewed_at, pv.customer_id, v.customer_key FROM pv LEFT JOIN v ON v.view_id = pv.view_id
 """
+
+STREAM_ORDER_LIFECYCLE_SQL = f"""
+WITH day AS (
+  SELECT order_id, min_by(updated_at, seq) FILTER (order_status = 'delivered') AS delivered,
+         min_by(updated_at, seq) FILTER (order_status = 'returned') AS returned
+  FROM order_changes WHERE op <> 'D' GROUP BY order_id)
+SELECT o.order_id, o.order_status, CAST(strftime(o.order_date, '%Y%m%d') AS INTEGER) AS placed_date_key,
+       CAST(strftime(o.ship_date, '%Y%m%d') AS INTEGER) AS shipped_date_key,
+       CASE WHEN x.order_status IS DISTINCT FROM 'delivered' THEN CAST(strftime(day.delivered, '%Y%m%d') AS INTEGER) END
+         AS delivered_date_key,
+       CASE WHEN x.order_status IS DISTINCT FROM 'returned' THEN CAST(strftime(day.returned, '%Y%m%d') AS INTEGER) END
+         AS returned_date_key,
+       o.ship_date - o.order_date AS days_to_ship
+FROM ({APPLY_ORDER_CDC_SQL}) o LEFT JOIN shop_orders x USING (order_id) LEFT JOIN day USING (order_id)
+"""

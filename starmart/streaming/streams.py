@@ -2,7 +2,7 @@
 
 * :func:`stream_events_once` - store each event of a stream with repeated and
   late deliveries once, after any per-batch work such as a version lookup.
-* :func:`stream_apply_cdc` - keep a table current from a change stream.
+* :func:`stream_into_table` - keep a table current from a stream of changes.
 
 Every query runs with a checkpoint folder, so a restart resumes after the
 last committed micro-batch.  Sinks written from ``foreachBatch`` overwrite a
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from starmart.functions.dates import ntz_literal
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.tables import full_refresh, read_table_or_none
 
 
@@ -37,16 +38,6 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
     return q
 
 
-def batch_sink(sink_path: str, transform: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function writing ``transform(batch)`` to ``sink_path/batch=<id>``.
-
-    Overwriting the batch's own folder makes a replayed batch idempotent.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
-    return write
-
-
 def month_key(at: Column | str) -> Column:
     """The month of a timestamp as the integer ``yyyyMM``, by which stored events are laid out."""
     return (F.year(at) * 100 + F.month(at)).cast("int")
@@ -108,19 +99,21 @@ def stream_totals_once(stream: DataFrame, id_col: str, at: str, summarise: Calla
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
-def stream_apply_cdc(stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame],
-                     changes_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Store each micro-batch of change events, reduced to the last event per key.
+def stream_into_table(stream: DataFrame, table: KeyedTable, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge every micro-batch into a stored table, which is current after each of them.
 
-    ``reduce_batch`` keeps the newest event per key (with its sequence and
-    operation, deletes included).  Reading all stored batches and applying
-    them to the base table with
-    :func:`starmart.operators.loading.apply_cdc` gives the current table,
-    whatever the batch boundaries, replays or restarts were.
+    ``merge(rows, batch)`` returns the new rows of the touched buckets (see
+    :meth:`KeyedTable.load`).  A batch is applied again when a stop left open
+    whether it was, so merging it twice must equal merging it once.
     """
-    writer = (stream.writeStream.foreachBatch(batch_sink(changes_path, reduce_batch))
-              .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held = batch.persist()
+        try:
+            table.load(held, merge)
+        finally:
+            held.unpersist()
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def read_batches(spark: SparkSession, sink_path: str, schema: T.StructType) -> DataFrame:

@@ -64,6 +64,8 @@ ORACLES = {
     "conform_source_codes": (corrections.conform_source_codes, corrections.CONFORM_SOURCE_CODES_SQL),
     "erase_removed_customers": (corrections.erase_removed_customers, corrections.ERASE_REMOVED_CUSTOMERS_SQL),
     "nightly_order_loads": (order_loads.nightly_order_loads, order_loads.NIGHTLY_ORDER_LOADS_SQL),
+    "revenue_restatements": (order_loads.revenue_restatements, order_loads.REVENUE_RESTATEMENTS_SQL),
+    "stream_order_lifecycle": (stream_jobs.stream_order_lifecycle, stream_jobs.STREAM_ORDER_LIFECYCLE_SQL),
     "compare_fact_builds": (order_loads.compare_fact_builds, order_loads.COMPARE_FACT_BUILDS_SQL),
     "fact_inventory_snapshot": (process_facts.fact_inventory_snapshot, process_facts.FACT_INVENTORY_SNAPSHOT_SQL),
     "publish_sales_summary": (published.publish_sales_summary, published.PUBLISH_SALES_SUMMARY_SQL),

@@ -1,14 +1,21 @@
 """Streaming jobs equal their batch counterparts, across micro-batches and restarts."""
 
+import glob
 import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
-from starmart.plans.order_loads import apply_order_cdc
+from starmart.operators.loading import cdc_current
+from starmart.plans.order_loads import apply_order_cdc, apply_order_changes, cdc_state
 from starmart.streaming.jobs import (stream_hourly_product_views, stream_order_cdc, stream_page_view_fact,
                                      stream_view_customer_version)
 from starmart.plans.process_facts import page_view_factless
+from starmart.sources.keyed import KeyedTable
+from starmart.sources.schemas import SCHEMAS
+from starmart.streaming.streams import read_stream, stream_into_table
 
 
 def _split_source(src_dir, dst_dir, table, parts):
@@ -78,9 +85,46 @@ def test_order_cdc_stream_equals_batch(spark, sf0001, scratch):
     batch = apply_order_cdc(spark, sf0001, f"{scratch}/batch")
     cols = out.columns
     assert _rows(out, cols) == _rows(batch, cols)
-    again = stream_order_cdc(spark, src, state)          # nothing new: same table, nothing refolded
+    files = set(glob.glob(f"{state}/orders/rows/*/*.parquet"))
+    again = stream_order_cdc(spark, src, state)          # nothing new: same table, no bucket rewritten
     assert _rows(again, cols) == _rows(batch, cols)
-    assert spark.read.parquet(f"{state}/_folded").count() == 2
+    assert files == set(glob.glob(f"{state}/orders/rows/*/*.parquet"))
+
+
+class Watched(KeyedTable):
+    """A table that notes its visible orders after every load, and can fail after one."""
+
+    fail_at = None
+
+    def load(self, changes, merge, first=None):
+        touched = super().load(changes, merge, first)
+        self.seen = [*getattr(self, "seen", []), _rows(cdc_current(self.read()), ["order_id", "order_status", "updated_at"])]
+        if self.fail_at == len(self.seen):
+            raise RuntimeError("stopped between a load and its commit")
+        return touched
+
+
+def test_orders_are_current_after_every_micro_batch(spark, sf0001, scratch):
+    """After each batch the table equals the orders under all changes so far, also when a batch is replayed."""
+    src = f"{scratch}/src"
+    parts = _split_source(sf0001, src, "order_changes", 4)
+    extract = cdc_state(spark.read.parquet(f"{sf0001}/shop_orders.parquet"))
+    want = []
+    for path, part in parts:
+        pq.write_table(part, path)
+        so_far = apply_order_changes(extract, spark.read.parquet(f"{src}/order_changes-*.parquet"))
+        want.append(_rows(cdc_current(so_far), ["order_id", "order_status", "updated_at"]))
+        os.utime(path, (len(want), len(want)))           # the stream takes older files first
+    table = Watched(spark, f"{scratch}/orders", "order_id", buckets=4)
+    table.load(extract.limit(0), lambda rows, none: rows, extract)
+    changes = read_stream(spark, f"{src}/order_changes*.parquet", SCHEMAS["order_changes"], files_per_batch=1)
+    table.fail_at = 3
+    with pytest.raises(StreamingQueryException):
+        stream_into_table(changes, table, apply_order_changes, f"{scratch}/checkpoint")
+    assert table.seen[1:] == want[:2]
+    resumed = Watched(spark, f"{scratch}/orders", "order_id", buckets=4)
+    stream_into_table(changes, resumed, apply_order_changes, f"{scratch}/checkpoint")
+    assert resumed.seen == want[1:]
 
 
 def test_hourly_views_survive_any_landing_order_and_restart(spark, sf0001, scratch):
