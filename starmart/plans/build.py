@@ -8,29 +8,31 @@ log, so readers (:func:`published`) always see the last published version of
 every model and a failed build never replaces it.
 
 The customer snapshot is the one stateful model: the build applies every
-extract run since the last build, in order, to the prior stored history.
+extract run since the last build, in order, to the prior stored history.  An
+extract older than one that was applied can't be fitted in afterwards, so it
+fails the build.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import ntz_literal
 from starmart.operators.history import scd2_snapshot
-from starmart.operators.quality import check_suite
+from starmart.operators.quality import ROW_KINDS, check_suite
 from starmart.plans import warehouse as wm
 from starmart.plans.checks import warehouse_checks
 from starmart.plans.warehouse import (CUSTOMER_CARRIED, CUSTOMER_TRACKED, SNAPSHOT_COLUMNS,
                                       Warehouse)
 from starmart.session import run_dir
-from starmart.sources.tables import full_refresh, read_table_or_none
+from starmart.sources.tables import read_table_or_none, store_bucketed
 
 
 @dataclass(frozen=True)
@@ -83,6 +85,29 @@ def mart_models(wh: Warehouse, snapshot: Callable[[], DataFrame]) -> list[Model]
     return [Model(name, deps, builders[name]) for name, deps in MODEL_DEPS.items()]
 
 
+def write_model(df: DataFrame, name: str, out_dir: str, build_id: str, fact_buckets: int,
+                last: Callable[[DataFrame], DataFrame] = lambda df: df) -> str:
+    """Store one build's version of a model; returns its path.
+
+    The order fact lies in folders by month and in buckets by order.
+    ``last`` is applied right before the write.
+    """
+    path = f"{out_dir}/{name}/build={build_id}"
+    if name == "fact_orders":
+        df = df.withColumn("order_month", (F.col("order_date_key") / 100).cast("int"))
+        store_bucketed(df, path, f"fact_orders_{build_id}", "order_id", fact_buckets, "order_month", last)
+    else:
+        last(df).write.mode("overwrite").parquet(path)
+    return path
+
+
+def log_published(spark: SparkSession, out_dir: str, build_id: str, paths: Mapping[str, str]) -> None:
+    """Make a build's stored models the published ones."""
+    (spark.createDataFrame(list(paths.items()), "model string, path string")
+     .withColumn("published_at", F.current_timestamp()).withColumn("build_id", F.lit(build_id))
+     .write.mode("append").parquet(f"{out_dir}/_published"))
+
+
 def published(spark: SparkSession, out_dir: str, model: str) -> DataFrame | None:
     """The last published version of ``model`` below ``out_dir``, or ``None``."""
     log = read_table_or_none(spark, f"{out_dir}/_published")
@@ -92,6 +117,10 @@ def published(spark: SparkSession, out_dir: str, model: str) -> DataFrame | None
     return spark.read.parquet(last[0]["path"]) if last else None
 
 
+class LateExtract(ValueError):
+    """A customer extract arrived after a newer one was applied to the stored history."""
+
+
 def dependency_waves(models: Sequence[Model]) -> list[list[Model]]:
     """Models grouped by depth: a wave only reads models of earlier waves."""
     depth: dict[str, int] = {}
@@ -101,13 +130,18 @@ def dependency_waves(models: Sequence[Model]) -> list[list[Model]]:
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: date = wm.AS_OF,
-                    prior_snapshot: DataFrame | None = None, max_parallel: int = 4) -> DataFrame:
+                    prior_snapshot: DataFrame | None = None, max_parallel: int = 4, fact_buckets: int = 8) -> DataFrame:
     """Build, check and publish every model; returns one status row per model.
 
+    Row counts and checks of single rows are gathered while a model is
+    written; only checks across rows read it again.  ``fact_buckets`` should
+    grow with the fact, to about 1 GB a month and bucket.
+
     ``prior_snapshot`` is the stored customer history before the latest
     extract run; by default the last published snapshot, else the history of
     all earlier runs.  Status is ``published``, ``failed`` or ``skipped``;
-    ``row_count`` and ``failed_checks`` are NULL when skipped.
+    ``row_count`` and ``failed_checks`` are NULL when skipped.  Raises
+    :class:`LateExtract` for an extract run that is older than one applied before.
     """
     wh = Warehouse(spark, source_dir, as_of=as_of)
     extracts = wh.source("customer_extracts")
@@ -119,6 +153,10 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
         prior = prior_snapshot
         if prior is None:
             prior = published(spark, out_dir, "customer_snapshot")
+            log = None if prior is None else read_table_or_none(spark, f"{out_dir}/_extracts")
+            applied = {r[0] for r in log.select("extracted_at").distinct().collect()} if log is not None else set()
+            if late := [str(run) for run in runs if applied and run not in applied and run < max(applied)]:
+                raise LateExtract(f"extracts {', '.join(late)} are older than the applied one of {max(applied)}")
         if prior is None:
             return wm.customer_history(extracts).select(*SNAPSHOT_COLUMNS)
         history = prior.select(*SNAPSHOT_COLUMNS)
@@ -137,15 +175,17 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
     built: dict[str, DataFrame] = {}
     status: dict[str, str] = {}
     result: dict[str, tuple] = {}
-    log_rows = []
+    to_publish: dict[str, str] = {}
+
+    tallies: dict[str, int] = {}
 
     def write(model: Model) -> tuple[str, str]:
-        path = f"{out_dir}/{model.name}/build={build_id}"
-        df = model.build(built)
-        if model.name == "fact_orders":
-            full_refresh(df.withColumn("order_month", (F.col("order_date_key") / 100).cast("int")), path, ["order_month"])
-        else:
-            df.write.mode("overwrite").parquet(path)
+        own = [c for c in checks if c.model == model.name and c.kind in ROW_KINDS]
+        seen = Observation()
+        counts = [F.count_if(c.violation()).alias(f"n{i}") for i, c in enumerate(own)]
+        path = write_model(model.build(built), model.name, out_dir, build_id, fact_buckets,
+                           lambda df: df.observe(seen, F.count(F.lit(1)).alias("rows"), *counts))
+        tallies.update({c.name: seen.get[f"n{i}"] for i, c in enumerate(own)} | {model.name: seen.get["rows"]})
         return model.name, path
 
     for wave in dependency_waves(models):
@@ -167,22 +207,21 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, as_of: d
         inputs = dict(built)
         inputs.setdefault("payments", wh.source("payments"))
         inputs.setdefault("shop_orders", wh.source("shop_orders"))
-        # The wave's checks and row counts run as one job over the stored candidates.
-        counts = {r["check_name"]: r["failures"] for r in check_suite(
-            spark, inputs, [c for c in checks if c.model in names], count_rows_of=names).collect()}
+        # The wave's checks across rows run as one job over the stored candidates.
+        across = [c for c in checks if c.model in names and c.kind not in ROW_KINDS]
+        counts = tallies | {r["check_name"]: r["failures"] for r in check_suite(spark, inputs, across).collect()}
         for name in names:
             failed = sum(1 for c in checks if c.model == name and counts[c.name] > 0)
             state = "published" if failed == 0 else "failed"
             status[name] = state
-            result[name] = (name, state, counts[f"__rows__.{name}"], failed)
+            result[name] = (name, state, tallies[name], failed)
             if state == "published":
-                log_rows.append((name, paths[name]))
+                to_publish[name] = paths[name]
     rows = [result[m.name] for m in models]
-    if log_rows:
-        (spark.createDataFrame(log_rows, "model string, path string")
-         .withColumn("published_at", F.current_timestamp())
-         .withColumn("build_id", F.lit(build_id))
-         .write.mode("append").parquet(f"{out_dir}/_published"))
+    if "customer_snapshot" in to_publish:
+        extracts.select("extracted_at").distinct().write.mode("append").parquet(f"{out_dir}/_extracts")
+    if to_publish:
+        log_published(spark, out_dir, build_id, to_publish)
     return spark.createDataFrame(rows, "model string, status string, row_count bigint, failed_checks int")
 
 

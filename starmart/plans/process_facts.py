@@ -2,6 +2,7 @@
 
 * :func:`order_fulfilment_snapshot` - accumulating snapshot per order.
 * :func:`monthly_customer_spend_snapshot` - periodic snapshot per customer and month.
+* :func:`customer_balance_snapshot` - ordered, paid and owed per customer and month end.
 * :func:`fact_payments` - a second fact at payment grain, keyed to the customer
   version valid on the payment date.
 * :func:`page_view_factless` - key-only page view rows.
@@ -16,12 +17,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key
+from starmart.functions.dates import date_key, date_literal, month_start
 from starmart.functions.money import MONEY
 from starmart.operators.facts import (accumulating_snapshot, factless_fact, periodic_snapshot,
                                       snowflake_dimension)
-from starmart.operators.joins import join_aggregated
-from starmart.plans.warehouse import (FACT_ORDERS_SQL, Warehouse, resolve_customer_versions,
+from starmart.operators.joins import correlated_total, join_aggregated
+from starmart.plans.warehouse import (FACT_ORDERS_SQL, STG_ORDER_ITEMS_SQL, Warehouse, resolve_customer_versions,
                                       version_lookup_sql)
 from starmart.session import run_dir
 from starmart.sources.tables import full_refresh, read_source
@@ -80,6 +81,32 @@ def monthly_customer_spend_snapshot(spark: SparkSession, source_dir: str,
                        F.col("running_net").cast(AGG_MONEY).alias("running_net"))
 
 
+def customer_balance_snapshot(spark: SparkSession, source_dir: str, last_month: date = date(2024, 12, 1)) -> DataFrame:
+    """What each customer had ordered, paid and still owed at every month end, from the first order's month on.
+
+    Cancelled orders and their payments don't count.  A payment made before
+    the month of the customer's first order counts from that month on.
+    """
+    wh = Warehouse(spark, source_dir)
+    zero = F.lit(0).cast(MONEY)
+    orders = correlated_total(wh.source("shop_orders").where(F.col("order_status") != "cancelled"), wh.stg_order_items, "order_id",
+                              F.col("net_amount"), "total", zero)
+    ordered = orders.select("customer_id", month_start("order_date").alias("month"), F.col("total").alias("ordered"), zero.alias("paid"))
+    paid = wh.source("payments").join(orders.select("order_id", "customer_id"), "order_id").select(
+        "customer_id", month_start("paid_at").alias("month"), zero.alias("ordered"), F.col("amount").alias("paid"))
+    flows = ordered.unionByName(paid).groupBy("customer_id", "month").agg(F.sum("ordered").alias("ordered"), F.sum("paid").alias("paid"))
+    end = date_literal(last_month)
+    first = orders.groupBy("customer_id").agg(F.min(month_start("order_date")).alias("first")).where(F.col("first") <= end)
+    ends = first.select("customer_id", F.explode(F.sequence("first", end, F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                        F.lit(True).alias("month_end"))
+    # A customer has at most two rows a month here.
+    so_far = Window.partitionBy("customer_id").orderBy("month").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = ends.unionByName(flows, allowMissingColumns=True).withColumns({
+        c: F.coalesce(F.sum(c).over(so_far), zero).cast(AGG_MONEY) for c in ("ordered", "paid")}).where("month_end")
+    return totals.select("customer_id", "month", F.col("ordered").alias("ordered_total"), F.col("paid").alias("paid_total"),
+                         (F.col("ordered") - F.col("paid")).cast(AGG_MONEY).alias("balance"))
+
+
 def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment-grain fact keyed to the customer version valid on the payment date.
 
@@ -198,3 +225,18 @@ SELECT pv.view_id, CAST(strftime(pv.viewed_at, '%Y%m%d') AS INTEGER) AS view_dat
        pv.session_id, pv.channel
 FROM pv LEFT JOIN v ON v.view_id = pv.view_id LEFT JOIN products pr ON pr.product_id = pv.product_id
 """
+
+CUSTOMER_BALANCE_SNAPSHOT_SQL = f"""
+WITH o AS (SELECT * FROM shop_orders WHERE order_status <> 'cancelled'),
+months AS (SELECT customer_id, CAST(m AS DATE) AS month FROM (
+             SELECT customer_id, date_trunc('month', min(order_date)) AS first FROM o GROUP BY 1),
+           generate_series(first, DATE '2024-12-01', INTERVAL 1 MONTH) t(m)),
+ordered AS (SELECT customer_id, order_date AS at, net_amount AS amount FROM o JOIN ({STG_ORDER_ITEMS_SQL}) USING (order_id)),
+paid AS (SELECT customer_id, paid_at AS at, amount FROM o JOIN payments USING (order_id))
+SELECT customer_id, month, CAST(a AS DECIMAL(28,2)) AS ordered_total, CAST(b AS DECIMAL(28,2)) AS paid_total,
+       CAST(a - b AS DECIMAL(28,2)) AS balance
+FROM (SELECT customer_id, month,
+             coalesce((SELECT sum(amount) FROM ordered x WHERE x.customer_id = m.customer_id AND x.at < m.month + INTERVAL 1 MONTH), 0) AS a,
+             coalesce((SELECT sum(amount) FROM paid x WHERE x.customer_id = m.customer_id AND x.at < m.month + INTERVAL 1 MONTH), 0) AS b
+      FROM months m)
+"""

@@ -34,7 +34,12 @@ def _month_from_key(col: str):
     return F.make_date((F.col(col) / 10000).cast("int"), ((F.col(col) / 100) % 100).cast("int"), F.lit(1))
 
 
-def revenue_by_month_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_of(spark: SparkSession, source: str | Warehouse) -> Warehouse:
+    """The star a report reads: a given one, or the one that the raw tables in a folder define."""
+    return source if isinstance(source, Warehouse) else Warehouse(spark, source)
+
+
+def revenue_by_month_category(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Revenue by calendar year, month name and product category.
 
     Fact lines join the calendar on the date key and the product dimension;
@@ -43,7 +48,7 @@ def revenue_by_month_category(spark: SparkSession, source_dir: str) -> DataFrame
     the fact's own product join, and the calendar is broadcast (its size is
     fixed by its parameters).
     """
-    wh = Warehouse(spark, source_dir)
+    wh = star_of(spark, source)
     fact = wh.fact_orders(customers=False, employees=False, payments=False,
                           product_attrs=("category",))
     cal = F.broadcast(wh.dim_date.select("date_key", "year", "month_name"))
@@ -93,9 +98,9 @@ GROUP BY 1
 """
 
 
-def monthly_revenue_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_revenue_mart(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Monthly revenue from the fact joined to the calendar (lines outside it drop out)."""
-    wh = Warehouse(spark, source_dir)
+    wh = star_of(spark, source)
     fact = wh.fact_orders(customers=False, employees=False, payments=False)
     cal = F.broadcast(wh.dim_date.select("date_key", F.trunc("date_day", "MM").alias("month")))
     joined = fact.join(cal, fact["order_date_key"] == cal["date_key"], "inner")
@@ -109,9 +114,9 @@ def top_orders_by_lines(spark: SparkSession, source_dir: str, k: int = 5) -> Dat
     return counts.orderBy(F.col("line_items").desc(), "order_id").limit(k)
 
 
-def amount_paid_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+def amount_paid_by_channel(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Total paid per channel, each order's ``amount_paid`` counted once, not once per line."""
-    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False)
+    fact = star_of(spark, source).fact_orders(customers=False, employees=False)
     out = sum_at_grain(fact, ["order_id"], "amount_paid", ["channel"], "amount_paid_total", "orders")
     return out.select("channel", "orders", F.col("amount_paid_total").cast(AGG_MONEY).alias("amount_paid_total"))
 
@@ -132,16 +137,16 @@ def orders_with_customer(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_id", "order_date", "customer_id", "full_name", "city")
 
 
-def avg_days_to_ship(spark: SparkSession, source_dir: str) -> DataFrame:
+def avg_days_to_ship(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Mean days to ship per channel, each order counted once however many lines it has."""
-    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False, payments=False)
+    fact = star_of(spark, source).fact_orders(customers=False, employees=False, payments=False)
     return average_at_grain(fact, ["order_id"], "days_to_ship", ["channel"],
                             "avg_days_to_ship", "shipped_orders")
 
 
-def weighted_discount(spark: SparkSession, source_dir: str) -> DataFrame:
+def weighted_discount(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Discount per category weighted by each line's gross amount (quantity x price)."""
-    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False,
+    fact = star_of(spark, source).fact_orders(customers=False, employees=False,
                                                     payments=False, product_attrs=("category",))
     lines = fact.where(F.col("product_key").isNotNull())
     gross = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
@@ -175,13 +180,13 @@ FROM closing GROUP BY ALL
 """
 
 
-def employee_region_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def employee_region_sales(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Revenue and distinct orders by the employee's region and the channel.
 
     Lines without an employee fall under ``Unassigned``.  Lines are first
     rolled up per order (partial aggregation), then counted per region.
     """
-    fact = Warehouse(spark, source_dir).fact_orders(customers=False, payments=False,
+    fact = star_of(spark, source).fact_orders(customers=False, payments=False,
                                                     employee_attrs=("region",))
     region = F.when(F.col("employee_key").isNull(), F.lit("Unassigned")).otherwise(F.col("employee_region"))
     per_order = (fact.groupBy(region.alias("region"), "channel", "order_id")
@@ -318,14 +323,14 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str, accuracy:
         F.percentile_approx(v, 0.9, accuracy).alias("p90"))
 
 
-def revenue_as_was_vs_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
+def revenue_as_was_vs_as_is(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Revenue by customer segment at order time beside the customer's segment today.
 
     Each version key is mapped once to its own segment and to the open
     version's segment (a window per customer), then fact lines are summed
     under both in one pass.
     """
-    wh = Warehouse(spark, source_dir)
+    wh = star_of(spark, source)
     fact = wh.fact_orders(employees=False, payments=False)
     versions = scd6_with_current(wh.dim_customers.select("customer_key", "customer_id", "segment",
                                                          "valid_from", "valid_to"),
@@ -359,9 +364,9 @@ def drill_across_sales_payments(spark: SparkSession, source_dir: str) -> DataFra
         "month", "net_revenue", "payments_received")
 
 
-def top_products_by_margin(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+def top_products_by_margin(spark: SparkSession, source: str | Warehouse, k: int = 3) -> DataFrame:
     """The ``k`` products with the greatest total margin in each category."""
-    fact = Warehouse(spark, source_dir).fact_orders(
+    fact = star_of(spark, source).fact_orders(
         customers=False, employees=False, payments=False,
         product_attrs=("category", "product_name"), extra_cols=("product_id",))
     per = (fact.where(F.col("product_key").isNotNull())
@@ -373,9 +378,9 @@ def top_products_by_margin(spark: SparkSession, source_dir: str, k: int = 3) ->
                          "product_name", "margin_total")
 
 
-def returns_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def returns_rate_by_category(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Share of each category's net revenue that came from returned orders."""
-    fact = Warehouse(spark, source_dir).fact_orders(customers=False, employees=False, payments=False,
+    fact = star_of(spark, source).fact_orders(customers=False, employees=False, payments=False,
                                                     product_attrs=("category",))
     per = (fact.where(F.col("product_key").isNotNull()).groupBy("category")
            .agg(F.sum("net_amount").cast(AGG_MONEY).alias("net_total"),

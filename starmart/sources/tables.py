@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +102,19 @@ def full_refresh(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def store_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int, partition_by: str,
+                   last: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+    """Replace the table at ``path`` with ``df`` in buckets of ``key``, and list it in the catalog as ``table``.
+
+    Read through the catalog, joins and groups on ``key`` need no shuffle;
+    read from its path, it is a plain Parquet table.  Each folder of
+    ``partition_by`` holds up to ``buckets`` files.  ``last`` is applied right
+    before the write, after the rows were dealt to buckets.
+    """
+    (last(df.repartition(buckets, key)).write.mode("overwrite").option("path", path).partitionBy(partition_by)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(table))
+
+
 def append_rows(df: DataFrame, path: str, columns: list[str],
                 defaults: Mapping[str, Column] | None = None) -> None:
     """``INSERT INTO path (columns) SELECT ...``: columns missing from ``df`` take defaults."""
@@ -123,9 +136,18 @@ def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column])
     return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet table, or ``None`` when there is none at ``path`` yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
+        # The folder exists, but no write to it was finished.
         return None

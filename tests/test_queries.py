@@ -69,6 +69,9 @@ ORACLES = {
     "compare_fact_builds": (order_loads.compare_fact_builds, order_loads.COMPARE_FACT_BUILDS_SQL),
     "fact_inventory_snapshot": (process_facts.fact_inventory_snapshot, process_facts.FACT_INVENTORY_SNAPSHOT_SQL),
     "publish_sales_summary": (published.publish_sales_summary, published.PUBLISH_SALES_SUMMARY_SQL),
+    "refresh_star_reports": (published.refresh_star_reports, published.REFRESH_STAR_REPORTS_SQL),
+    "reprice_products": (corrections.reprice_products, corrections.REPRICE_PRODUCTS_SQL),
+    "customer_balance_snapshot": (P.customer_balance_snapshot, P.CUSTOMER_BALANCE_SNAPSHOT_SQL),
     "stream_hourly_product_views": (stream_jobs.stream_hourly_product_views, stream_jobs.STREAM_HOURLY_PRODUCT_VIEWS_SQL),
     "rekey_fact_after_snapshot": (C.rekey_fact_after_snapshot, C.REKEY_FACT_AFTER_SNAPSHOT_SQL),
     "run_data_tests": (K.run_data_tests, K.RUN_DATA_TESTS_SQL),
