@@ -25,7 +25,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starmart.functions.dates import ntz_literal
 from starmart.operators.scans import exclusive_prefix, time_block
@@ -126,17 +126,17 @@ def scd2_from_extracts(extracts: DataFrame, key: str, run_col: str, check_cols:
 
 def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key: str,
                   run_col: str, check_cols: Sequence[str], carry_cols: Sequence[str] = (),
-                  until: datetime | None = None) -> DataFrame:
-    """Apply extract runs one at a time, persisting the history after each.
-
-    State lives in ``state_dir``.  The N-th applied run stores, below
-    ``versions/version=N``, the versions that it closed and those open after
-    it; closed ones are never written again.  The history after run N is every
-    run's closed versions and the open ones of run N.  ``_runs`` logs each
-    applied run time.  A restart resumes after the last logged run, so no run
-    is applied twice and no version is repeated; a run already applied changes
-    nothing.  Runs after ``until`` are left for a later call.  Returns the
-    stored history.
+                  until: datetime | None = None, compact_every: int = 12) -> DataFrame:
+    """Apply extract runs one at a time, each storing only the versions that it opens.
+
+    State lives in ``state_dir``.  The N-th applied run appends its openings
+    below ``openings/version=N``; a version's end is never written, as it is
+    the start of the key's next one.  Every ``compact_every`` runs the open
+    versions are also stored as a whole, so that a run compares its extract
+    with those and the few openings since.  ``_runs`` logs each applied run
+    time.  A restart resumes after the last logged run, so no run is applied
+    twice; a run already applied changes nothing.  Runs after ``until`` are
+    left for a later call.  Returns the history.
     """
     log_path = f"{state_dir}/_runs"
     log = read_table_or_none(spark, log_path)
@@ -144,13 +144,22 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
     # One row per extract run: the run list is tiny.
     runs = sorted(r[0] for r in extracts.select(run_col).distinct().collect())
     version = len(applied)
+    values = [*carry_cols, *check_cols]
     # An empty history with the extract's column types, planned without data.
-    empty = extracts.select(key, *carry_cols, *check_cols, F.col(run_col).alias(VF),
-                            F.col(run_col).alias(VT)).where(F.lit(False))
-    layout = StructType([*empty.schema.fields, StructField("version", IntegerType()), StructField("is_open", BooleanType())])
+    empty = extracts.select(key, *values, F.col(run_col).alias(VF), F.col(run_col).alias(VT)).where(F.lit(False))
+    layout = StructType([*empty.drop(VT).schema.fields, StructField("version", IntegerType())])
+
+    def stored(name: str, first: int, last: int) -> DataFrame:
+        if last < max(first, 1):
+            return empty.drop(VT)
+        rows = spark.read.schema(layout).parquet(f"{state_dir}/{name}")
+        return rows.where(F.col("version").between(first, last)).drop("version")
 
-    def stored(rows: Column) -> DataFrame:
-        return spark.read.schema(layout).parquet(f"{state_dir}/versions").where(rows).select(*empty.columns)
+    def still_open(whole: int, last: int) -> DataFrame:
+        """The newest version of each key after run ``last``, from all of run ``whole`` and the openings since."""
+        known = stored("open", whole, whole).unionByName(stored("openings", whole + 1, last))
+        newest = known.groupBy(key).agg(F.max(F.struct(VF, *values)).alias("v"))
+        return newest.select(key, *[F.col(f"v.{c}") for c in [*values, VF]])
 
     latest = applied[-1] if applied else None
     late = [run for run in runs if latest is not None and run < latest and run not in applied]
@@ -163,19 +172,19 @@ def run_snapshots(spark: SparkSession, extracts: DataFrame, state_dir: str, key:
             break
         # Every stored valid_from is at or before the last applied run, and
         # an empty history has none.
-        still_open = stored((F.col("version") == version) & F.col("is_open")) if version else empty
-        nxt = scd2_snapshot(still_open, extracts.where(F.col(run_col) == ntz_literal(run)), key,
-                            check_cols, run, carry_cols, latest_valid_from=latest or datetime.min)
+        before = still_open(version - version % compact_every, version).withColumn(VT, F.lit(None).cast("timestamp_ntz"))
+        after = scd2_snapshot(before, extracts.where(F.col(run_col) == ntz_literal(run)), key,
+                              check_cols, run, carry_cols, latest_valid_from=latest or datetime.min)
         version += 1
-        (nxt.withColumn("is_open", F.col(VT).isNull()).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("is_open").parquet(f"{state_dir}/versions/version={version}"))
+        after.where(F.col(VF) == ntz_literal(run)).drop(VT).write.mode("overwrite").parquet(f"{state_dir}/openings/version={version}")
+        if version % compact_every == 0:
+            still_open(version - compact_every, version).write.mode("overwrite").parquet(f"{state_dir}/open/version={version}")
         (spark.createDataFrame([(version,)], "version int")
          .select(ntz_literal(run).alias("run"), "version")
          .write.mode("append").parquet(log_path))
         latest = run
-    if not version:
-        return empty
-    return stored((F.col("version") <= version) & (~F.col("is_open") | (F.col("version") == version)))
+    following = F.lead(VF).over(Window.partitionBy(key).orderBy(VF))
+    return stored("openings", 1, version).withColumn(VT, following)
 
 
 # ---------------------------------------------------------------------------

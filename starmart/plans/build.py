@@ -117,6 +117,12 @@ def published(spark: SparkSession, out_dir: str, model: str) -> DataFrame | None
     return spark.read.parquet(last[0]["path"]) if last else None
 
 
+def publish_model(df: DataFrame, name: str, out_dir: str) -> None:
+    """Store ``df`` as the published version of one model."""
+    build_id = uuid.uuid4().hex[:12]
+    log_published(df.sparkSession, out_dir, build_id, {name: write_model(df, name, out_dir, build_id, 1)})
+
+
 class LateExtract(ValueError):
     """A customer extract arrived after a newer one was applied to the stored history."""
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.dates import date_key
 from starmart.operators.loading import cdc_current
+from starmart.plans.build import publish_model, published
 from starmart.plans.order_loads import APPLY_ORDER_CDC_SQL, ORDERS_OUT, apply_order_changes, cdc_state, order_image
 from starmart.plans.warehouse import Warehouse, resolve_customer_versions, version_lookup_sql
 from starmart.session import run_dir
@@ -58,21 +59,24 @@ VIEW_VERSION_SCHEMA = T.StructType([
 
 
 def stream_view_customer_version(spark: SparkSession, source_dir: str, state_dir: str | None = None,
-                                 files_per_batch: int = 1000) -> DataFrame:
+                                 files_per_batch: int = 1000, star_dir: str | None = None) -> DataFrame:
     """Attach to each streamed page view the customer version valid on its view date.
 
-    The customer dimension is static for the run and checkpointed once; each
-    micro-batch is resolved with the batch effective-dated lookup, so the
-    result equals the batch lookup over the whole table.
+    Every micro-batch reads the customer dimension last published in
+    ``star_dir`` and is resolved with the batch effective-dated lookup; so a
+    version published while the stream runs is used from the next batch on.
+    Where none is published yet, the dimension is first built from ``source_dir``.
     """
     state_dir = state_dir or run_dir(spark, "view_version_stream")
-    dim = Warehouse(spark, source_dir).dim_customers.select(
-        "customer_id", "customer_key", "valid_from", "valid_to").checkpoint()
+    star_dir = star_dir or f"{state_dir}/star"
+    if published(spark, star_dir, "dim_customers") is None:
+        publish_model(Warehouse(spark, source_dir).dim_customers, "dim_customers", star_dir)
     views = read_stream(spark, stream_path(source_dir, "page_views"), SCHEMAS["page_views"], files_per_batch)
 
     def lookup(batch: DataFrame) -> DataFrame:
         rows = batch.select("view_id", "viewed_at", "customer_id")
-        return resolve_customer_versions(rows, dim, "viewed_at").select(*VIEW_VERSION_SCHEMA.fieldNames())
+        customers = published(batch.sparkSession, star_dir, "dim_customers")
+        return resolve_customer_versions(rows, customers, "viewed_at").select(*VIEW_VERSION_SCHEMA.fieldNames())
 
     sink = f"{state_dir}/sink"
     stream_events_once(views, "view_id", "viewed_at", lookup, sink, f"{state_dir}/checkpoint")

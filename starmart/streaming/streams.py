@@ -20,9 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from starmart.functions.dates import ntz_literal
 from starmart.sources.keyed import KeyedTable
-from starmart.sources.tables import full_refresh, read_table_or_none
+from starmart.sources.tables import read_table_or_none
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -43,25 +42,40 @@ def month_key(at: Column | str) -> Column:
     return (F.year(at) * 100 + F.month(at)).cast("int")
 
 
-def write_events(df: DataFrame, at: str, path: str) -> None:
-    """Replace the events at ``path``, in folders by month and in order of time within each file."""
-    full_refresh(df.withColumn("month", month_key(at)), path, ["month"], ["month", at])
+#: Up to how many late events of a batch are looked up by their ids instead of by reading their months.
+FEW = 10
+
+
+def write_events(df: DataFrame, at: str, path: str, id_col: str) -> None:
+    """Replace the events at ``path``, in folders by month; files carry a Bloom filter of their ids."""
+    rows = df.withColumn("month", month_key(at)).hint("rebalance", "month").sortWithinPartitions("month", at)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month")
+     .option(f"parquet.bloom.filter.enabled#{id_col}", "true").parquet(path))
 
 
 def unseen_events(batch: DataFrame, batch_id: int, sink_path: str, id_col: str, at: str) -> DataFrame:
     """Events of ``batch`` whose id no earlier batch in ``sink_path`` stored, one row each.
 
-    Copies of an event carry the same time ``at``, so only stored events in
-    the batch's span of time are read.  There is no watermark: an event is
-    kept however late it comes.
+    Copies of an event carry the same time ``at``, so only the months that the
+    batch contains are read.  Of months with few of its events only files that
+    may hold one of those are read, by the Bloom filter of their ids.  There
+    is no watermark: an event is kept however late it comes.
     """
     unique = batch.dropDuplicates([id_col])
     stored = read_table_or_none(batch.sparkSession, sink_path)
     if stored is None or "batch" not in stored.columns:
         return unique
-    first, last = (ntz_literal(t) if t else F.lit(None) for t in batch.agg(F.min(at), F.max(at)).first())
-    seen = stored.where((F.col("batch") < batch_id) & F.col("month").between(month_key(first), month_key(last))
-                        & F.col(at).between(first, last)).select(id_col)
+    # One row per month; the ids are FEW at most.
+    months = {r["month"]: r["count"] for r in batch.groupBy(month_key(at).alias("month")).count().collect()}
+    late = []
+    for month in sorted(months, key=lambda m: (months[m], m or 0)):
+        if sum(months[m] for m in late) + months[month] <= FEW:
+            late.append(month)
+    ids = [r[0] for r in batch.where(month_key(at).isin(late)).select(id_col).collect()] if late else []
+    earlier = stored.where(F.col("batch") < batch_id)
+    seen = earlier.where(F.col("month").isin([m for m in months if m not in late])).select(id_col)
+    if ids:
+        seen = seen.unionByName(earlier.where(F.col("month").isin(late) & F.col(id_col).isin(ids)).select(id_col))
     return unique.join(seen, id_col, "left_anti")
 
 
@@ -75,7 +89,7 @@ def stream_events_once(stream: DataFrame, id_col: str, at: str, transform: Calla
     def write(batch: DataFrame, batch_id: int) -> None:
         held = batch.persist()
         try:
-            write_events(transform(unseen_events(held, batch_id, sink_path, id_col, at)), at, f"{sink_path}/batch={batch_id}")
+            write_events(transform(unseen_events(held, batch_id, sink_path, id_col, at)), at, f"{sink_path}/batch={batch_id}", id_col)
         finally:
             held.unpersist()
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
@@ -92,7 +106,7 @@ def stream_totals_once(stream: DataFrame, id_col: str, at: str, summarise: Calla
     def write(batch: DataFrame, batch_id: int) -> None:
         new = unseen_events(batch, batch_id, events_path, id_col, at)
         stored = f"{events_path}/batch={batch_id}"
-        write_events(new, at, stored)
+        write_events(new, at, stored, id_col)
         # The stored rows, so that both folders agree.
         summarise(batch.sparkSession.read.schema(new.schema).parquet(stored)).write.mode("overwrite").parquet(
             f"{totals_path}/batch={batch_id}")

@@ -169,7 +169,8 @@ def test_random_extracts_three_ways(spark, scratch, seed):
     ex = spark.createDataFrame(rows, EX)
     want = _brute_history(rows)
     batch = scd2_from_extracts(ex, "customer_id", "extracted_at", TRACKED, NAMES)
-    staged = run_snapshots(spark, ex, f"{scratch}/s{seed}", "customer_id", "extracted_at", TRACKED, NAMES)
+    staged = run_snapshots(spark, ex, f"{scratch}/s{seed}", "customer_id", "extracted_at", TRACKED, NAMES,
+                           compact_every=2)
     for df in (batch, staged):
         got = sorted((r.customer_id, r.valid_from, r.valid_to, r.city) for r in df.collect())
         assert got == want

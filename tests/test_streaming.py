@@ -7,15 +7,19 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starmart.operators.loading import cdc_current
+from starmart.plans.build import publish_model
 from starmart.plans.order_loads import apply_order_cdc, apply_order_changes, cdc_state
 from starmart.streaming.jobs import (stream_hourly_product_views, stream_order_cdc, stream_page_view_fact,
                                      stream_view_customer_version)
 from starmart.plans.process_facts import page_view_factless
+from starmart.plans.warehouse import Warehouse, resolve_customer_versions
 from starmart.sources.keyed import KeyedTable
 from starmart.sources.schemas import SCHEMAS
-from starmart.streaming.streams import read_stream, stream_into_table
+from starmart.streaming import jobs
+from starmart.streaming.streams import read_stream, stream_into_table, unseen_events, write_events
 
 
 def _split_source(src_dir, dst_dir, table, parts):
@@ -73,6 +77,41 @@ def test_view_versions_equal_batch(spark, sf0001, scratch):
     assert _rows(streamed, ["view_id", "customer_key"]) == _rows(batch, ["view_id", "customer_key"])
 
 
+def test_a_version_published_during_the_stream_is_used_in_the_next_batch(spark, sf0001, scratch, monkeypatch):
+    src, star = f"{scratch}/src", f"{scratch}/star"
+    for k, (path, part) in enumerate(_split_source(sf0001, src, "page_views", 3)):
+        pq.write_table(part, path)
+        os.utime(path, (k + 1, k + 1))                   # the stream takes older files first
+    customers = Warehouse(spark, sf0001).dim_customers
+    batches = []
+
+    def publish_after_lookup(rows, dimension, at):
+        found = resolve_customer_versions(rows, dimension, at).checkpoint()
+        batches.append({r[0] for r in found.select("customer_key").distinct().collect()} - {None})
+        publish_model(customers.withColumn("customer_key", F.concat(F.lit(f"{len(batches)}-"), "customer_key")), "dim_customers", star)
+        return found
+
+    monkeypatch.setattr(jobs, "resolve_customer_versions", publish_after_lookup)
+    stream_view_customer_version(spark, src, f"{scratch}/state", files_per_batch=1, star_dir=star)
+    assert [{k[:2] for k in keys if k[1] == "-"} for keys in batches] == [set(), {"1-"}, {"2-"}]
+
+
+def test_late_events_read_only_their_months(spark, scratch):
+    """Copies of a few old events are found among stored months by id; other months aren't read."""
+    days = [f"{y}-{m:02d}-05 10:00:00" for y in (2020, 2021) for m in (1, 2, 3)]
+    rows = [(i, days[i % 6]) for i in range(600)]
+
+    def events(part):
+        return spark.createDataFrame(part, "id long, at string").withColumn("at", F.col("at").cast("timestamp_ntz"))
+
+    write_events(events(rows), "at", f"{scratch}/sink/batch=0", "id")
+    batch = events([(6, days[0]), (5000, days[0]), (1, days[1])] + [(i, days[5]) for i in range(5, 600, 6)] + [(9001, days[5])] * 2)
+    new = unseen_events(batch, 1, f"{scratch}/sink", "id", "at")
+    assert sorted(r["id"] for r in new.collect()) == [5000, 9001]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "202103" in plan and "202102" not in plan
+
+
 def test_order_cdc_stream_equals_batch(spark, sf0001, scratch):
     src = f"{scratch}/src"
     files = _split_source(sf0001, src, "order_changes", 4)
