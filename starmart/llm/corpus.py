@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import bounded_broadcast
 from starmart.session import run_dir
 from starmart.sources.tables import source_path
 
@@ -28,6 +29,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def matched_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` with the row of ``keys`` for the same ``__id`` and ``__text``; equal documents give one row.
+
+    ``keys`` has a row per document to find, ``__text`` being the 64-bit hash
+    of its text, and ``__rows``, how many rows of ``docs`` are that document.
+    Only those with several are grouped, so other texts are shuffled once at most.
+    """
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__text"))
+    repeated = docs.join(bounded_broadcast(keys.where("__rows > 1")), same).dropDuplicates(["__id", "__text"])
+    return docs.join(keys.where("__rows = 1"), same).unionByName(repeated)
+
+
 def labelled(docs: DataFrame, labels: DataFrame, label: str, limit: int, folds: int = 5) -> DataFrame:
     """Up to ``limit`` documents with a non-NULL ``label``, outside the held-out fold.
 

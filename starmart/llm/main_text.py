@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from starmart.llm.boosting import Trees, fit
 from starmart.llm.corpus import table
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+#: Comments, declarations and tags; in a tag, quotes enclose a value only right after its equals sign.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+")
 #: Elements whose content is never text of the page.
@@ -56,6 +58,7 @@ def parse(page: str) -> Node:
     """Block elements of ``page`` as a tree; open or stray tags are mended as browsers do for common cases."""
     top = node = Node("", "", None)
     at, place, link = 0, 0, False
+    opened = Counter()
     found = MARKUP.search(page)
     while at < len(page):
         end = found.start() if found else len(page)
@@ -78,17 +81,21 @@ def parse(page: str) -> Node:
         elif tag and tag not in INLINE:
             place += 1  # whatever follows is another block
             if closing:
-                open_ = node
-                while open_ is not top and open_.tag != tag:
-                    open_ = open_.up
-                if open_ is not top:
-                    node, link = open_.up, False
+                if opened[tag]:
+                    while node.tag != tag:
+                        opened[node.tag] -= 1
+                        node = node.up
+                    opened[tag] -= 1
+                    node, link = node.up, False
             elif tag not in EMPTY:
                 if node.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") or node.tag in SIBLINGS.get(tag, ()):
+                    opened[node.tag] -= 1
                     node = node.up
                     if node.tag in SIBLINGS.get(tag, ()):
+                        opened[node.tag] -= 1
                         node = node.up
                 node = Node(tag, found[3], node)
+                opened[tag] += 1
                 link = False
         found = MARKUP.search(page, at)
     return top
@@ -200,6 +207,8 @@ def training_page(rng: random.Random) -> str:
         div(["comment", "reply"], paragraphs(1, 2, ""), rng.choice(["div", "li", "article"])) for _ in range(rng.randint(1, 5))),
         rng.choice(["div", "section"]))
     body = f"<h1 data-main>{words(1, 12)}</h1>{paragraphs(1, 9)}"
+    if rng.random() < 0.1:
+        body += paragraphs(20, 60)
     if rng.random() < 0.15:
         body = f"<h1 data-main>{words(1, 6)}</h1><p data-main>{words(1, 6)}.</p>"
     if rng.random() < 0.4:

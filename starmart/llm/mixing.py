@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import WORD, staged, table
+from starmart.llm.corpus import WORD, matched_once, staged, table
 from starmart.operators.scans import exclusive_prefix
 
 
@@ -89,23 +89,22 @@ def take(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int
     """The mixed corpus itself: ``docs`` repeated and cut as the mix takes them.
 
     A document taken n times over is n rows; a part taken is a row with the
-    first words of its text.  Documents of which nothing is taken are left out,
-    but for those without words, which cost nothing and stay.  ``n_chars``,
-    where there is such a column, follows the text.  Rows come range-sorted by
-    virtual finish time, pass by pass.
+    first words of its text.  Rows with equal id and text are one document, of
+    which the words taken of them all are taken.  Documents of which nothing is
+    taken are left out, but for those without words, which cost nothing and
+    stay as one row.  ``n_chars``, where there is such a column, follows the
+    text.  Rows come range-sorted by virtual finish time, pass by pass.
     """
-    text_key = F.xxhash64("text")
-    plan = mix(docs.select("doc_id", "source", "text", text_key.alias("__text")), weights, max_repeats) \
-        .groupBy(F.col("doc_id").alias("__id"), "__text").agg(
-            F.max("size").alias("__size"), F.max("taken").alias("__taken"), F.min("finish_time").alias("__finish"),
-            F.max(F.col("source_size") / F.greatest("target", F.lit(1.0))).alias("__pass"))
+    plan = staged(mix(docs.select("doc_id", "source", "text", F.xxhash64("text").alias("__text")), weights, max_repeats)
+                  .groupBy(F.col("doc_id").alias("__id"), "__text").agg(
+                      F.count("*").alias("__rows"), F.max("size").alias("__size"), F.sum("taken").alias("__taken"),
+                      F.min("finish_time").alias("__finish"),
+                      F.max(F.col("source_size") / F.greatest("target", F.lit(1.0))).alias("__pass"))
+                  .where((F.col("__taken") > 0) | (F.col("__size") == 0)), "mix-plan")
     whole = F.when(F.col("__size") == 0, 1).otherwise(F.floor(F.col("__taken") / F.greatest("__size", F.lit(1))))
     rest = F.when(F.col("__size") == 0, 0).otherwise(F.col("__taken") % F.greatest("__size", F.lit(1)))
     copies = F.sequence(F.lit(1), (whole + F.when(rest > 0, 1).otherwise(0)).cast("int"))
-    some = F.col("__size").isNull() | (F.col("__taken") > 0) | (F.col("__size") == 0)
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key == F.col("__text"))
-    served = (docs.join(plan, same, "left").where(some)
-              .withColumn("__copy", F.explode(F.when(F.col("__size").isNull(), F.array(F.lit(1))).otherwise(copies))))
+    served = matched_once(docs, plan).withColumn("__copy", F.explode(copies))
     part = F.col("__copy") > whole
     # The first `rest` words with the white space before each.
     head = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),

@@ -53,7 +53,8 @@ def round_robin(queues: DataFrame, window: int, packet: int, weights: Mapping[st
     without gaps, cut into windows.
 
     Shares follow ``weights`` by source, or else the tokens of each source, so
-    that all queues run dry together.
+    that all queues run dry together.  A source without a weight, or with
+    weight 0, gets a token a window, so most of it follows the others.
     """
     key = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col("source").cast("string")))
     rows = queues.select("row_id", "n", key.alias("queue"), F.xxhash64("row_id").alias("place"))
@@ -61,8 +62,9 @@ def round_robin(queues: DataFrame, window: int, packet: int, weights: Mapping[st
     size = totals.agg(F.sum("weight").alias("n"), F.sum("rows").alias("rows")).first()
     if weights:
         given = F.create_map(*[F.lit(x) for s, w in weights.items() for x in ("1" if s is None else f"0{s}", float(w))])
-        totals = totals.select("queue", F.element_at(given, F.col("queue")).alias("weight"))
-        size_of_weights = float(sum(weights.values()))
+        size_of_weights = float(sum(weights.values())) or 1.0
+        # A grant of at least one token a round, or a queue would never be served.
+        totals = totals.select("queue", F.greatest(F.element_at(given, F.col("queue")), F.lit(size_of_weights / window)).alias("weight"))
     else:
         size_of_weights = float(size.n or 1)
     grants = totals.select("queue", (F.col("weight") / size_of_weights * window).alias("grant"))

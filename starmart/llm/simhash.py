@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
-from starmart.llm.corpus import staged, table
+from starmart.llm.corpus import matched_once, staged, table
 
 #: Bits after a bucket's key that split a crowded bucket into sub-tries.
 SUB_BITS = 8
@@ -192,18 +192,18 @@ def link_fingerprints(fps: DataFrame, max_bits: int = 3, crowded: int = 4096) ->
             .mapInArrow(_links(max_bits, key_bits), "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, carry: Sequence[Column] = ()) -> DataFrame:
     """Fingerprint and linked set of every document.
 
     Documents link when their fingerprints differ in at most ``max_bits``
     bits; linked sets are the components of that graph.  Returns ``doc_id``,
     ``fp`` (signed 64-bit), ``component_id`` (the smallest ``doc_id`` of the
-    set) and ``keeper_fp``, the fingerprint of that document.  Documents
+    set) and ``keeper_fp``, the fingerprint of that document, after the columns ``carry``.  Documents
     without a word, NULL texts included, have fingerprint 0.  Rows with equal
     ids are separate documents; a NULL id never names a set unless all are
     NULL.  An empty table gives no rows.
     """
-    marked = staged(docs.select("doc_id", fingerprints("text", shingle).alias("fp")), "fingerprints")
+    marked = staged(docs.select("doc_id", *carry, fingerprints("text", shingle).alias("fp")), "fingerprints")
     distinct = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(link_fingerprints(distinct, max_bits))
     rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left") \
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     sets = rooted.groupBy("root").agg(first)
     named = staged(rooted.join(sets, "root").select(
         "fp", F.col("first.first_id").alias("component_id"), F.col("first.fp").alias("keeper_fp")), "near-duplicates")
-    return marked.join(named, "fp").select("doc_id", "fp", "component_id", "keeper_fp")
+    return marked.join(named, "fp").select(*marked.columns, "component_id", "keeper_fp")
 
 
 def hex_digits(fp: str) -> Column:
@@ -228,11 +228,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document, that of the smallest ``doc_id``, per near-duplicate set."""
-    found = near_duplicates(docs, shingle, max_bits)
-    keepers = found.where(F.col("fp") == F.col("keeper_fp")) \
-        .where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias("__id"), F.col("fp").alias("__fp")).distinct()
-    kept = docs.withColumn("__fp", fingerprints("text", shingle)).join(
-        keepers, "__fp").where(F.col("doc_id").eqNullSafe(F.col("__id")))
-    return kept.dropDuplicates(["__fp"]).select(*docs.columns)
+    """``docs`` with one document, that of the smallest ``doc_id``, per near-duplicate set.
+
+    Of several texts under that id, the one with the smallest hash stays.
+    """
+    found = near_duplicates(docs, shingle, max_bits, [F.xxhash64("text").alias("__text")])
+    firsts = found.where((F.col("fp") == F.col("keeper_fp")) & F.col("doc_id").eqNullSafe(F.col("component_id")))
+    texts = firsts.groupBy("fp", F.col("doc_id").alias("__id"), "__text").agg(F.count("*").alias("__rows"))
+    keepers = texts.groupBy("fp", "__id").agg(F.min(F.struct("__text", "__rows")).alias("first")).select("__id", "first.*")
+    return matched_once(docs, staged(keepers, "keepers")).select(*docs.columns)

@@ -1,6 +1,7 @@
 """Main text of invented pages, of layouts that the model hasn't seen, and of broken markup."""
 
 import random
+import time
 
 import numpy as np
 
@@ -54,3 +55,25 @@ def test_siblings_are_numbered_on_long_pages():
     nodes = main_text.in_order(main_text.parse("<p>Some text.</p>" * 200))
     place = main_text.described(nodes)[1:, -5]
     assert np.allclose(place, np.arange(200) / 200)
+
+
+def test_quotes_in_unquoted_attributes_are_letters():
+    page = ("<article><h1>A title</h1><p data-x=it's>One paragraph that has enough words in it.</p><p title='a>b' id=\"x>y\">It's another "
+            "paragraph, which isn't short either.</p></article>")
+    assert main_text.extract([page], main_text.node_model()) == [
+        "A title\nOne paragraph that has enough words in it.\nIt's another paragraph, which isn't short either."]
+
+
+def test_stray_closing_tags_cost_no_walk_through_all_open_ones():
+    def seconds(n):
+        start = time.perf_counter()
+        main_text.parse("<div>" * n + "</section>" * n)
+        return time.perf_counter() - start
+    seconds(1000)
+    assert min(seconds(20_000) for _ in range(3)) < 40 * min(seconds(2000) for _ in range(3))
+
+
+def test_a_heading_that_repeats_one_word_before_a_long_article():
+    text = "\n".join(f"Paragraph {i} of a long article, with as many words as such a paragraph has." for i in range(200))
+    page = "<body><nav><ul><li><a href=x>Home</a></li></ul></nav><article><h1>" + "Word " * 10 + "</h1><p>" + text.replace("\n", "</p><p>") + "</p></article>"
+    assert main_text.extract([page], main_text.node_model()) == [("Word " * 10).strip() + "\n" + text]

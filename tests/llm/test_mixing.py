@@ -68,3 +68,14 @@ def test_texts_that_share_an_id(spark):
     docs = spark.createDataFrame([(1, "a", "x y", "", 3), (1, "a", "v " * 50, "", 100), (2, "b", "w " * 30, "", 60)], SCHEMA)
     taken = sum(r.taken for r in mix(docs).collect())
     assert sum(len(r.text.split()) for r in take(docs).collect()) == taken
+
+
+def test_equal_rows_give_the_words_that_the_mix_takes(spark):
+    rows = [(1, "a", "v " * 200, "", 400)] * 10 + [(2, "b", "w " * 30, "", 60), (None, "a", "x y", "", 3), (None, "a", "x y", "", 3)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    planned, given = {}, {}
+    for r in mix(docs).collect():
+        planned[r.source] = planned.get(r.source, 0) + r.taken
+    for r in take(docs).collect():
+        given[r.source] = given.get(r.source, 0) + len(r.text.split())
+    assert given == planned and 0 < planned["a"] < 2004

@@ -63,3 +63,17 @@ def test_odd_rows(spark):
     assert packing.packed_pieces(spark.createDataFrame(twice, SCHEMA)).count() == 3
     weighted = packing.pack(spark.createDataFrame(docs, SCHEMA), weights={None: 1, "x": 3})[1]
     assert weighted.count() == 3
+
+
+def test_given_weights_set_the_proportions(spark):
+    """Sequences hold sources 3 to 1 while both last; a source of weight 0, or without one, follows."""
+    docs = spark.createDataFrame([(i, "abcd"[i % 4], "some words of text " * 60, "") for i in range(400)], SCHEMA)
+    pieces = packing.pack(docs, window=2048, weights={"a": 3, "b": 1, "c": 0})
+    rows = pieces[1].join(pieces[0].select("row_id", "source", "n"), "row_id").collect()
+    assert sum(r.length for r in rows) == sum({r.row_id: r.n for r in rows}.values())
+    tokens_of = defaultdict(int)
+    for r in rows:
+        if r.sequence_id < 10:
+            tokens_of[r.source] += r.length
+    assert abs(tokens_of["a"] - 3 * tokens_of["b"]) <= 3 * 512 + 2048
+    assert tokens_of["c"] + tokens_of["d"] <= 4 * 512
