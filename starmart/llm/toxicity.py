@@ -17,8 +17,8 @@ from starmart.llm.corpus import labelled, staged, table
 GRADES = 4
 #: Probability of any toxicity from which a document counts as toxic: a document with one or two hostile words reaches it.
 TOXIC_FROM = 0.2
-#: Most labelled documents to fit on and most words and word beginnings in the vocabulary.
-SAMPLE, VOCABULARY = 20_000, 1024
+#: Most labelled documents to fit on, which also bounds the vocabulary.
+SAMPLE = 20_000
 #: Beginnings of a word that stand for its inflected forms.
 STEMS = (4, 5, 6)
 LETTERS = re.compile(r"\w+")
@@ -65,7 +65,7 @@ def features(texts, marks: Marks) -> np.ndarray:
     return x
 
 
-def vocabulary(sample: DataFrame, size: int = VOCABULARY) -> list[str]:
+def vocabulary(sample: DataFrame) -> list[str]:
     """Words and word beginnings in three or more toxic documents of ``sample`` (text, label) and 20 times as often there as in clean ones."""
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0)))
     stems = [F.transform(F.filter(found, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.substring(w, 1, n)) for n in STEMS]
@@ -75,7 +75,7 @@ def vocabulary(sample: DataFrame, size: int = VOCABULARY) -> list[str]:
     n = sample.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).first()
     ratio = (F.col("toxic") / (n.toxic or 1)) / ((F.col("clean") + 0.5) / (n.clean or 1))
     return [r.word for r in seen.where((F.col("toxic") >= 3) & (ratio >= 20))
-            .orderBy(F.desc("toxic"), "word").limit(size).collect()]
+            .orderBy(F.desc("toxic"), "word").collect()]
 
 
 def grades(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -128,6 +128,7 @@ def rate_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
     """Expected severity (0 to 3) of every document, and whether it counts as toxic.
 
     The model is fitted on at most ``sample`` documents with a ``toxic`` label.
+    Labels say yes or no only, so toxic ones are graded 1 to 3 by thirds of their hostile words.
     ``toxic`` is 1 from a toxicity of TOXIC_FROM on.  NULL and empty texts
     score as texts without hostile words; repeated rows are rated each; an
     empty table gives no rows, and without toxic labels nothing is toxic.
