@@ -131,10 +131,10 @@ def stream_order_cdc(spark: SparkSession, source_dir: str, state_dir: str | None
     state_dir = state_dir or run_dir(spark, "order_cdc_stream")
     orders = KeyedTable(spark, f"{state_dir}/orders", "order_id")
     changes = read_stream(spark, stream_path(source_dir, "order_changes"), SCHEMAS["order_changes"], files_per_batch)
-    if orders.last is None:
-        extract = cdc_state(read_source(spark, source_dir, "shop_orders"))
-        orders.load(extract.limit(0), lambda rows, none: rows, extract)
-    stream_into_table(changes, orders, apply_order_changes, f"{state_dir}/checkpoint")
+    extract = cdc_state(read_source(spark, source_dir, "shop_orders"))
+    stream_into_table(changes, orders, apply_order_changes, f"{state_dir}/checkpoint", extract)
+    if orders.last is None:  # no change has arrived yet
+        return extract.select(*ORDERS_OUT)
     return cdc_current(orders.read()).select(*ORDERS_OUT)
 
 
@@ -165,14 +165,12 @@ def stream_order_lifecycle(spark: SparkSession, source_dir: str, state_dir: str
     state_dir = state_dir or run_dir(spark, "order_lifecycle")
     orders = KeyedTable(spark, f"{state_dir}/orders", "order_id")
     changes = read_stream(spark, stream_path(source_dir, "order_changes"), SCHEMAS["order_changes"], files_per_batch)
-    if orders.last is None:
-        extract = cdc_state(read_source(spark, source_dir, "shop_orders"))
-        unknown = F.struct(F.lit(0).cast("long").alias("seq"), F.lit(None).cast("date").alias("day"))
-        first = extract.select("order_id", order_image().alias("image"),
-                               *[F.when(F.col("order_status") == m, unknown).alias(m) for m in MILESTONES])
-        orders.load(first.limit(0), lambda rows, none: rows, first)
-    stream_into_table(changes, orders, order_milestones, f"{state_dir}/checkpoint")
-    now = orders.read().where("image.op IS NULL OR image.op <> 'D'")
+    extract = cdc_state(read_source(spark, source_dir, "shop_orders"))
+    unknown = F.struct(F.lit(0).cast("long").alias("seq"), F.lit(None).cast("date").alias("day"))
+    first = extract.select("order_id", order_image().alias("image"),
+                           *[F.when(F.col("order_status") == m, unknown).alias(m) for m in MILESTONES])
+    stream_into_table(changes, orders, order_milestones, f"{state_dir}/checkpoint", first)
+    now = (first if orders.last is None else orders.read()).where("image.op IS NULL OR image.op <> 'D'")
     return now.select(
         "order_id", "image.order_status", date_key("image.order_date").alias("placed_date_key"),
         date_key("image.ship_date").alias("shipped_date_key"),

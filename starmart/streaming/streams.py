@@ -114,9 +114,10 @@ def stream_totals_once(stream: DataFrame, id_col: str, at: str, summarise: Calla
 
 
 def stream_into_table(stream: DataFrame, table: KeyedTable, merge: Callable[[DataFrame, DataFrame], DataFrame],
-                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                      checkpoint: str, first: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch into a stored table, which is current after each of them.
 
+    A table that doesn't exist yet starts from the rows of ``first``.
     ``merge(rows, batch)`` returns the new rows of the touched buckets (see
     :meth:`KeyedTable.load`).  A batch is applied again when a stop left open
     whether it was, so merging it twice must equal merging it once.
@@ -124,7 +125,7 @@ def stream_into_table(stream: DataFrame, table: KeyedTable, merge: Callable[[Dat
     def write(batch: DataFrame, batch_id: int) -> None:
         held = batch.persist()
         try:
-            table.load(held, merge)
+            table.load(held, merge, first)
         finally:
             held.unpersist()
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
