@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import checks, corrections, order_loads, published
 from starmart.plans.warehouse import stg_customers
+from starmart.sources.keyed import KeyedTable
 from starmart.sources.schemas import DATABASE_TABLES, NOT_NULL
 from starmart.sources.tables import read_table_or_none
 
@@ -53,8 +54,8 @@ def test_nightly_loads_resume_and_repeat_nothing(spark, sf0001, scratch):
     log = _rows(order_loads.nightly_order_loads(spark, src, f"{scratch}/state"))
     assert log == _rows(order_loads.nightly_order_loads(spark, src, f"{scratch}/state"))
     assert log == _rows(order_loads.nightly_order_loads(spark, src, f"{scratch}/once"))
-    table = order_loads.cdc_current(spark.read.parquet(f"{scratch}/state/orders/v{len(log)}"))
-    assert _rows(table.select(*order_loads.ORDERS_OUT)) == _rows(order_loads.apply_order_cdc(spark, src))
+    table = order_loads.orders_after(KeyedTable(spark, f"{scratch}/state/history", "order_id").read())
+    assert _rows(table) == _rows(order_loads.apply_order_cdc(spark, src))
 
 
 def test_fact_equals_itself(spark, sf0001):
