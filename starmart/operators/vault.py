@@ -74,3 +74,18 @@ def satellite_rows(batch: DataFrame, existing: DataFrame | None, key: str, load_
     out = marked.where(F.col("__prev").isNull() | (F.col("__prev") != F.col("hash_diff")))
     return out.select(surrogate_key(key).alias(hub_key), key, F.col(load_col).alias("load_date"),
                       "hash_diff", *attrs)
+
+
+def changed_rows(load: DataFrame, existing: DataFrame | None, key: str, attrs: Sequence[str],
+                 hub_key: str) -> DataFrame:
+    """New satellite rows of a single load that holds one row per key.
+
+    A row is kept when its ``hash_diff`` differs from the key's last stored
+    row.  A first load is appended as it is read, without a shuffle.
+    ``load`` carries ``load_date``.
+    """
+    rows = load.select(surrogate_key(key).alias(hub_key), key, "load_date", hash_diff(*attrs).alias("hash_diff"), *attrs)
+    if existing is None:
+        return rows
+    last = existing.groupBy(key).agg(F.max_by("hash_diff", "load_date").alias("__stored"))
+    return rows.join(last, key, "left").where(~F.col("hash_diff").eqNullSafe(F.col("__stored"))).select(*rows.columns)

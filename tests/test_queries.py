@@ -4,8 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from starmart.plans import behaviour, build, checks, corrections, customers, models, order_loads, process_facts
-from starmart.plans import published, reports, vault_loads
+from starmart.plans import behaviour, build, checks, corrections, customers, identities, models, order_loads
+from starmart.plans import planning, process_facts, profiling, published, reports, vault_loads, vault_mart
 from starmart.plans import warehouse as wm
 from starmart.streaming import jobs as stream_jobs
 
@@ -101,6 +101,10 @@ ORACLES = {
     "stream_order_cdc": (stream_jobs.stream_order_cdc, order_loads.APPLY_ORDER_CDC_SQL),
     "change_capture_lag": (R.change_capture_lag, R.CHANGE_CAPTURE_LAG_SQL),
     "incremental_fact_orders": (order_loads.incremental_fact_orders, order_loads.INCREMENTAL_FACT_ORDERS_SQL),
+    "forecast_product_demand": (planning.forecast_product_demand, planning.FORECAST_PRODUCT_DEMAND_SQL),
+    "profile_sources": (profiling.profile_sources, profiling.PROFILE_SOURCES_SQL),
+    "resolve_customer_identities": (identities.resolve_customer_identities, identities.RESOLVE_CUSTOMER_IDENTITIES_SQL),
+    "vault_sales_mart": (vault_mart.vault_sales_mart, vault_mart.VAULT_SALES_MART_SQL),
     "customer_lifetime_value": (R.customer_lifetime_value, R.CUSTOMER_LIFETIME_VALUE_SQL),
 }
 
@@ -132,7 +136,9 @@ def test_calendar_matches_sql(spark, duck001):
 ODD_JOBS = [reports.revenue_by_month_category, reports.amount_paid_by_channel, reports.revenue_as_was_vs_as_is,
             reports.views_vs_sales_by_product, reports.customer_cohort_retention, customers.customer_previous_city,
             customers.scd2_from_address_history, checks.run_data_tests, checks.quarantine_source_rows,
-            process_facts.monthly_customer_spend_snapshot, process_facts.page_view_factless]
+            process_facts.monthly_customer_spend_snapshot, process_facts.page_view_factless,
+            planning.forecast_product_demand, profiling.profile_sources, identities.resolve_customer_identities,
+            vault_mart.vault_sales_mart]
 
 
 @pytest.mark.parametrize("job", ODD_JOBS, ids=lambda j: j.__name__)
