@@ -38,6 +38,17 @@ def test_chunks_compose(library):
             assert tokens.count_tokens(text, compiled, chunk) == len(_ids(library, text))
 
 
+def test_transitions_follow_the_merges(library):
+    """Made-up letter rows of every density, so that merges compete and overlap."""
+    compiled = tokens.transducer(tokens.default_tokenizer())
+    rnd = random.Random(4)
+    letters = "etaoinshrdlucmfwypvbgkqjxz"
+    texts = ["".join(rnd.choice(letters[:rnd.choice((1, 2, 5, 26))]) for _ in range(rnd.randint(1, 60))) for _ in range(3000)]
+    texts += ["aaab" * 999, "0" * 3333, "\x1c \x85\u200b\u180e \u3000a", "\n" * 777 + " x", "it's 's 'S'll\t'd"]
+    for text in texts:
+        assert tokens.count_tokens(text, compiled) == len(_ids(library, text))
+
+
 def test_documents(spark, library):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(0, None, None), (None, "word", None)]
     out = tokens.token_counts(spark.createDataFrame(rows, "doc_id long, text string, n_tokens string")).collect()
