@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import bounded_broadcast
-from starmart.session import run_dir
-from starmart.sources.tables import source_path
+from starmart.sources.tables import source_path, staged
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,17 +17,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(folder, name))
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared folder and read it back.
-
-    It cuts the lineage: a lost executor costs a reread of files, not the work
-    that made them, and later uses don't repeat that work.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def matched_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` with the row of ``keys`` for the same ``__id`` and ``__text``; equal documents give one row.
 

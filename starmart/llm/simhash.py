@@ -12,8 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.components import connected_components
 from starmart.llm.corpus import matched_once, staged, table
+from starmart.operators.components import connected_components
 
 #: Bits after a bucket's key that split a crowded bucket into sub-tries.
 SUB_BITS = 8
@@ -74,7 +74,7 @@ def _reordered(fp: Column, order: list[tuple[int, int]]) -> Column:
 
 
 def trie_pairs(keys: np.ndarray, a: np.ndarray, b: np.ndarray, depth: np.ndarray, spent: np.ndarray,
-               max_bits: int, leaf: int = 32) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+               max_bits: int, leaf: int = 4) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of sorted ``keys`` within ``max_bits``, found by walking trie node pairs.
 
     A node is a range [start, end) of keys with a common prefix of ``depth``
