@@ -44,7 +44,8 @@ def load_sales_vault(spark: SparkSession, source_dir: str, vault: str,
         return read_table_or_none(spark, f"{vault}/{name}")
 
     def append(name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{vault}/{name}")
+        # Most of a vault are hashes in hex, which this codec halves.
+        rows.write.mode("append").option("compression", "zstd").parquet(f"{vault}/{name}")
 
     seen = customers.select("customer_id", F.col("extracted_at").alias("load_date"),
                             F.lit("customer_extracts").alias("record_source"))
@@ -80,25 +81,27 @@ def sales_mart(spark: SparkSession, vault: str) -> DataFrame:
     def table(name: str) -> DataFrame:
         return spark.read.parquet(f"{vault}/{name}")
 
-    by_load = Window.partitionBy("hub_customer_key").orderBy("load_date")
+    by_load = Window.partitionBy("customer_id").orderBy("load_date")
     versions = table("sat_customer").select(
-        "hub_customer_key", F.col("load_date").alias("customer_load_date"), "country", "segment",
+        "customer_id", F.col("load_date").alias("customer_load_date"), "country", "segment",
         F.when(F.lag("load_date").over(by_load).isNull(), F.to_date(F.lit(FIRST_DAY)))
         .otherwise(F.to_date("load_date")).alias("first_day"),
         F.coalesce(F.to_date(F.lead("load_date").over(by_load)), F.to_date(F.lit(LAST_DAY))).alias("end_day"))
     day = F.coalesce("order_date", F.to_date(F.lit(FIRST_DAY)))
-    links = table("link_order_customer").select(F.col("link_key").alias("customer_link"), "hub_customer_key")
-    orders = (_latest(table("sat_order"), "hub_order_key", "order_date", "customer_link")
-              .join(links, "customer_link", "left").withColumn("day", day).alias("o")
-              .join(versions.alias("v"), (F.col("o.hub_customer_key") == F.col("v.hub_customer_key"))
+    # The few customers that an order was ever linked to; rows are joined by ids, which are a quarter as long as hub keys.
+    links = table("link_order_customer").groupBy("order_id").agg(
+        F.map_from_entries(F.collect_set(F.struct("link_key", "customer_id"))).alias("customers"))
+    orders = (_latest(table("sat_order"), "order_id", "order_date", "customer_link").join(links, "order_id", "left")
+              .select("order_id", F.col("customers")[F.col("customer_link")].alias("customer_id"), day.alias("day")).alias("o")
+              .join(versions.alias("v"), (F.col("o.customer_id") == F.col("v.customer_id"))
                     & (F.col("day") >= F.col("first_day")) & (F.col("day") < F.col("end_day")), "left")
-              .select("hub_order_key", "o.hub_customer_key", "customer_load_date", "country", "segment"))
-    lines = _latest(table("sat_order_line"), "order_item_id", *LINE_ATTRS).withColumns(
-        {"hub_order_key": surrogate_key("order_id"), "hub_product_key": surrogate_key("product_id")})
-    categories = _latest(table("sat_product"), "hub_product_key", "category")
-    return (lines.join(orders, "hub_order_key").join(categories, "hub_product_key", "left")
-            .select("order_item_id", "hub_order_key", "hub_customer_key", "hub_product_key", "customer_load_date",
-                    "country", "segment", "category",
+              .select("order_id", "o.customer_id", "customer_load_date", "country", "segment"))
+    lines = _latest(table("sat_order_line"), "order_item_id", *LINE_ATTRS)
+    categories = _latest(table("sat_product"), "product_id", "category")
+    return (lines.join(orders, "order_id").join(categories, "product_id", "left")
+            .select("order_item_id", surrogate_key("order_id").alias("hub_order_key"),
+                    surrogate_key("customer_id").alias("hub_customer_key"),
+                    surrogate_key("product_id").alias("hub_product_key"), "customer_load_date", "country", "segment", "category",
                     line_amount("quantity", "unit_price", "discount_pct").alias("net_amount")))
 
 

@@ -45,3 +45,9 @@ def test_link(spark, scratch):
     assert sorted((r.order_id, r.load_date, r.record_source) for r in out) == [(1, R1, "extract"), (2, R3, "changes")]
     again = link_rows(df, spark.createDataFrame(out), ["order_id", "customer_id"], "t", "src", "lk", ["ho", "hc"])
     assert again.count() == 0
+
+
+def test_mart_moves_ids_instead_of_hashes(spark, sf0001, scratch):
+    from starmart.plans.vault_mart import vault_sales_mart
+    plan = vault_sales_mart(spark, sf0001, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(hub_" not in plan
