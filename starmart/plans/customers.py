@@ -18,13 +18,14 @@ from starmart.operators.history import (as_of, run_snapshots, scd0_first_seen, s
                                         scd3_previous, scd4_split, scd6_with_current, timeline,
                                         version_changes)
 from starmart.functions.dates import ntz_literal
+from starmart.functions.keys import packed_keys, unpacked_keys
 from starmart.operators.loading import changed_keys, rekey_facts
 from starmart.plans.warehouse import (CUSTOMER_CARRIED, CUSTOMER_HISTORY_SQL, CUSTOMER_TRACKED,
-                                      DIM_CUSTOMERS_SQL, FACT_COLUMNS, FACT_ORDERS_SQL,
+                                      DIM_CUSTOMERS_SQL, FACT_COLUMNS, FACT_KEYS, FACT_ORDERS_SQL,
                                       SNAPSHOT_COLUMNS, Warehouse, customer_history_sql,
-                                      dim_customers, resolve_customer_versions)
+                                      dim_customers, resolve_customer_versions, store_fact_by_month)
 from starmart.session import run_dir
-from starmart.sources.tables import full_refresh, read_source
+from starmart.sources.tables import full_refresh, overwrite_months, read_source
 
 
 def customer_snapshot(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -137,12 +138,11 @@ def rekey_fact_after_snapshot(spark: SparkSession, source_dir: str, out_dir: str
     regions = wh.country_regions
     old_dim = dim_customers(wh.customer_history_until(runs[-2]), regions) if len(runs) > 1 else None
     fact_path = f"{out_dir}/fact_orders"
-    month = (F.col("order_date_key") / 100).cast("int")
     if old_dim is not None:
         stored = wh.fact_orders(dim_customers=old_dim)
     else:
         stored = wh.fact_orders(customers=False)
-    full_refresh(stored.withColumn("order_month", month), fact_path, ["order_month"])
+    store_fact_by_month(stored, fact_path)
 
     # Only customers with a version opened by the last run can change key.
     touched = (wh.dim_customers.where(F.col("valid_from") == ntz_literal(runs[-1]))
@@ -159,12 +159,11 @@ def rekey_fact_after_snapshot(spark: SparkSession, source_dir: str, out_dir: str
     fact = spark.read.parquet(fact_path)
     lines = fact.select("order_item_id", "order_id", "order_month").join(changed_orders, "order_id")
     lines = lines.checkpoint()
-    months = lines.select("order_month").distinct()
-    affected = fact.join(months, "order_month", "left_semi")
-    updated = rekey_facts(affected, lines.select("order_item_id", "new_customer_key"),
-                          "order_item_id", "customer_key").checkpoint()
-    (updated.sortWithinPartitions("order_month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(fact_path))
+    # At most one number per calendar month.
+    if months := [r[0] for r in lines.select("order_month").distinct().collect()]:
+        affected = packed_keys(fact.where(F.col("order_month").isin(months)), FACT_KEYS)
+        new_keys = packed_keys(lines.select("order_item_id", "new_customer_key"), ["new_customer_key"])
+        overwrite_months(unpacked_keys(rekey_facts(affected, new_keys, "order_item_id", "customer_key"), FACT_KEYS), fact_path)
     return lines.select("order_item_id", "order_id", "old_customer_key", "new_customer_key")
 
 
