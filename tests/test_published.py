@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import reports
-from starmart.plans.build import LateExtract, build_warehouse
+from starmart.plans.build import LateExtract, buckets_for, build_warehouse
 from starmart.plans.published import (dashboard_reports, publish_sales_summary, publish_star, refresh_star_reports, sales_cells,
                                       sales_summary, stored_star)
 from starmart.plans.sample import COUNTRIES, generate_shop
@@ -77,3 +77,7 @@ def test_an_extract_older_than_the_applied_one_fails_the_build(spark, shop, scra
     older.write.mode("append").parquet(f"{src}/customer_extracts.parquet")
     with pytest.raises(LateExtract, match="older than the applied"):
         build_warehouse(spark, src, out)
+
+
+def test_buckets_of_the_fact_grow_with_its_lines(spark):
+    assert [buckets_for(spark.range(n)) for n in (0, 8_000_000, 24_500_000)] == [8, 8, 25]
