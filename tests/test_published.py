@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import reports
+from starmart.plans import build, reports
 from starmart.plans.build import LateExtract, buckets_for, build_warehouse
 from starmart.plans.published import (dashboard_reports, publish_sales_summary, publish_star, refresh_star_reports, sales_cells,
                                       sales_summary, stored_star)
@@ -81,3 +81,15 @@ def test_an_extract_older_than_the_applied_one_fails_the_build(spark, shop, scra
 
 def test_buckets_of_the_fact_grow_with_its_lines(spark):
     assert [buckets_for(spark.range(n)) for n in (0, 8_000_000, 24_500_000)] == [8, 8, 25]
+
+
+def test_refreshed_reports_read_a_fact_whose_buckets_hold_a_set_number_of_lines(spark, shop, scratch, monkeypatch):
+    lines = spark.read.parquet(f"{shop}/order_lines.parquet").count()
+    monkeypatch.setattr(build, "BUCKET_LINES", lines // 10)
+    refresh_star_reports(spark, shop, scratch)
+    star = stored_star(spark, scratch)
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED fact_orders_{star.build_id}").collect()}
+    assert int(described["Num Buckets"]) >= 10
+    # Keys are stored as the dimensions have them, whatever form they take on the way to their bucket.
+    assert star.fact.join(star.dim_products, "product_key", "left_anti").where("product_key IS NOT NULL").isEmpty()
+    assert not star.fact.join(star.dim_products, "product_key").isEmpty()
